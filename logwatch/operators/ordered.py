@@ -89,3 +89,38 @@ def prior_max(df: DataFrame, arrival_col: str, value_col: str, out: str,
     marks = (per_arrival.join(chunk_prior, "__chunk", "left")
              .select(arrival_col, F.greatest("__within", "__before").alias(out)))
     return df.join(marks, arrival_col, "left")
+
+
+def previous_time(df: DataFrame, keys: Sequence[str], time_col: str, order: Sequence[Column],
+                  out: str, chunk_seconds: int = 3600) -> DataFrame:
+    """Add ``out``: ``time_col`` of the previous row of the same key (null for the first).
+
+    Inside a chunk this is a ``lag``; the first row of a chunk takes the latest
+    time of the key's nearest earlier chunk.
+    """
+    keys = list(keys)
+    d = df.withColumn("__chunk", _chunk(time_col, chunk_seconds))
+    w = Window.partitionBy(*keys, "__chunk").orderBy(*order)
+    d = d.withColumn("__lag", F.lag(time_col).over(w))
+    last = d.groupBy(*keys, "__chunk").agg(F.max(time_col).alias("__last"))
+    cw = Window.partitionBy(*keys).orderBy("__chunk")
+    last = last.withColumn("__prev_chunk_last", F.lag("__last").over(cw)).drop("__last")
+    res = _null_safe_join(d, last, keys + ["__chunk"])
+    return (res.withColumn(out, F.coalesce("__lag", "__prev_chunk_last"))
+            .drop("__chunk", "__lag", "__prev_chunk_last"))
+
+
+def running_max(df: DataFrame, keys: Sequence[str], time_col: str, order: Sequence[Column],
+                value_col: str, out: str, chunk_seconds: int = 3600) -> DataFrame:
+    """Add ``out``: the greatest ``value_col`` over the key's rows up to and including this one."""
+    keys = list(keys)
+    d = df.withColumn("__chunk", _chunk(time_col, chunk_seconds))
+    w = (Window.partitionBy(*keys, "__chunk").orderBy(*order)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    d = d.withColumn("__within", F.max(value_col).over(w))
+    cmax = d.groupBy(*keys, "__chunk").agg(F.max(value_col).alias("__cmax"))
+    cw = Window.partitionBy(*keys).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    cmax = cmax.withColumn("__before", F.max("__cmax").over(cw)).drop("__cmax")
+    res = _null_safe_join(d, cmax, keys + ["__chunk"])
+    return (res.withColumn(out, F.greatest("__within", "__before"))
+            .drop("__chunk", "__within", "__before"))

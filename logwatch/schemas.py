@@ -61,8 +61,20 @@ SubFilePath STRING, SubPid BIGINT, OptProcName STRING, OptPid BIGINT, EventTime
 ENVELOPE_DDL = "Ver STRING, Mid STRING, Plugin STRING, Tag STRING, Rawlog STRING, Time STRING"
 
 
+_SIMPLE_TYPES = {
+    "STRING": T.StringType(), "INT": T.IntegerType(), "BIGINT": T.LongType(),
+    "TIMESTAMP": T.TimestampType(), "BOOLEAN": T.BooleanType(), "BINARY": T.BinaryType(),
+    "DOUBLE": T.DoubleType(),
+}
+
+
 def ddl_to_struct(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(" ".join(ddl.split()))
+    """``name TYPE, ...`` with simple types, as a StructType (no session needed)."""
+    fields = []
+    for part in ddl.split(","):
+        name, typ = part.split()
+        fields.append(T.StructField(name, _SIMPLE_TYPES[typ.upper()], True))
+    return T.StructType(fields)
 
 
 FLAT_SCHEMA = ddl_to_struct(FLAT_FIELDS_DDL)
