@@ -72,15 +72,16 @@ def _sql_name(s) -> str:
 
 
 def scaled_hash_sql(arg: str, factor: int) -> str:
-    """SQL text of the scaled hash of the string expression ``arg``."""
-    units = f"hex(encode({arg}, 'UTF-16BE'))"
-    n = f"(octet_length(encode({arg}, 'UTF-16BE')) div 2)"
-    fold = (f"aggregate(sequence(0, {n} - 1), 0L, "
-            f"(acc, i) -> (acc * 31 + CAST(conv(substr({units}, i * 4 + 1, 4), 16, 10) AS BIGINT))"
-            f" % 4294967296L)")
-    h = f"IF({n} = 0, 0L, {fold})"
+    """SQL text of the scaled hash of the string expression ``arg``.
+
+    The UTF-16 code units are read once (four hex digits each) and folded in a
+    single pass with ``aggregate``; the fold stays below 2^32 * 32, inside BIGINT.
+    """
+    units = f"regexp_extract_all(hex(encode({arg}, 'UTF-16BE')), '[0-9A-F]{{4}}', 0)"
+    fold = (f"aggregate({units}, 0L, "
+            f"(acc, u) -> (acc * 31 + CAST(conv(u, 16, 10) AS BIGINT)) % 4294967296L)")
     f = int(factor) % 4294967296
-    scaled = f"CAST(pmod(CAST({h} AS DECIMAL(20, 0)) * CAST({f} AS DECIMAL(20, 0)), 4294967296) AS BIGINT)"
+    scaled = f"CAST(pmod(CAST({fold} AS DECIMAL(20, 0)) * CAST({f} AS DECIMAL(20, 0)), 4294967296) AS BIGINT)"
     return (f"CASE WHEN {arg} IS NULL THEN NULL "
             f"ELSE CAST(IF({scaled} >= 2147483648L, {scaled} - 4294967296L, {scaled}) AS INT) END")
 

@@ -46,11 +46,16 @@ def iso_timestamp(text: Column) -> Column:
     return F.when(text.rlike(ISO_UTC), text.try_cast("timestamp"))
 
 
-def message_reason(value: Column, needs_event_time: Column | bool = False) -> Column:
-    """The first quarantine reason that applies to a message, or ``ok``."""
-    text = utf8_text(value)
+def message_reason(value: Column, needs_event_time: Column | bool = False,
+                   text: Column | None = None, event_timestamp: Column | None = None) -> Column:
+    """The first quarantine reason that applies to a message, or ``ok``.
+
+    ``text`` and ``event_timestamp`` may be given when already computed, so that
+    the message is decoded and parsed only once.
+    """
+    text = utf8_text(value) if text is None else text
     needs = F.lit(needs_event_time) if isinstance(needs_event_time, bool) else needs_event_time
-    ts = F.get_json_object(text, "$.event_timestamp")
+    ts = F.get_json_object(text, "$.event_timestamp") if event_timestamp is None else event_timestamp
     return (F.when(value.isNull(), F.lit("null_value"))
             .when(text.isNull(), F.lit("not_utf8"))
             .when(~is_json_object(text), F.lit("not_json_object"))
@@ -75,24 +80,6 @@ def _string_schema(names: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType()) for n in names])
 
 
-def decode_object(text: Column, schema: T.StructType, renames: dict[str, str] | None = None,
-                  ) -> tuple[list[Column], Column]:
-    """Typed columns of a JSON object text and a flag for values of the wrong type.
-
-    Keys match exactly; unknown keys are ignored; absent keys give null; a
-    quoted integer counts as an integer.  ``renames`` maps column name to wire key.
-    """
-    renames = renames or {}
-    wire = [renames.get(f.name, f.name) for f in schema.fields]
-    parsed = F.from_json(text, _string_schema(wire))
-    cols, bad = [], F.lit(False)
-    for f, key in zip(schema.fields, wire):
-        v, failed = _strict(parsed[key], f.dataType)
-        cols.append(v.alias(f.name))
-        bad = bad | failed
-    return cols, bad
-
-
 def split_decoded(df: DataFrame, columns: list[Column], reason: Column,
                   keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """(decoded rows, quarantine rows) from per-row columns and a reason (``ok`` keeps)."""
@@ -106,20 +93,34 @@ def split_decoded(df: DataFrame, columns: list[Column], reason: Column,
 def decode_flat(wire: DataFrame, schema: T.StructType, value_col: str = "value",
                 keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Flat agent-log JSON into the columns of ``schema`` (event_time from ``event_timestamp``)."""
-    text = utf8_text(F.col(value_col))
-    cols, bad = decode_object(text, schema, {"event_time": "event_timestamp"})
-    reason = F.when(message_reason(F.col(value_col), True) != "ok", message_reason(F.col(value_col), True)) \
-        .when(bad, F.lit("bad_value")).otherwise(F.lit("ok"))
-    return split_decoded(wire, [*[F.col(k) for k in keep], *cols], reason, keep)
+    renames = {"event_time": "event_timestamp"}
+    wire_names = [renames.get(f.name, f.name) for f in schema.fields]
+    staged = (wire.withColumn("__text", utf8_text(F.col(value_col)))
+              .withColumn("__p", F.from_json(F.col("__text"), _string_schema(wire_names))))
+    cols, bad = _typed_fields(F.col("__p"), schema, wire_names)
+    base = message_reason(F.col(value_col), True, F.col("__text"), F.col("__p.event_timestamp"))
+    staged = staged.withColumn("__base", base)
+    reason = F.when(F.col("__base") != "ok", F.col("__base")).when(bad, F.lit("bad_value")).otherwise(F.lit("ok"))
+    return split_decoded(staged, [*[F.col(k) for k in keep], *cols], reason, keep)
+
+
+def _typed_fields(parsed: Column, schema: T.StructType, wire_names: Sequence[str]) -> tuple[list[Column], Column]:
+    cols, bad = [], F.lit(False)
+    for f, key in zip(schema.fields, wire_names):
+        v, failed = _strict(parsed[key], f.dataType)
+        cols.append(v.alias(f.name))
+        bad = bad | failed
+    return cols, bad
 
 
 def decode_declared_strings(wire: DataFrame, names: Sequence[str], value_col: str = "value",
                             keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """JSON objects into string columns: strings as is, numbers as their text, absent as null."""
-    text = utf8_text(F.col(value_col))
-    parsed = F.from_json(text, _string_schema(names))
-    cols = [parsed[n].alias(n) for n in names]
-    return split_decoded(wire, [*[F.col(k) for k in keep], *cols], message_reason(F.col(value_col)), keep)
+    staged = (wire.withColumn("__text", utf8_text(F.col(value_col)))
+              .withColumn("__p", F.from_json(F.col("__text"), _string_schema(names))))
+    cols = [F.col("__p")[n].alias(n) for n in names]
+    reason = message_reason(F.col(value_col), text=F.col("__text"))
+    return split_decoded(staged, [*[F.col(k) for k in keep], *cols], reason, keep)
 
 
 def _lookup_ignoring_case(m: Column, key: str) -> Column:
@@ -134,8 +135,9 @@ def decode_envelope_lenient(wire: DataFrame, value_col: str = "value",
 
     Columns: Ver, Mid, Plugin, Tag, Time BIGINT, Rawlog, event_time.
     """
-    text = utf8_text(F.col(value_col))
-    m = F.from_json(text, "map<string,string>")
+    staged = (wire.withColumn("__text", utf8_text(F.col(value_col)))
+              .withColumn("__m", F.from_json(F.col("__text"), "map<string,string>")))
+    m = F.col("__m")
     get = {k: _lookup_ignoring_case(m, k) for k in ("Ver", "Mid", "Plugin", "Tag", "Time", "Rawlog")}
     time_raw = get["Time"]
     time = F.when(time_raw.rlike(INTEGER_TEXT), time_raw.try_cast("bigint"))
@@ -143,9 +145,9 @@ def decode_envelope_lenient(wire: DataFrame, value_col: str = "value",
     cols = [get["Ver"].alias("Ver"), get["Mid"].alias("Mid"), get["Plugin"].alias("Plugin"),
             get["Tag"].alias("Tag"), time.alias("Time"), get["Rawlog"].alias("Rawlog"),
             F.timestamp_seconds(time).alias("event_time")]
-    base = message_reason(F.col(value_col))
+    base = message_reason(F.col(value_col), text=F.col("__text"))
     reason = F.when(base != "ok", base).when(bad_time, F.lit("bad_value")).otherwise(F.lit("ok"))
-    return split_decoded(wire, [*[F.col(k) for k in keep], *cols], reason, keep)
+    return split_decoded(staged, [*[F.col(k) for k in keep], *cols], reason, keep)
 
 
 def decode_nested(wire: DataFrame, payload_schema: T.StructType, value_col: str = "value",
@@ -157,12 +159,16 @@ def decode_nested(wire: DataFrame, payload_schema: T.StructType, value_col: str
     a null or absent payload stays null.  Columns: Ver, Mid, Plugin, Tag,
     Time BIGINT, event_time, Rawlog.
     """
-    text = utf8_text(F.col(value_col))
-    env = F.from_json(text, _string_schema(["Ver", "Mid", "Plugin", "Tag", "Time", "event_timestamp", "Rawlog"]))
+    names = ["Ver", "Mid", "Plugin", "Tag", "Time", "event_timestamp", "Rawlog"]
+    pwire = ["Time" if f.name == "EventTime" else f.name for f in payload_schema.fields]
+    staged = (wire.withColumn("__text", utf8_text(F.col(value_col)))
+              .withColumn("__e", F.from_json(F.col("__text"), _string_schema(names)))
+              .withColumn("__pp", F.from_json(F.col("__e.Rawlog"), _string_schema(pwire))))
+    env = F.col("__e")
     time, bad_time = _strict(env["Time"], T.LongType())
     raw = env["Rawlog"]
     payload_is_object = is_json_object(raw)
-    pcols, pbad = decode_object(raw, payload_schema, {"EventTime": "Time"})
+    pcols, pbad = _typed_fields(F.col("__pp"), payload_schema, pwire)
     fixed = []
     for f, c in zip(payload_schema.fields, pcols):
         if isinstance(f.dataType, T.IntegerType):
@@ -170,10 +176,10 @@ def decode_nested(wire: DataFrame, payload_schema: T.StructType, value_col: str
         fixed.append(c.alias(f.name))
     payload = F.when(raw.isNotNull(), F.struct(*fixed))
     bad_payload = raw.isNotNull() & (~payload_is_object | pbad)
-    base = message_reason(F.col(value_col), True)
+    base = message_reason(F.col(value_col), True, F.col("__text"), env["event_timestamp"])
     reason = (F.when(base != "ok", base).when(bad_time | bad_payload, F.lit("bad_value"))
               .otherwise(F.lit("ok")))
     cols = [env["Ver"].alias("Ver"), env["Mid"].alias("Mid"), env["Plugin"].alias("Plugin"),
             env["Tag"].alias("Tag"), time.alias("Time"),
             iso_timestamp(env["event_timestamp"]).alias("event_time"), payload.alias("Rawlog")]
-    return split_decoded(wire, [*[F.col(k) for k in keep], *cols], reason, keep)
+    return split_decoded(staged, [*[F.col(k) for k in keep], *cols], reason, keep)

@@ -115,3 +115,8 @@ SELECT e.Mid, e.EventId, e.event_time, e.SubFileMd5, CAST(coalesce(lv.safe_level
 FROM agent_events e LEFT JOIN lv ON e.SubFileMd5 = lv.md5
 WHERE e.SubFileMd5 IS NOT NULL
 """
+
+
+def reputation_failed_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """outcome, replies: how many recorded lookups failed, and why."""
+    return failed_lookups(read_table(spark, data_dir, "file_verdicts"))
