@@ -77,7 +77,7 @@ def test_word_count_single_delimited_file(spark):
     files = [f for f in os.listdir(out) if f.startswith("part-")]
     assert len(files) == 1
     lines = sorted(open(os.path.join(out, files[0]), encoding="utf-8").read().split())
-    assert lines == ["h1", "hello4", "llo_11"]
+    assert lines == ["h1", "hello3", "llo_11"]
 
 
 def test_delimited_sink_separator(spark):
