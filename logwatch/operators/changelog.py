@@ -50,8 +50,10 @@ def idle_expiring_counts(df: DataFrame, keys: Sequence[str], time_col: str, idle
 
     A row whose gap to the key's previous row exceeds ``idle`` starts a new count.
     """
-    order = arrival_order(time_col, tiebreak)
-    d = exclusive_running_count(df, keys, time_col, order, "__n")
+    d = exclusive_running_count(df, keys, time_col, arrival_order(time_col, tiebreak), "__n")
+    # The position is unique per key: later passes order by it so that rows tied in
+    # time are seen in the same order by every window.
+    order = [F.col(time_col).asc(), F.col("__n").asc()]
     d = previous_time(d, keys, time_col, order, "__prev")
     start = F.col("__prev").isNull() | (F.col(time_col) > F.col("__prev") + F.expr(f"INTERVAL {idle}"))
     d = d.withColumn("__start_n", F.when(start, F.col("__n")))
