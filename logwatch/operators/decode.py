@@ -76,6 +76,16 @@ def _strict(raw: Column, dtype: T.DataType) -> tuple[Column, Column]:
     return v, raw.isNotNull() & v.isNull()
 
 
+def bind(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add ``expr`` as column ``name``, evaluated once per row.
+
+    A plain ``withColumn`` lets the optimizer copy the expression into every
+    filter that reads the column, which would parse a JSON message once per
+    field.  A one-element ``explode`` is a barrier that filters cannot cross.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def _string_schema(names: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType()) for n in names])
 
@@ -95,8 +105,8 @@ def decode_flat(wire: DataFrame, schema: T.StructType, value_col: str = "value",
     """Flat agent-log JSON into the columns of ``schema`` (event_time from ``event_timestamp``)."""
     renames = {"event_time": "event_timestamp"}
     wire_names = [renames.get(f.name, f.name) for f in schema.fields]
-    staged = (wire.withColumn("__text", utf8_text(F.col(value_col)))
-              .withColumn("__p", F.from_json(F.col("__text"), _string_schema(wire_names))))
+    staged = wire.withColumn("__text", utf8_text(F.col(value_col)))
+    staged = bind(staged, "__p", F.from_json(F.col("__text"), _string_schema(wire_names)))
     cols, bad = _typed_fields(F.col("__p"), schema, wire_names)
     base = message_reason(F.col(value_col), True, F.col("__text"), F.col("__p.event_timestamp"))
     staged = staged.withColumn("__base", base)
@@ -116,8 +126,8 @@ def _typed_fields(parsed: Column, schema: T.StructType, wire_names: Sequence[str
 def decode_declared_strings(wire: DataFrame, names: Sequence[str], value_col: str = "value",
                             keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """JSON objects into string columns: strings as is, numbers as their text, absent as null."""
-    staged = (wire.withColumn("__text", utf8_text(F.col(value_col)))
-              .withColumn("__p", F.from_json(F.col("__text"), _string_schema(names))))
+    staged = wire.withColumn("__text", utf8_text(F.col(value_col)))
+    staged = bind(staged, "__p", F.from_json(F.col("__text"), _string_schema(names)))
     cols = [F.col("__p")[n].alias(n) for n in names]
     reason = message_reason(F.col(value_col), text=F.col("__text"))
     return split_decoded(staged, [*[F.col(k) for k in keep], *cols], reason, keep)
@@ -135,8 +145,8 @@ def decode_envelope_lenient(wire: DataFrame, value_col: str = "value",
 
     Columns: Ver, Mid, Plugin, Tag, Time BIGINT, Rawlog, event_time.
     """
-    staged = (wire.withColumn("__text", utf8_text(F.col(value_col)))
-              .withColumn("__m", F.from_json(F.col("__text"), "map<string,string>")))
+    staged = wire.withColumn("__text", utf8_text(F.col(value_col)))
+    staged = bind(staged, "__m", F.from_json(F.col("__text"), "map<string,string>"))
     m = F.col("__m")
     get = {k: _lookup_ignoring_case(m, k) for k in ("Ver", "Mid", "Plugin", "Tag", "Time", "Rawlog")}
     time_raw = get["Time"]
@@ -161,9 +171,9 @@ def decode_nested(wire: DataFrame, payload_schema: T.StructType, value_col: str
     """
     names = ["Ver", "Mid", "Plugin", "Tag", "Time", "event_timestamp", "Rawlog"]
     pwire = ["Time" if f.name == "EventTime" else f.name for f in payload_schema.fields]
-    staged = (wire.withColumn("__text", utf8_text(F.col(value_col)))
-              .withColumn("__e", F.from_json(F.col("__text"), _string_schema(names)))
-              .withColumn("__pp", F.from_json(F.col("__e.Rawlog"), _string_schema(pwire))))
+    staged = wire.withColumn("__text", utf8_text(F.col(value_col)))
+    staged = bind(staged, "__e", F.from_json(F.col("__text"), _string_schema(names)))
+    staged = bind(staged, "__pp", F.from_json(F.col("__e.Rawlog"), _string_schema(pwire)))
     env = F.col("__e")
     time, bad_time = _strict(env["Time"], T.LongType())
     raw = env["Rawlog"]

@@ -116,16 +116,52 @@ def sequence_alert_values(matches: DataFrame) -> DataFrame:
     return stamped_alerts(matches.select("Mid", "first_time", "first_path", "last_time", "last_path"))
 
 
+def sequence_alerts_run(spark: SparkSession, data_dir: str, work_dir: str,
+                        bootstrap_servers: str | None = None):
+    """Start the python2.7-then-vim alert stream over the decoded wire; resumable from ``work_dir``.
+
+    Copies of one (topic, partition, offset) are used once (deduplicated within a
+    one-hour watermark on broker time); undecodable messages go to
+    ``<work_dir>/quarantine``; alerts of each micro-batch go to ``<work_dir>/topic``.
+    Returns the two streaming queries and the sequence job.
+    """
+    from logwatch.plans.sequences import PYTHON_PATH, VIM_PATH, single_rule
+    from logwatch.streaming.sequences import sequence_stream_job
+
+    wire = (recorded_topic(spark, data_dir, "agent_flat", streaming=True)
+            .withWatermark("broker_time", "1 hour"))
+    rows, bad = decode_flat(once_per_message(wire), FLAT_SCHEMA, keep=("broker_time",))
+    quarantine = (bad.writeStream.format("parquet").option("path", f"{work_dir}/quarantine")
+                  .option("checkpointLocation", f"{work_dir}/quarantine_checkpoint")
+                  .trigger(availableNow=True).start())
+    job = sequence_stream_job(f"{work_dir}/job", single_rule(spark, PYTHON_PATH, VIM_PATH),
+                              arrival_col="broker_time")
+
+    def publish(matches: DataFrame, batch_id: int) -> None:
+        out = sequence_alert_values(matches)
+        if bootstrap_servers:
+            from logwatch.sinks.topics import publish as publish_batch
+            publish_batch(out, "alerts", bootstrap_servers)
+        else:
+            out.write.mode("overwrite").parquet(f"{work_dir}/topic/batch={batch_id}")
+
+    job.publish = publish
+    events = rows.select("Mid", "event_time", "EventId", "SubFilePath", "broker_time")
+    return quarantine, job.start(events), job
+
+
 def sequence_alerts_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """value: stamped alerts of python2.7-then-vim matches on the decoded wire stream.
 
-    Copies of one message are used once; rows late by a 60 s watermark in broker
-    order are ignored; matches follow event-time order per machine.
+    Rows late by a 60 s watermark in broker order are ignored; matches follow
+    event-time order per machine; each match is published once.
     """
-    wire = once_per_message(recorded_topic(spark, data_dir, "agent_flat"))
-    rows, _quarantine = decode_flat(wire, FLAT_SCHEMA, keep=("broker_time",))
-    kept = drop_late(rows, "broker_time", "event_time", 60)
-    return sequence_alert_values(python_then_vim(kept))
+    work = new_work_dir(spark, "sequence_alerts_to_topic")
+    quarantine, query, job = sequence_alerts_run(spark, data_dir, work)
+    drain(query)
+    drain(quarantine)
+    job.close(spark)
+    return spark.read.schema("value STRING, batch BIGINT").parquet(f"{work}/topic").select("value")
 
 
 def user_sql_stream(spark: SparkSession, data_dir: str,

@@ -40,6 +40,9 @@ class IncrementalJob:
     step: Step
     # Called once at end of input with the last state; returns final output rows.
     finish: Callable[[DataFrame], DataFrame] | None = None
+    # Called with each batch's written output and batch id (for example to publish
+    # alerts); it must overwrite per batch id so that a replayed batch publishes the same rows.
+    publish: Callable[[DataFrame, int], None] | None = None
 
     @property
     def checkpoint(self) -> str:
@@ -71,10 +74,16 @@ class IncrementalJob:
         batch = batch.persist()
         try:
             prev = self.state_at(spark, batch_id - 1)
-            out, new_state = self.step(batch, prev, batch_id)
+            if batch.isEmpty():
+                # A batch without rows (Spark runs one after a watermark moves) changes
+                # nothing: carry the state forward and emit nothing.
+                out, new_state = spark.createDataFrame([], self.out_schema), prev
+            else:
+                out, new_state = self.step(batch, prev, batch_id)
             out.select(*self.out_schema.fieldNames()).write.mode("overwrite").parquet(self._out_path(batch_id))
             (new_state.select(*self.state_schema.fieldNames())
              .write.mode("overwrite").parquet(self._state_path(batch_id)))
+            self._publish(spark, batch_id)
         finally:
             batch.unpersist()
 
@@ -97,6 +106,11 @@ class IncrementalJob:
         out = self.finish(self.state_at(spark, last))
         out.select(*self.out_schema.fieldNames()).write.mode("overwrite").parquet(self._out_path(final_id))
         spark.createDataFrame([], self.state_schema).write.mode("overwrite").parquet(self._state_path(final_id))
+        self._publish(spark, final_id)
+
+    def _publish(self, spark: SparkSession, batch_id: int) -> None:
+        if self.publish is not None:
+            self.publish(spark.read.schema(self.out_schema).parquet(self._out_path(batch_id)), batch_id)
 
     def output(self, spark: SparkSession) -> DataFrame:
         """All rows emitted so far (without the batch column)."""
