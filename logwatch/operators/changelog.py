@@ -60,3 +60,41 @@ def idle_expiring_counts(df: DataFrame, keys: Sequence[str], time_col: str, idle
     d = running_max(d, keys, time_col, order, "__start_n", "__last_start")
     return (d.withColumn(out, (F.col("__n") - F.col("__last_start") + 1).cast("long"))
             .drop("__n", "__prev", "__start_n", "__last_start"))
+
+
+def continue_counts(batch: DataFrame, carried: DataFrame, keys: Sequence[str], time_col: str,
+                    tiebreak: Sequence[str] = (), idle: str | None = None) -> DataFrame:
+    """Running counts of a new batch of rows, continuing from carried per-key state.
+
+    ``carried`` has ``keys``, ``cnt`` (the count so far) and ``last_time`` (the
+    key's latest arrival).  With ``idle``, a row arriving more than ``idle``
+    after the key's previous row restarts the count.  Adds ``cnt`` to each row.
+    """
+    keys = list(keys)
+    d = exclusive_running_count(batch, keys, time_col, arrival_order(time_col, tiebreak), "__n")
+    order = [F.col(time_col).asc(), F.col("__n").asc()]
+    c = carried.select(*keys, F.col("cnt").alias("__carried"), F.col("last_time").alias("__carried_time"))
+    d = d.join(c, keys, "left")
+    if idle is None:
+        return (d.withColumn("cnt", (F.coalesce("__carried", F.lit(0)) + F.col("__n") + 1).cast("long"))
+                .drop("__n", "__carried", "__carried_time"))
+    d = previous_time(d, keys, time_col, order, "__prev")
+    prev = F.coalesce(F.col("__prev"), F.col("__carried_time"))
+    start = prev.isNull() | (F.col(time_col) > prev + F.expr(f"INTERVAL {idle}"))
+    d = d.withColumn("__start_n", F.when(start, F.col("__n")))
+    d = running_max(d, keys, time_col, order, "__start_n", "__last_start")
+    cnt = F.when(F.col("__last_start").isNull(), F.coalesce("__carried", F.lit(0)) + F.col("__n") + 1) \
+        .otherwise(F.col("__n") - F.col("__last_start") + 1)
+    return (d.withColumn("cnt", cnt.cast("long"))
+            .drop("__n", "__carried", "__carried_time", "__prev", "__start_n", "__last_start"))
+
+
+def carried_counts(counted: DataFrame, carried: DataFrame, keys: Sequence[str], time_col: str) -> DataFrame:
+    """New per-key state (keys, cnt, last_time): the last counted row of each key, else the old state."""
+    keys = list(keys)
+    last = counted.groupBy(*keys).agg(
+        F.max_by(F.struct(F.col("cnt"), F.col(time_col).alias("last_time")),
+                 F.struct(F.col(time_col), F.col("cnt"))).alias("__s"))
+    last = last.select(*keys, "__s.cnt", "__s.last_time")
+    untouched = carried.join(last.select(*keys), keys, "left_anti")
+    return untouched.select(*keys, "cnt", "last_time").unionByName(last)

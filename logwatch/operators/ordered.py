@@ -23,6 +23,11 @@ from pyspark.sql import functions as F
 
 _MICROS = 1_000_000
 
+# Width of a time chunk.  A key's rows inside one chunk meet in one task: ten
+# seconds of even the busiest machine stays small, while the chunk table (one row
+# per key and busy chunk) is never larger than the input.
+CHUNK_SECONDS = 10
+
 
 def _chunk(time_col: str, chunk_seconds: int) -> Column:
     return F.floor(F.unix_micros(F.col(time_col)) / F.lit(chunk_seconds * _MICROS))
@@ -43,7 +48,7 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
 def exclusive_running_count(df: DataFrame, keys: Sequence[str], time_col: str,
                             order: Sequence[Column], out: str,
                             flag: Column | None = None, descending: bool = False,
-                            chunk_seconds: int = 3600) -> DataFrame:
+                            chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Add ``out``: how many rows of the same key (those where ``flag`` holds, if
     given) come strictly before each row.
 
@@ -92,7 +97,7 @@ def prior_max(df: DataFrame, arrival_col: str, value_col: str, out: str,
 
 
 def previous_time(df: DataFrame, keys: Sequence[str], time_col: str, order: Sequence[Column],
-                  out: str, chunk_seconds: int = 3600) -> DataFrame:
+                  out: str, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Add ``out``: ``time_col`` of the previous row of the same key (null for the first).
 
     Inside a chunk this is a ``lag``; the first row of a chunk takes the latest
@@ -111,7 +116,7 @@ def previous_time(df: DataFrame, keys: Sequence[str], time_col: str, order: Sequ
 
 
 def running_max(df: DataFrame, keys: Sequence[str], time_col: str, order: Sequence[Column],
-                value_col: str, out: str, chunk_seconds: int = 3600) -> DataFrame:
+                value_col: str, out: str, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Add ``out``: the greatest ``value_col`` over the key's rows up to and including this one."""
     keys = list(keys)
     d = df.withColumn("__chunk", _chunk(time_col, chunk_seconds))

@@ -16,6 +16,7 @@ from logwatch.operators.changelog import (additions_only, count_changelog, idle_
 from logwatch.schemas import MACHINE_ATTRIBUTES, ddl_to_struct
 from logwatch.session import new_work_dir
 from logwatch.sources.files import read_table, read_table_stream
+from logwatch.streaming.counts import changelog_job, idle_counts_job
 from logwatch.streaming.incremental import IncrementalJob, run_to_end
 
 ARRIVAL = "process_timestamp"
@@ -29,17 +30,31 @@ def machine_counts_changelog(events: DataFrame) -> DataFrame:
 
 
 def machine_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """is_add, Mid, cnt: a retraction and an addition per arriving row of a machine."""
-    return machine_counts_changelog(read_table(spark, data_dir, "agent_events"))
+    """is_add, Mid, cnt: a retraction and an addition per arriving row, from the event stream."""
+    job = changelog_job(new_work_dir(spark, "machine_count_changelog"))
+    stream = read_table_stream(spark, data_dir, "agent_events").select("Mid", ARRIVAL, *TIEBREAK)
+    return run_to_end(job, stream)
 
 
 def machine_count_additions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mid, cnt: every new version of each machine's running count."""
+    """Mid, cnt: every new version of each machine's running count, retractions dropped."""
     return additions_only(machine_count_changelog(spark, data_dir))
 
 
+def machine_count_changelog_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same changelog computed over the landed table in one pass."""
+    return machine_counts_changelog(read_table(spark, data_dir, "agent_events"))
+
+
 def idle_expiry_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mid, cnt: running counts that restart once a machine has been idle for 90 minutes."""
+    """Mid, cnt: running counts from the event stream that restart after 90 idle minutes."""
+    job = idle_counts_job(new_work_dir(spark, "idle_expiry_counts"), IDLE_RETENTION)
+    stream = read_table_stream(spark, data_dir, "agent_events").select("Mid", ARRIVAL, *TIEBREAK)
+    return run_to_end(job, stream)
+
+
+def idle_expiry_counts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same counts computed over the landed table in one pass."""
     events = read_table(spark, data_dir, "agent_events").select("Mid", ARRIVAL, *TIEBREAK)
     return idle_expiring_counts(events, ["Mid"], ARRIVAL, IDLE_RETENTION, TIEBREAK).select("Mid", "cnt")
 

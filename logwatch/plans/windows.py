@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwatch.operators.lateness import drop_late, late_rows, out_of_order_summary
-from logwatch.sources.files import read_table
+from logwatch.session import new_work_dir
+from logwatch.sources.files import read_table, read_table_stream
+from logwatch.streaming.incremental import run_to_end
+from logwatch.streaming.windows import window_ends_job
 
 ARRIVAL = "process_timestamp"
 
@@ -41,12 +44,19 @@ def window_ends(events: DataFrame, size: str = "2 hours") -> DataFrame:
     return events.select(F.window("event_time", size).end.alias("window_end")).distinct()
 
 
-def two_hour_window_ends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Non-empty two-hour windows of the rows a 1 s watermark keeps."""
+def two_hour_window_ends_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-empty two-hour windows of the rows a 1 s watermark keeps, computed over the table."""
     events = read_table(spark, data_dir, "agent_events").select(ARRIVAL, "event_time")
     return window_ends(drop_late(events, ARRIVAL, "event_time", 1))
 
 
+def two_hour_window_ends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """window_end of each two-hour window, emitted once when the stream's 1 s watermark passes it."""
+    job = window_ends_job(new_work_dir(spark, "two_hour_window_ends"))
+    stream = read_table_stream(spark, data_dir, "agent_events").select(ARRIVAL, "event_time")
+    return run_to_end(job, stream)
+
+
 def late_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows a 60 s watermark would drop: Mid, EventId, event_time, process_timestamp, watermark, lateness_ms."""
     events = read_table(spark, data_dir, "agent_events").select("Mid", "EventId", "event_time", ARRIVAL)

@@ -145,3 +145,23 @@ SELECT mid AS key,
          AS position, line AS value
 FROM log_lines WHERE line IS NOT NULL
 """
+
+
+def push_lines_stream(spark: SparkSession, data_dir: str, client_factory, checkpoint: str,
+                      key: str | None = LIST_KEY, per_machine: bool = False):
+    """Start pushing shipped lines onto lists as they arrive (LPUSH, newest at the head).
+
+    One constant list ``key``, or one list per machine with ``per_machine``.  Each
+    micro-batch pushes its lines in arrival order; batches follow each other, so a
+    list receives every push in arrival order.  Null lines are skipped.
+    """
+    from logwatch.sinks.lists import push_to_lists
+
+    stream = read_table_stream(spark, data_dir, "log_lines")
+
+    def push(batch: DataFrame, _batch_id: int) -> None:
+        rows = batch.withColumn("key", F.col("mid") if per_machine else F.lit(key))
+        push_to_lists(rows, "key", "line", ["received_at", "log_name", "line_offset"], client_factory)
+
+    return (stream.writeStream.foreachBatch(push).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())

@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logwatch.operators.ordered import exclusive_running_count
+from logwatch.operators.ordered import CHUNK_SECONDS, exclusive_running_count
 
 
 def push_to_lists(df: DataFrame, key_col: str, value_col: str, order: Sequence[str],
@@ -43,7 +43,7 @@ def push_to_lists(df: DataFrame, key_col: str, value_col: str, order: Sequence[s
 
 
 def list_contents(df: DataFrame, key_col: str, value_col: str, time_col: str,
-                  tiebreak: Sequence[str] = (), chunk_seconds: int = 3600) -> DataFrame:
+                  tiebreak: Sequence[str] = (), chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """What the lists hold after pushing every non-null value in ``time_col`` order.
 
     One row per entry: key, position (0 is the head, the newest) and value.  The

@@ -89,3 +89,37 @@ def test_list_pushes_match_list_contents(spark):
     for r in list_contents(df, "mid", "line", "received_at").orderBy("key", "position").collect():
         want.setdefault(r.key, []).append(r.value)
     assert lists == want == {"a": ["y", "", "y", "x"], "b": ["z", "w"]}
+
+
+def test_streamed_pushes_equal_list_contents(spark, sf001):
+    from logwatch.plans import words
+    from logwatch.streaming.incremental import drain
+
+    folder = tempfile.mkdtemp(prefix="stream-lists-")
+
+    class FileListStore:
+        """Appends each push to a file, standing in for a key-value server."""
+
+        def __init__(self, path):
+            self.path = path
+
+        def lpush(self, key, *values):
+            with open(self.path, "a", encoding="utf-8") as f:
+                for v in values:
+                    f.write(json.dumps([key, v]) + "\n")
+
+    def factory():
+        return FileListStore(os.path.join(folder, f"pushes-{os.getpid()}.jsonl"))
+
+    drain(words.push_lines_stream(spark, sf001, factory, os.path.join(tempfile.mkdtemp(), "ckpt"),
+                                  per_machine=True))
+    lists: dict[str, list] = {}
+    for name in sorted(os.listdir(folder)):
+        for line in open(os.path.join(folder, name), encoding="utf-8"):
+            k, v = json.loads(line)
+            lists.setdefault(k, []).insert(0, v)
+    want: dict[str, list] = {}
+    for r in words.lines_by_machine_lists(spark, sf001).orderBy("key", "position").collect():
+        want.setdefault(r.key, []).append(r.value)
+    assert {k: sorted(v) for k, v in lists.items()} == {k: sorted(v) for k, v in want.items()}
+    assert sum(map(len, lists.values())) == sum(map(len, want.values()))

@@ -68,3 +68,32 @@ def test_sequence_stream_resumes_after_stop(spark):
                    (T0 + dt.timedelta(seconds=3), T0 + dt.timedelta(seconds=10)),
                    (T0 + dt.timedelta(seconds=11), T0 + dt.timedelta(seconds=12))]
     assert first >= 1
+
+
+def test_window_ends_stream_equals_batch(spark, sf01):
+    from logwatch.session import new_work_dir
+    from logwatch.plans import windows
+    from logwatch.streaming.incremental import run_to_end
+    from logwatch.streaming.windows import window_ends_job
+
+    events = read_table(spark, sf01, "agent_events").select("process_timestamp", "event_time")
+    folder = _split_by_arrival(spark, events, 4)
+    job = window_ends_job(new_work_dir(spark, "window_ends_test"))
+    got = run_to_end(job, _stream(spark, folder, events.schema))
+    assert got.count() == got.distinct().count()  # each window once
+    assert rows_of_spark(got) == rows_of_spark(windows.two_hour_window_ends_batch(spark, sf01))
+
+
+def test_changelog_and_idle_streams_equal_batch(spark, sf01):
+    from logwatch.plans import machines
+    from logwatch.session import new_work_dir
+    from logwatch.streaming.counts import changelog_job, idle_counts_job
+    from logwatch.streaming.incremental import run_to_end
+
+    events = read_table(spark, sf01, "agent_events").select("Mid", "process_timestamp", "EventId", "event_time")
+    folder = _split_by_arrival(spark, events, 4)
+    log = run_to_end(changelog_job(new_work_dir(spark, "changelog_test")), _stream(spark, folder, events.schema))
+    assert rows_of_spark(log) == rows_of_spark(machines.machine_count_changelog_batch(spark, sf01))
+    idle = run_to_end(idle_counts_job(new_work_dir(spark, "idle_test"), machines.IDLE_RETENTION),
+                      _stream(spark, folder, events.schema))
+    assert rows_of_spark(idle) == rows_of_spark(machines.idle_expiry_counts_batch(spark, sf01))
