@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 
 from logwatch.operators.alerts import alert_json, stable_alert_id, stamp_fields, stamped_alerts
 from logwatch.operators.decode import decode_flat
-from logwatch.operators.lateness import drop_late
-from logwatch.plans.sequences import python_then_vim
 from logwatch.schemas import FLAT_SCHEMA
 from logwatch.session import new_work_dir
 from logwatch.sinks.topics import publish_stream

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from logwatch.functions.strings import whitespace_tokens, word_tokens
 from logwatch.schemas import ddl_to_struct

@@ -27,7 +27,8 @@ def changelog_job(work_dir: str, time_col: str = "process_timestamp",
                   tiebreak: Sequence[str] = ("EventId", "event_time")) -> IncrementalJob:
     """is_add, Mid, cnt for every arriving row: (false, old) when the key had a count, then (true, new)."""
     def step(batch: DataFrame, state: DataFrame, _batch_id: int):
-        counted = continue_counts(batch, state, ["Mid"], time_col, tiebreak)
+        # Written once to the checkpoint folder: both the output and the new state read it.
+        counted = continue_counts(batch, state, ["Mid"], time_col, tiebreak).checkpoint()
         return count_changelog(counted, ["Mid"]), carried_counts(counted, state, ["Mid"], time_col)
     return IncrementalJob(work_dir, STATE_SCHEMA, CHANGELOG_SCHEMA, step)
 
@@ -36,6 +37,6 @@ def idle_counts_job(work_dir: str, idle: str, time_col: str = "process_timestamp
                     tiebreak: Sequence[str] = ("EventId", "event_time")) -> IncrementalJob:
     """Mid, cnt per arriving row, restarting after the machine was idle longer than ``idle``."""
     def step(batch: DataFrame, state: DataFrame, _batch_id: int):
-        counted = continue_counts(batch, state, ["Mid"], time_col, tiebreak, idle=idle)
+        counted = continue_counts(batch, state, ["Mid"], time_col, tiebreak, idle=idle).checkpoint()
         return counted.select("Mid", "cnt"), carried_counts(counted, state, ["Mid"], time_col)
     return IncrementalJob(work_dir, STATE_SCHEMA, COUNTS_SCHEMA, step)

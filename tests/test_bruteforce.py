@@ -52,7 +52,7 @@ def _typed(v, dtype):
     return True, v if isinstance(v, str) else json.dumps(v)
 
 
-def flat_reference(data_dir, schema):
+def flat_expected(data_dir, schema):
     out = []
     for value in _wire_rows(data_dir, "agent_flat"):
         obj = _object(value)
@@ -73,7 +73,7 @@ def flat_reference(data_dir, schema):
 
 
 def test_flat_log_stream_select_rows(spark, sf01):
-    want = flat_reference(sf01, FLAT_53_SCHEMA)
+    want = flat_expected(sf01, FLAT_53_SCHEMA)
     got = wire.flat_log_stream_select(spark, sf01)
     key = ("Mid", "Time", "Type", "OptPid", "SubFilePath", "Platform")
     assert sorted(tuple(r[k] for k in key) for r in got.collect()) == \

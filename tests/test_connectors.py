@@ -13,7 +13,7 @@ from logwatch.sinks.lists import list_contents, push_to_lists
 STUB_REPLIES = {
     "0096431a7a2c7313eb6272ac32f04639": (200, '[{"SafeLevel":1},{"SafeLevel":9}]'),
     "008fba2b987174a9b80e47bce8904335": (200, '[{"SafeLevel":3}]'),
-    "Mac-li": (200, "[]"),
+    "unknown-key": (200, "[]"),
     "empty-object": (200, "[{}]"),
     "server-error": (500, '{"error":"internal"}'),
     "bad-json": (200, '[{"SafeLevel":3'),
@@ -47,12 +47,12 @@ def test_parse_reply_rules():
 
 def test_lookup_levels_once_per_distinct_key(spark):
     keys = ["0096431a7a2c7313eb6272ac32f04639"] + ["008fba2b987174a9b80e47bce8904335"] * 3 + \
-        ["Mac-li", "empty-object", "server-error", "bad-json", "quoted", "timeout", None]
+        ["unknown-key", "empty-object", "server-error", "bad-json", "quoted", "timeout", None]
     df = spark.createDataFrame([(k,) for k in keys], "mid STRING").repartition(4)
     out = {r.md5: (r.safe_level, r.requests, r.failures) for r in lookup_levels(df, "mid", make_stub_factory()).collect()}
     assert out == {
         "0096431a7a2c7313eb6272ac32f04639": (1, 1, 0), "008fba2b987174a9b80e47bce8904335": (3, 1, 0),
-        "Mac-li": (-1, 1, 1), "empty-object": (0, 1, 0), "server-error": (-1, 1, 1), "bad-json": (-1, 1, 1),
+        "unknown-key": (-1, 1, 1), "empty-object": (0, 1, 0), "server-error": (-1, 1, 1), "bad-json": (-1, 1, 1),
         "quoted": (4, 1, 0), "timeout": (-1, 1, 1)}
 
 

@@ -46,7 +46,7 @@ def test_students_count_and_truncated_average(spark):
                                    "path STRING, line_no INT, line STRING")
         parsed, bad = flatfiles.age_lines(df)
         return tuple(flatfiles.count_and_int_average(parsed).first()), bad.count()
-    assert run(["domac,25", "mark,30", "jack,15"]) == ((3, 23), 0)
+    assert run(["ana,25", "bo,30", "cy,15"]) == ((3, 23), 0)
     assert run(["a,-3", "b,-4"]) == ((2, -3), 0)
     assert run(["a,1,extra", "a", "a,x", "b, 7 ", "c,2147483648"]) == ((2, 4), 3)
     assert run(["a"]) == ((0, None), 1)

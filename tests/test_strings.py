@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from logwatch.functions import strings as S
 
@@ -29,8 +28,7 @@ def java_split(s: str, sep: str):
     return parts
 
 
-HASH_GOLDEN = {"Jack Ma": -1725272430, "Pony Ma": -195787228, "Mac li": 1495260300,
-               "": 0, "世界": 6497180, "😀": 17728990}
+HASH_GOLDEN = {"proc_inject": 1706893828, "": 0, "世界": 6497180, "😀": 17728990}
 
 
 def test_hash_golden(spark):
@@ -50,11 +48,11 @@ def test_hash_matches_loop(spark, texts, factor):
 
 def test_hash_registered_for_sql(spark):
     S.register_scaled_hash(spark, "hash_code", 10)
-    assert spark.sql("SELECT hash_code('Jack Ma') AS h").first().h == -1725272430
+    assert spark.sql("SELECT hash_code('proc_inject') AS h").first().h == 1706893828
 
 
 def test_split_golden(spark):
-    cases = {"Jack_Ma": [("Jack", 4), ("Ma", 2)], "_a__b_": [("", 0), ("a", 1), ("", 0), ("b", 1)],
+    cases = {"proc_inject": [("proc", 4), ("inject", 6)], "_a__b_": [("", 0), ("a", 1), ("", 0), ("b", 1)],
              "__": [], "": [("", 0)], "x😀_y": [("x😀", 3), ("y", 1)]}
     df = spark.createDataFrame([(k,) for k in cases], "s STRING")
     out = df.select("s", S.pieces_with_length("s", "_").alias("p")).collect()
@@ -64,10 +62,10 @@ def test_split_golden(spark):
 
 def test_split_table_function_lateral(spark):
     S.register_split_table_function(spark, "split_pieces", "_")
-    rows = spark.sql("SELECT t.name, p.word, p.length FROM VALUES ('Jack_Ma'), ('__'), ('') AS t(name), "
+    rows = spark.sql("SELECT t.name, p.word, p.length FROM VALUES ('proc_inject'), ('__'), ('') AS t(name), "
                      "LATERAL split_pieces(t.name) AS p").collect()
-    assert sorted((r.name, r.word, r.length) for r in rows) == [("", "", 0), ("Jack_Ma", "Jack", 4),
-                                                                 ("Jack_Ma", "Ma", 2)]
+    assert sorted((r.name, r.word, r.length) for r in rows) == [("", "", 0), ("proc_inject", "inject", 6),
+                                                                 ("proc_inject", "proc", 4)]
 
 
 @settings(max_examples=15, deadline=None)
