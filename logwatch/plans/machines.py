@@ -94,7 +94,8 @@ def merge_latest(prev: DataFrame, changes: DataFrame) -> DataFrame:
 def attributes_job(work_dir: str) -> IncrementalJob:
     def step(batch, prev, _batch_id):
         changes = latest_attributes(batch)
-        merged = merge_latest(prev, changes)
+        # Written once: both the upserted rows and the new table read it.
+        merged = merge_latest(prev, changes).checkpoint()
         changed = merged.join(prev.select("Mid", F.col("__rank").alias("__old")), "Mid", "left") \
             .where(F.col("__old").isNull() | (F.col("__rank") != F.col("__old"))).drop("__old")
         return changed, merged
@@ -104,7 +105,9 @@ def attributes_job(work_dir: str) -> IncrementalJob:
 def latest_machine_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The machine table after merging the whole event stream, one upsert per micro-batch."""
     job = attributes_job(new_work_dir(spark, "latest_machine_attributes"))
-    run_to_end(job, read_table_stream(spark, data_dir, "agent_events"))
+    stream = read_table_stream(spark, data_dir, "agent_events").select(
+        "Mid", *MACHINE_ATTRIBUTES, "event_time", "EventId")
+    run_to_end(job, stream)
     return job.current_state(spark).select(*ATTRIBUTES_COLUMNS)
 
 
@@ -116,7 +119,7 @@ def counts_job(work_dir: str) -> IncrementalJob:
         changes = batch.groupBy("Mid").agg(F.count(F.lit(1)).alias("__new"))
         merged = (prev.join(changes, "Mid", "full")
                   .select("Mid", (F.coalesce("events", F.lit(0)) + F.coalesce("__new", F.lit(0)))
-                          .alias("events"), "__new"))
+                          .alias("events"), "__new")).checkpoint()
         changed = merged.where(F.col("__new").isNotNull()).drop("__new")
         return changed, merged.drop("__new")
     return IncrementalJob(work_dir, COUNTS_SCHEMA, COUNTS_SCHEMA, step)
