@@ -54,3 +54,20 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str,
     return (spark.read.schema(schema)
             .option("header", header).option("enforceSchema", True)
             .option("mode", mode).csv(path))
+
+
+def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """A stream of newline-separated text lines from a TCP peer: ``value STRING``.
+
+    The socket source is not replayable and runs in one task; for parallel,
+    restartable input land the lines as files and use ``read_lines_stream``.
+    """
+    return spark.readStream.format("socket").option("host", host).option("port", port).load()
+
+
+def read_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Text files in a folder read as a stream of lines: ``value STRING``."""
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(path)

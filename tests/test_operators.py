@@ -216,3 +216,30 @@ def test_random_pairs_range_and_parallelism(spark):
     assert min(counts) > 120 and max(counts) < 300  # 10000 draws, about 204 each
     w = generated.widen_pairs(spark.createDataFrame([(3, 7)], "f0 INT, f1 INT")).first()
     assert tuple(w) == (3, 7, 3, 7, 0)
+
+
+def test_csv_scan_binds_by_position_and_skips_header(spark):
+    from logwatch.sources.files import read_csv
+    folder = tempfile.mkdtemp(prefix="players-")
+    with open(os.path.join(folder, "players.csv"), "w", encoding="utf-8") as f:
+        f.write("排名,球员,球队,进球\n1,aaa,fc_1,20\n2,aab,fc_1,18\n3,bbb,fc_2,17\n")
+    df = read_csv(spark, folder, "rank INT, name STRING, club STRING, goals INT")
+    got = sorted((r.club, r.total) for r in df.groupBy("club").agg(F.sum("goals").alias("total")).collect())
+    assert got == [("fc_1", 38), ("fc_2", 17)]
+
+
+def test_lines_stream_window_counts_equal_batch(spark):
+    from logwatch.plans.words import window_word_counts
+    from logwatch.sources.files import read_lines_stream
+    from logwatch.streaming.incremental import drain
+    folder = tempfile.mkdtemp(prefix="lines-")
+    for i, text in enumerate(["a b\na", "b  c\n"]):
+        with open(os.path.join(folder, f"part{i}.txt"), "w", encoding="utf-8") as f:
+            f.write(text)
+    out = tempfile.mkdtemp(prefix="lines-out-")
+    stream = read_lines_stream(spark, folder).withColumn("t", F.lit(T0).cast("timestamp"))
+    q = (window_word_counts(stream, "t", "value").writeStream.outputMode("complete").format("memory")
+         .queryName("line_window_counts").option("checkpointLocation", out).trigger(availableNow=True).start())
+    drain(q)
+    got = sorted((r.word, r["count"]) for r in spark.table("line_window_counts").collect())
+    assert got == [("", 1), ("a", 2), ("b", 2), ("c", 1)]
