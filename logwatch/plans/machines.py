@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from logwatch.operators.changelog import (additions_only, count_changelog, idle_expiring_counts,
                                           running_counts)
 from logwatch.schemas import MACHINE_ATTRIBUTES, ddl_to_struct
-from logwatch.session import new_work_dir
+from logwatch.session import materialize, new_work_dir
 from logwatch.sources.files import read_table, read_table_stream
 from logwatch.streaming.counts import changelog_job, idle_counts_job
 from logwatch.streaming.incremental import IncrementalJob, run_to_end
@@ -92,10 +92,10 @@ def merge_latest(prev: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def attributes_job(work_dir: str) -> IncrementalJob:
-    def step(batch, prev, _batch_id):
+    def step(batch, prev, batch_id):
         changes = latest_attributes(batch)
         # Written once: both the upserted rows and the new table read it.
-        merged = merge_latest(prev, changes).checkpoint()
+        merged = materialize(merge_latest(prev, changes), f"{work_dir}/scratch/batch={batch_id}")
         changed = merged.join(prev.select("Mid", F.col("__rank").alias("__old")), "Mid", "left") \
             .where(F.col("__old").isNull() | (F.col("__rank") != F.col("__old"))).drop("__old")
         return changed, merged
@@ -115,11 +115,11 @@ COUNTS_SCHEMA = ddl_to_struct("Mid STRING, events BIGINT")
 
 
 def counts_job(work_dir: str) -> IncrementalJob:
-    def step(batch, prev, _batch_id):
+    def step(batch, prev, batch_id):
         changes = batch.groupBy("Mid").agg(F.count(F.lit(1)).alias("__new"))
-        merged = (prev.join(changes, "Mid", "full")
-                  .select("Mid", (F.coalesce("events", F.lit(0)) + F.coalesce("__new", F.lit(0)))
-                          .alias("events"), "__new")).checkpoint()
+        merged = materialize(prev.join(changes, "Mid", "full")
+                             .select("Mid", (F.coalesce("events", F.lit(0)) + F.coalesce("__new", F.lit(0)))
+                                     .alias("events"), "__new"), f"{work_dir}/scratch/batch={batch_id}")
         changed = merged.where(F.col("__new").isNotNull()).drop("__new")
         return changed, merged.drop("__new")
     return IncrementalJob(work_dir, COUNTS_SCHEMA, COUNTS_SCHEMA, step)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from logwatch.operators.changelog import carried_counts, continue_counts, count_changelog
 from logwatch.schemas import ddl_to_struct
+from logwatch.session import materialize
 from logwatch.streaming.incremental import IncrementalJob
 
 STATE_SCHEMA = ddl_to_struct("Mid STRING, cnt BIGINT, last_time TIMESTAMP")
@@ -26,9 +27,10 @@ COUNTS_SCHEMA = ddl_to_struct("Mid STRING, cnt BIGINT")
 def changelog_job(work_dir: str, time_col: str = "process_timestamp",
                   tiebreak: Sequence[str] = ("EventId", "event_time")) -> IncrementalJob:
     """is_add, Mid, cnt for every arriving row: (false, old) when the key had a count, then (true, new)."""
-    def step(batch: DataFrame, state: DataFrame, _batch_id: int):
-        # Written once to the checkpoint folder: both the output and the new state read it.
-        counted = continue_counts(batch, state, ["Mid"], time_col, tiebreak).checkpoint()
+    def step(batch: DataFrame, state: DataFrame, batch_id: int):
+        # Written once to the job's folder: both the output and the new state read it.
+        counted = materialize(continue_counts(batch, state, ["Mid"], time_col, tiebreak),
+                              f"{work_dir}/scratch/batch={batch_id}")
         return count_changelog(counted, ["Mid"]), carried_counts(counted, state, ["Mid"], time_col)
     return IncrementalJob(work_dir, STATE_SCHEMA, CHANGELOG_SCHEMA, step)
 
@@ -36,7 +38,8 @@ def changelog_job(work_dir: str, time_col: str = "process_timestamp",
 def idle_counts_job(work_dir: str, idle: str, time_col: str = "process_timestamp",
                     tiebreak: Sequence[str] = ("EventId", "event_time")) -> IncrementalJob:
     """Mid, cnt per arriving row, restarting after the machine was idle longer than ``idle``."""
-    def step(batch: DataFrame, state: DataFrame, _batch_id: int):
-        counted = continue_counts(batch, state, ["Mid"], time_col, tiebreak, idle=idle).checkpoint()
+    def step(batch: DataFrame, state: DataFrame, batch_id: int):
+        counted = materialize(continue_counts(batch, state, ["Mid"], time_col, tiebreak, idle=idle),
+                              f"{work_dir}/scratch/batch={batch_id}")
         return counted.select("Mid", "cnt"), carried_counts(counted, state, ["Mid"], time_col)
     return IncrementalJob(work_dir, STATE_SCHEMA, COUNTS_SCHEMA, step)
