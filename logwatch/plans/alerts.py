@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from logwatch.operators.alerts import alert_json, stable_alert_id, stamp_fields, stamped_alerts
 from logwatch.operators.decode import decode_flat
 from logwatch.schemas import FLAT_SCHEMA
-from logwatch.session import new_work_dir
+from logwatch.session import materialize, new_work_dir
 from logwatch.sinks.topics import publish_stream
 from logwatch.sources.files import read_table, read_table_stream
 from logwatch.sources.topics import once_per_message, recorded_topic
@@ -41,24 +41,36 @@ def enabled_sql_rules(rules: DataFrame) -> list:
             .select("rule_id", "rule_name", "rule_sql").orderBy("rule_id").collect())
 
 
+ALERT_SCHEMA = "rule_id BIGINT, rule_name STRING, alert STRING"
+FAILURE_SCHEMA = "rule_id BIGINT, rule_name STRING, error STRING"
+
+
 def run_sql_rules(spark: SparkSession, events: DataFrame, rules: DataFrame,
-                  failures: list | None = None) -> DataFrame:
-    """rule_id, rule_name, alert for every result row of every enabled SQL rule."""
+                  failures: list | None = None, work_dir: str | None = None) -> DataFrame:
+    """rule_id, rule_name, alert for every result row of every enabled SQL rule.
+
+    A rule that fails to plan is skipped and reported in ``failures``.  With
+    ``work_dir``, each rule also runs on its own and writes its alerts there, so a
+    rule that fails while running is reported too and stops no other rule.
+    """
     events.createOrReplaceTempView(EVENTS_VIEW)
     parts = []
     for r in enabled_sql_rules(rules):
         try:
             res = spark.sql(r.rule_sql)
             res.schema  # analysis errors surface here
+            part = res.select(F.lit(r.rule_id).cast("bigint").alias("rule_id"),
+                              F.lit(r.rule_name).alias("rule_name"), alert_json(res).alias("alert"))
+            if work_dir is not None:
+                part = materialize(part, f"{work_dir}/rule_id={r.rule_id}")
         except Exception as e:  # a broken rule stops no other rule
             log.warning("rule %s (%s) failed: %s", r.rule_id, r.rule_name, e)
             if failures is not None:
-                failures.append((r.rule_id, r.rule_name, str(e)))
+                failures.append((r.rule_id, r.rule_name, str(e).splitlines()[0] if str(e) else repr(e)))
             continue
-        parts.append(res.select(F.lit(r.rule_id).cast("bigint").alias("rule_id"),
-                                F.lit(r.rule_name).alias("rule_name"), alert_json(res).alias("alert")))
+        parts.append(part)
     if not parts:
-        return spark.createDataFrame([], "rule_id BIGINT, rule_name STRING, alert STRING")
+        return spark.createDataFrame([], ALERT_SCHEMA)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -67,7 +79,17 @@ def run_sql_rules(spark: SparkSession, events: DataFrame, rules: DataFrame,
 
 def rule_sql_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_sql_rules(spark, read_table(spark, data_dir, "agent_events"),
-                         read_table(spark, data_dir, "detection_rules"))
+                         read_table(spark, data_dir, "detection_rules"),
+                         work_dir=new_work_dir(spark, "rule_sql_alerts"))
+
+
+def rule_sql_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """rule_id, rule_name, error for every enabled SQL rule that failed to plan or to run."""
+    failures: list = []
+    run_sql_rules(spark, read_table(spark, data_dir, "agent_events"),
+                  read_table(spark, data_dir, "detection_rules"), failures,
+                  work_dir=new_work_dir(spark, "rule_sql_failures"))
+    return spark.createDataFrame(failures, FAILURE_SCHEMA)
 
 
 def deduplicate_alerts(alerts: DataFrame) -> DataFrame:

@@ -243,3 +243,18 @@ def test_lines_stream_window_counts_equal_batch(spark):
     drain(q)
     got = sorted((r.word, r["count"]) for r in spark.table("line_window_counts").collect())
     assert got == [("", 1), ("a", 2), ("b", 2), ("c", 1)]
+
+
+def test_failing_rule_is_reported_and_others_run(spark):
+    from logwatch.plans.alerts import run_sql_rules
+    events = spark.createDataFrame([("m", 1), ("n", 0)], "Mid STRING, Type INT")
+    rules = spark.createDataFrame(
+        [(1, "ok", "sql", "SELECT Mid FROM agent_events WHERE Type = 1", True),
+         (2, "bad_column", "sql", "SELECT nope FROM agent_events", True),
+         (3, "runtime", "sql", "SELECT Mid, 1 div (Type - Type) AS x FROM agent_events", True),
+         (4, "off", "sql", "SELECT Mid FROM agent_events", False)],
+        "rule_id BIGINT, rule_name STRING, kind STRING, rule_sql STRING, enabled BOOLEAN")
+    failures = []
+    out = run_sql_rules(spark, events, rules, failures, work_dir=tempfile.mkdtemp(prefix="rules-"))
+    assert [(r.rule_id, json.loads(r.alert)) for r in out.collect()] == [(1, {"Mid": "m"})]
+    assert sorted(f[0] for f in failures) == [2, 3]
