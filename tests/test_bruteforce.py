@@ -198,3 +198,48 @@ def test_deduplicated_alerts_are_distinct_with_stable_ids(spark, sf01):
     assert first == again and len(set(first.values())) == len(first)
     raw = {(r.rule_id, r.alert) for r in alerts.rule_sql_alerts(spark, sf01).collect()}
     assert set(first) == raw
+
+
+def test_sequence_alerts_to_topic_against_loop(spark, sf01):
+    import datetime as dt
+    q = (f"SELECT kafka_partition, kafka_offset, value, broker_time FROM '{sf01}/agent_wire.parquet' "
+         "WHERE topic = 'agent_flat'")
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    seen, rows = set(), []
+    for part, off, value, broker in con.execute(q).fetchall():
+        if (part, off) in seen:
+            continue
+        seen.add((part, off))
+        obj = _object(None if value is None else bytes(value))
+        if obj is None or not (isinstance(obj.get("event_timestamp"), str) and ISO.fullmatch(obj["event_timestamp"])):
+            continue
+        if not all(_typed(obj.get(f.name), f.dataType)[0] for f in FLAT_SCHEMA.fields if f.name != "event_time"):
+            continue
+        when = dt.datetime.fromisoformat(obj["event_timestamp"].replace("Z", "+00:00"))
+        eid = _typed(obj.get("EventId"), FLAT_SCHEMA["EventId"].dataType)[1]
+        rows.append((obj.get("Mid"), when, eid, obj.get("SubFilePath"), broker))
+    kept = []
+    for r in rows:
+        earlier = [x[1] for x in rows if x[4] < r[4]]
+        if not earlier or r[1] >= max(earlier) - dt.timedelta(seconds=60):
+            kept.append(r)
+    want = []
+    for m in {r[0] for r in kept}:
+        open_a = None
+        for r in sorted((r for r in kept if r[0] == m),
+                        key=lambda r: (r[1], r[2] is None, r[2] or 0, r[4], r[3] or "")):
+            if r[3] == "/usr/bin/python2.7" and open_a is None:
+                open_a = r
+            elif r[3] == "/usr/bin/vim" and open_a is not None:
+                want.append({"Mid": m, "first_time": int(open_a[1].timestamp() * 1000),
+                             "first_path": open_a[3], "last_time": int(r[1].timestamp() * 1000),
+                             "last_path": r[3]})
+                open_a = None
+    got = []
+    for row in alerts.sequence_alerts_to_topic(spark, sf01).collect():
+        a = json.loads(row.value)
+        assert isinstance(a.pop("notify_id"), str) and a.pop("notify_time") > 0
+        got.append(a)
+    assert len(want) > 0
+    assert sorted(map(json.dumps, got)) == sorted(map(json.dumps, want))
