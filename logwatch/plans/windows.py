@@ -12,7 +12,7 @@ from logwatch.operators.lateness import drop_late, late_rows, out_of_order_summa
 from logwatch.session import new_work_dir
 from logwatch.sources.files import read_table, read_table_stream
 from logwatch.streaming.incremental import run_to_end
-from logwatch.streaming.windows import window_ends_job
+from logwatch.streaming.windows import window_counts_job, window_ends_job
 
 ARRIVAL = "process_timestamp"
 
@@ -36,6 +36,14 @@ def tag_window_counts(events: DataFrame, time_col: str = ARRIVAL, size: str = "1
 
 
 def tag_second_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per tag and one-second window of arrival, each window emitted once when closed."""
+    job = window_counts_job(new_work_dir(spark, "tag_second_window_counts"), ARRIVAL, ["Tag"], "Tag STRING",
+                            "1 second")
+    return run_to_end(job, read_table_stream(spark, data_dir, "agent_events").select(ARRIVAL, "Tag"))
+
+
+def tag_second_window_counts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same counts computed over the landed table in one pass."""
     return tag_window_counts(read_table(spark, data_dir, "agent_events").select(ARRIVAL, "Tag"))
 
 

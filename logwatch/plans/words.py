@@ -83,7 +83,23 @@ def latest_counts(spark: SparkSession, updates_path: str) -> DataFrame:
 
 
 def socket_window_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whitespace-token counts per one-second window of arrival time."""
+    """Whitespace-token counts per one-second window of arrival time, from the line stream.
+
+    Each window's counts are emitted once, when a later line has arrived (and at
+    end of input for the last windows).
+    """
+    from logwatch.streaming.incremental import run_to_end
+    from logwatch.streaming.windows import window_counts_job
+
+    lines = read_table_stream(spark, data_dir, "log_lines").select("received_at", "line")
+    tokens = lines.select("received_at", F.explode(whitespace_tokens("line")).alias("word"))
+    job = window_counts_job(new_work_dir(spark, "socket_window_word_count"), "received_at", ["word"],
+                            "word STRING", "1 second")
+    return run_to_end(job, tokens)
+
+
+def socket_window_word_count_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same counts computed over the landed table in one pass."""
     lines = read_table(spark, data_dir, "log_lines").select("received_at", "line")
     return window_word_counts(lines, "received_at")
 

@@ -39,3 +39,45 @@ def window_ends_job(work_dir: str, size: str = "2 hours", delay_seconds: float =
         return state.where(F.col("kind") == "open").select("window_end")
 
     return IncrementalJob(work_dir, STATE_SCHEMA, OUT_SCHEMA, step, finish)
+
+
+def window_counts_job(work_dir: str, time_col: str, key_cols: list[str], key_types: str,
+                      size: str, count_col: str = "count") -> IncrementalJob:
+    """Counts per window of an arrival clock and key, each window emitted once when closed.
+
+    The clock is the arrival time itself, so rows come in time order across
+    micro-batches: a window closes once a row at or after its end has arrived.
+    Partial counts of open windows are the state; at end of input every open
+    window closes.  Output: window_start, window_end, keys, ``count_col``.
+    """
+    fields = f"window_start TIMESTAMP, window_end TIMESTAMP, {key_types}, {count_col} BIGINT"
+    out_schema = ddl_to_struct(fields)
+    state_schema = ddl_to_struct(f"kind STRING, arrival TIMESTAMP, {fields}")
+    cols = out_schema.fieldNames()
+
+    def step(batch: DataFrame, state: DataFrame, _batch_id: int):
+        spark = batch.sparkSession
+        prev_max = state.where(F.col("kind") == "max").agg(F.max("arrival").alias("m")).first().m
+        batch_max = batch.agg(F.max(time_col).alias("m")).first().m
+        new_max = max([t for t in (prev_max, batch_max) if t is not None], default=None)
+        fresh = (batch.groupBy(F.window(time_col, size).alias("w"), *key_cols)
+                 .agg(F.count(F.lit(1)).alias(count_col))
+                 .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                         *key_cols, count_col))
+        open_rows = state.where(F.col("kind") == "open").select(*cols)
+        merged = (open_rows.unionByName(fresh)
+                  .groupBy("window_start", "window_end", *key_cols)
+                  .agg(F.sum(count_col).cast("long").alias(count_col)))
+        closed = F.coalesce(F.col("window_end") <= F.lit(new_max).cast("timestamp"), F.lit(False))
+        max_row = spark.createDataFrame([("max", new_max)], "kind STRING, arrival TIMESTAMP")
+        new_state = (max_row.select("kind", "arrival", *[F.lit(None).cast(f.dataType).alias(f.name)
+                                                          for f in out_schema.fields])
+                     .unionByName(merged.where(~closed).select(F.lit("open").alias("kind"),
+                                                               F.lit(None).cast("timestamp").alias("arrival"),
+                                                               *cols)))
+        return merged.where(closed).select(*cols), new_state
+
+    def finish(state: DataFrame) -> DataFrame:
+        return state.where(F.col("kind") == "open").select(*cols)
+
+    return IncrementalJob(work_dir, state_schema, out_schema, step, finish)

@@ -97,3 +97,17 @@ def test_changelog_and_idle_streams_equal_batch(spark, sf01):
     idle = run_to_end(idle_counts_job(new_work_dir(spark, "idle_test"), machines.IDLE_RETENTION),
                       _stream(spark, folder, events.schema))
     assert rows_of_spark(idle) == rows_of_spark(machines.idle_expiry_counts_batch(spark, sf01))
+
+
+def test_window_counts_stream_equals_batch(spark, sf01):
+    from logwatch.plans import windows
+    from logwatch.session import new_work_dir
+    from logwatch.streaming.incremental import run_to_end
+    from logwatch.streaming.windows import window_counts_job
+
+    events = read_table(spark, sf01, "agent_events").select("process_timestamp", "Tag")
+    folder = _split_by_arrival(spark, events, 4)
+    job = window_counts_job(new_work_dir(spark, "tag_windows_test"), "process_timestamp", ["Tag"],
+                            "Tag STRING", "1 second")
+    got = run_to_end(job, _stream(spark, folder, events.schema))
+    assert rows_of_spark(got) == rows_of_spark(windows.tag_second_window_counts_batch(spark, sf01))
