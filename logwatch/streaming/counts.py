@@ -20,19 +20,24 @@ from logwatch.session import materialize
 from logwatch.streaming.incremental import IncrementalJob
 
 STATE_SCHEMA = ddl_to_struct("Mid STRING, cnt BIGINT, last_time TIMESTAMP")
-CHANGELOG_SCHEMA = ddl_to_struct("is_add BOOLEAN, Mid STRING, cnt BIGINT")
 COUNTS_SCHEMA = ddl_to_struct("Mid STRING, cnt BIGINT")
 
 
 def changelog_job(work_dir: str, time_col: str = "process_timestamp",
-                  tiebreak: Sequence[str] = ("EventId", "event_time")) -> IncrementalJob:
-    """is_add, Mid, cnt for every arriving row: (false, old) when the key had a count, then (true, new)."""
+                  tiebreak: Sequence[str] = ("EventId", "event_time"), key_col: str = "Mid") -> IncrementalJob:
+    """is_add, key, cnt for every arriving row: (false, old) when the key had a count, then (true, new).
+
+    The key column keeps its name in the output (``Mid`` by default).
+    """
+    state_schema = ddl_to_struct(f"{key_col} STRING, cnt BIGINT, last_time TIMESTAMP")
+    out_schema = ddl_to_struct(f"is_add BOOLEAN, {key_col} STRING, cnt BIGINT")
+
     def step(batch: DataFrame, state: DataFrame, batch_id: int):
         # Written once to the job's folder: both the output and the new state read it.
-        counted = materialize(continue_counts(batch, state, ["Mid"], time_col, tiebreak),
+        counted = materialize(continue_counts(batch, state, [key_col], time_col, tiebreak),
                               f"{work_dir}/scratch/batch={batch_id}")
-        return count_changelog(counted, ["Mid"]), carried_counts(counted, state, ["Mid"], time_col)
-    return IncrementalJob(work_dir, STATE_SCHEMA, CHANGELOG_SCHEMA, step)
+        return count_changelog(counted, [key_col]), carried_counts(counted, state, [key_col], time_col)
+    return IncrementalJob(work_dir, state_schema, out_schema, step)
 
 
 def idle_counts_job(work_dir: str, idle: str, time_col: str = "process_timestamp",
