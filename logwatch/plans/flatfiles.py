@@ -95,3 +95,19 @@ SELECT count(*)::BIGINT AS count,
                  ELSE sign(sum(age)) * (abs(sum(age)) // count(*)) END AS INTEGER) AS avg_age
 FROM ok
 """
+
+TEAM_SCORE_QUARANTINE_SQL = """
+WITH f AS (SELECT path, line_no, line FROM flat_files WHERE path LIKE '%.csv'),
+hdr AS (SELECT path, min(line_no) AS first_no FROM f GROUP BY path),
+body AS (SELECT f.path, f.line_no, f.line, string_split(f.line, ',') AS p
+         FROM f JOIN hdr USING (path) WHERE f.line_no <> hdr.first_no),
+judged AS (
+  SELECT path, line_no, line,
+         CASE WHEN line IS NULL THEN 'null_line'
+              WHEN len(p) <> 4 THEN 'field_count'
+              WHEN NOT (regexp_full_match(trim(p[1]), '[+-]?[0-9]+') AND TRY_CAST(trim(p[1]) AS INTEGER) IS NOT NULL
+                        AND regexp_full_match(trim(p[4]), '[+-]?[0-9]+')
+                        AND TRY_CAST(trim(p[4]) AS INTEGER) IS NOT NULL) THEN 'bad_value' END AS reason
+  FROM body)
+SELECT path, line_no, line, reason FROM judged WHERE reason IS NOT NULL
+"""

@@ -120,3 +120,13 @@ WHERE e.SubFileMd5 IS NOT NULL
 def reputation_failed_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """outcome, replies: how many recorded lookups failed, and why."""
     return failed_lookups(read_table(spark, data_dir, "file_verdicts"))
+
+FAILED_LOOKUPS_SQL = """
+SELECT CASE WHEN status IS NULL THEN 'timeout'
+            WHEN status <> 200 THEN 'status_' || CAST(status AS VARCHAR)
+            WHEN coalesce(TRY(json_type(body)) = 'ARRAY' AND TRY(json_array_length(body)) >= 1
+                          AND TRY(json_type(body, '$[0]')) = 'OBJECT', false) THEN 'ok'
+            ELSE 'bad_body' END AS outcome,
+       count(*) AS replies
+FROM file_verdicts GROUP BY ALL
+"""

@@ -70,3 +70,17 @@ SELECT SubFilePath, word,
        CAST(length(word) + length(regexp_replace(word, '[^\x{10000}-\x{10FFFF}]', '', 'g')) AS INTEGER) AS length
 FROM p
 """
+
+# DuckDB: UTF-16 code units from code points (surrogate pairs above U+FFFF), folded as h = 31*h + unit
+# modulo 2^32, times 10, read as a signed 32-bit integer.
+CMDLINE_SCALED_HASH_SQL = """
+WITH d AS (SELECT DISTINCT OptCmdline AS cmdline FROM agent_events WHERE OptCmdline IS NOT NULL),
+u AS (SELECT cmdline, flatten(list_transform(string_split(cmdline, ''), lambda c:
+        CASE WHEN unicode(c) > 65535
+             THEN [55296 + ((unicode(c) - 65536) // 1024), 56320 + ((unicode(c) - 65536) % 1024)]::BIGINT[]
+             ELSE [unicode(c)]::BIGINT[] END)) AS units FROM d),
+h AS (SELECT cmdline, CASE WHEN cmdline = '' THEN 0 ELSE
+        (list_reduce(list_prepend(0::BIGINT, units), lambda acc, x: (acc * 31 + x) % 4294967296) * 10)
+        % 4294967296 END AS h10 FROM u)
+SELECT cmdline, CAST(CASE WHEN h10 >= 2147483648 THEN h10 - 4294967296 ELSE h10 END AS INTEGER) AS hash FROM h
+"""
