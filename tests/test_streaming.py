@@ -111,3 +111,20 @@ def test_window_counts_stream_equals_batch(spark, sf01):
                             "Tag STRING", "1 second")
     got = run_to_end(job, _stream(spark, folder, events.schema))
     assert rows_of_spark(got) == rows_of_spark(windows.tag_second_window_counts_batch(spark, sf01))
+
+
+def test_declared_stream_table_equals_batch(spark, sf01):
+    from logwatch.sources.declared import register_from_config
+    from logwatch.streaming.incremental import drain
+
+    tables = register_from_config(spark, data_dir=sf01, streaming=True)
+    assert all(t.rows.isStreaming for t in tables.values())
+    out = tempfile.mkdtemp(prefix="declared-")
+    q = (spark.sql("SELECT Mid, Type, event_time FROM agent_logs WHERE Type = 1").writeStream
+         .format("parquet").option("path", os.path.join(out, "t"))
+         .option("checkpointLocation", os.path.join(out, "c")).trigger(availableNow=True).start())
+    drain(q)
+    got = spark.read.parquet(os.path.join(out, "t"))
+    batch = register_from_config(spark, data_dir=sf01, streaming=False)["agent_logs"].rows
+    want = batch.where("Type = 1").select("Mid", "Type", "event_time")
+    assert rows_of_spark(got) == rows_of_spark(want)
