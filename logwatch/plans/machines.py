@@ -15,13 +15,14 @@ from logwatch.operators.changelog import (additions_only, count_changelog, idle_
                                           running_counts)
 from logwatch.schemas import MACHINE_ATTRIBUTES, ddl_to_struct
 from logwatch.session import materialize, new_work_dir
+from logwatch.sources.declared import idle_retention
 from logwatch.sources.files import read_table, read_table_stream
 from logwatch.streaming.counts import changelog_job, idle_counts_job
 from logwatch.streaming.incremental import IncrementalJob, run_to_end
 
 ARRIVAL = "process_timestamp"
 TIEBREAK = ("EventId", "event_time")
-IDLE_RETENTION = "90 minutes"  # between the 1 h minimum and 2 h maximum retention
+IDLE_RETENTION = idle_retention()  # midpoint of the configured 1 h to 2 h retention
 
 
 def machine_counts_changelog(events: DataFrame) -> DataFrame:
