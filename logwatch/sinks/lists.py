@@ -4,7 +4,8 @@ Any client with ``lpush(key, *values)`` works (a Redis client does); it is made
 by a factory on the executors, one per partition.  Rows of a key go to one
 partition, sorted by arrival, so each list receives its pushes in order and
 the newest ends up at the head.  Pushes are not idempotent: a retried task
-pushes its rows again (at least once).
+pushes its rows again (at least once).  One list is one ordered object in the
+store, so its pushes run in one task by necessity; load spreads over keys.
 """
 
 from __future__ import annotations

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logwatch.schemas import ddl_to_struct
 from logwatch.streaming.incremental import IncrementalJob
-from logwatch.streaming.lateness import delay_interval, keep_on_time
+from logwatch.streaming.lateness import delay_interval, keep_on_time, later, max_micros, micros_lit
 
 STATE_SCHEMA = ddl_to_struct("kind STRING, window_end TIMESTAMP, event_time TIMESTAMP")
 OUT_SCHEMA = ddl_to_struct("window_end TIMESTAMP")
@@ -22,15 +22,16 @@ def window_ends_job(work_dir: str, size: str = "2 hours", delay_seconds: float =
                     arrival_col: str = "process_timestamp", event_col: str = "event_time") -> IncrementalJob:
     def step(batch: DataFrame, state: DataFrame, _batch_id: int):
         spark = batch.sparkSession
-        prev_max = state.where(F.col("kind") == "max").agg(F.max("event_time").alias("m")).first().m
+        prev_max = max_micros(state.where(F.col("kind") == "max"), "event_time")
         kept, new_max = keep_on_time(batch.select(arrival_col, event_col), prev_max, arrival_col, event_col,
                                      delay_seconds)
         fresh = kept.select(F.window(event_col, size).end.alias("window_end"))
         ends = state.where(F.col("kind") == "open").select("window_end").unionByName(fresh).distinct()
-        wm = F.lit(new_max).cast("timestamp") - delay_interval(delay_seconds)
+        wm = micros_lit(new_max) - delay_interval(delay_seconds)
         closed = F.coalesce(F.col("window_end") <= wm, F.lit(False))
         out = ends.where(closed)
-        max_row = spark.createDataFrame([("max", None, new_max)], STATE_SCHEMA)
+        max_row = spark.range(1).select(F.lit("max").alias("kind"), F.lit(None).cast("timestamp").alias("window_end"),
+                                        micros_lit(new_max).alias("event_time"))
         new_state = max_row.unionByName(ends.where(~closed).select(F.lit("open").alias("kind"), "window_end",
                                                                    F.lit(None).cast("timestamp").alias("event_time")))
         return out, new_state
@@ -57,9 +58,8 @@ def window_counts_job(work_dir: str, time_col: str, key_cols: list[str], key_typ
 
     def step(batch: DataFrame, state: DataFrame, _batch_id: int):
         spark = batch.sparkSession
-        prev_max = state.where(F.col("kind") == "max").agg(F.max("arrival").alias("m")).first().m
-        batch_max = batch.agg(F.max(time_col).alias("m")).first().m
-        new_max = max([t for t in (prev_max, batch_max) if t is not None], default=None)
+        prev_max = max_micros(state.where(F.col("kind") == "max"), "arrival")
+        new_max = later(prev_max, max_micros(batch, time_col))
         fresh = (batch.groupBy(F.window(time_col, size).alias("w"), *key_cols)
                  .agg(F.count(F.lit(1)).alias(count_col))
                  .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -68,8 +68,8 @@ def window_counts_job(work_dir: str, time_col: str, key_cols: list[str], key_typ
         merged = (open_rows.unionByName(fresh)
                   .groupBy("window_start", "window_end", *key_cols)
                   .agg(F.sum(count_col).cast("long").alias(count_col)))
-        closed = F.coalesce(F.col("window_end") <= F.lit(new_max).cast("timestamp"), F.lit(False))
-        max_row = spark.createDataFrame([("max", new_max)], "kind STRING, arrival TIMESTAMP")
+        closed = F.coalesce(F.col("window_end") <= micros_lit(new_max), F.lit(False))
+        max_row = spark.range(1).select(F.lit("max").alias("kind"), micros_lit(new_max).alias("arrival"))
         new_state = (max_row.select("kind", "arrival", *[F.lit(None).cast(f.dataType).alias(f.name)
                                                           for f in out_schema.fields])
                      .unionByName(merged.where(~closed).select(F.lit("open").alias("kind"),
