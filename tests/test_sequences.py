@@ -86,3 +86,13 @@ def test_multi_rule_matches_duckdb(spark, sf01):
     got = rows_of_spark(seq.multi_rule_sequence_matches(spark, sf01))
     want = rows_of_duckdb(sf01, seq.MULTI_RULE_SQL)
     assert got == want and len(got) > 0
+
+
+def test_gap_stats_against_matches(spark, sf01):
+    matches = seq.multi_rule_sequence_matches(spark, sf01).collect()
+    stats = {r.rule_id: r for r in seq.match_gap_stats(spark.createDataFrame(matches)).collect()}
+    for rule_id in {m.rule_id for m in matches}:
+        gaps = sorted((m.last_time - m.first_time).total_seconds() for m in matches if m.rule_id == rule_id)
+        s = stats[rule_id]
+        assert s.matches == len(gaps) and s.min_gap_s == gaps[0] and s.max_gap_s == gaps[-1]
+        assert gaps[0] <= s.median_gap_s <= s.p90_gap_s <= gaps[-1]
