@@ -32,12 +32,13 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """The same table replayed as a file stream.
 
-    The schema is taken from the file footer, never inferred from rows.  New files
-    matching ``<name>.parquet`` in the folder are picked up as new input.
+    The schema is taken from the file footer, never inferred from rows.  Later
+    increments land beside it as ``<name>-<anything>.parquet`` and are read as new
+    input; the stream's checkpoint remembers which files were read.
     """
     schema = spark.read.parquet(table_path(data_dir, name)).schema
     reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+              .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return _ltz_timestamps(reader.parquet(data_dir))

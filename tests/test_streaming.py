@@ -128,3 +128,27 @@ def test_declared_stream_table_equals_batch(spark, sf01):
     batch = register_from_config(spark, data_dir=sf01, streaming=False)["agent_logs"].rows
     want = batch.where("Type = 1").select("Mid", "Type", "event_time")
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_relay_resumes_from_stored_offsets(spark, sf001):
+    import shutil
+
+    from logwatch.plans import wire
+    from logwatch.streaming.incremental import drain
+
+    data = tempfile.mkdtemp(prefix="relay-in-")
+    shutil.copy(os.path.join(sf001, "agent_wire.parquet"), os.path.join(data, "agent_wire.parquet"))
+    work = tempfile.mkdtemp(prefix="relay-")
+    target, ckpt = os.path.join(work, "topic"), os.path.join(work, "ckpt")
+    drain(wire.topic_relay_to(spark, data, target, checkpoint=ckpt))
+    first = spark.read.parquet(target).count()
+    # a later increment of the same topic table lands beside the first file
+    extra = read_table(spark, sf001, "agent_wire").where("topic = 'agent_flat'").limit(5)
+    extra.coalesce(1).write.parquet(os.path.join(work, "inc"))
+    part = [f for f in os.listdir(os.path.join(work, "inc")) if f.endswith(".parquet")][0]
+    shutil.copy(os.path.join(work, "inc", part), os.path.join(data, "agent_wire-0001.parquet"))
+    drain(wire.topic_relay_to(spark, data, target, checkpoint=ckpt))
+    total = spark.read.parquet(target).count()
+    flat = read_table(spark, sf001, "agent_wire").where("topic = 'agent_flat' AND value IS NOT NULL").count()
+    added = spark.read.parquet(os.path.join(work, "inc")).where("value IS NOT NULL").count()
+    assert first == flat and total == flat + added
