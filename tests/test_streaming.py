@@ -152,3 +152,27 @@ def test_relay_resumes_from_stored_offsets(spark, sf001):
     flat = read_table(spark, sf001, "agent_wire").where("topic = 'agent_flat' AND value IS NOT NULL").count()
     added = spark.read.parquet(os.path.join(work, "inc")).where("value IS NOT NULL").count()
     assert first == flat and total == flat + added
+
+
+def test_upsert_counts_resume_exactly_once(spark, sf001):
+    import shutil
+
+    from pyspark.sql import functions as F
+
+    from logwatch.plans import machines
+    from logwatch.sources.files import read_table_stream
+    from logwatch.streaming.incremental import run_to_end
+
+    data = tempfile.mkdtemp(prefix="upsert-in-")
+    shutil.copy(os.path.join(sf001, "agent_events.parquet"), os.path.join(data, "agent_events.parquet"))
+    work = tempfile.mkdtemp(prefix="upsert-job-")
+    run_to_end(machines.counts_job(work), read_table_stream(spark, data, "agent_events").select("Mid"))
+    inc = os.path.join(tempfile.mkdtemp(prefix="upsert-inc-"), "t")
+    read_table(spark, sf001, "agent_events").where(F.col("Mid").startswith("ffff")).coalesce(1).write.parquet(inc)
+    part = [f for f in os.listdir(inc) if f.endswith(".parquet")][0]
+    shutil.copy(os.path.join(inc, part), os.path.join(data, "agent_events-0001.parquet"))
+    job = machines.counts_job(work)
+    run_to_end(job, read_table_stream(spark, data, "agent_events").select("Mid"))
+    both = read_table(spark, sf001, "agent_events").unionByName(spark.read.parquet(inc))
+    want = both.groupBy("Mid").agg(F.count(F.lit(1)).alias("events"))
+    assert rows_of_spark(job.current_state(spark)) == rows_of_spark(want)
