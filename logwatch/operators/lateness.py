@@ -43,8 +43,13 @@ def late_rows(df: DataFrame, arrival_col: str, event_col: str, delay_seconds: fl
             .withColumn("lateness_ms", lateness.cast("long")))
 
 
+def mark_out_of_order(df: DataFrame, arrival_col: str, event_col: str, out: str = "out_of_order") -> DataFrame:
+    """Every row, with a flag for rows below an ascending watermark (they are kept, not dropped)."""
+    marked = with_watermark(df, arrival_col, event_col, 0, "__asc")
+    return marked.withColumn(out, is_late(event_col, "__asc")).drop("__asc")
+
+
 def out_of_order_summary(df: DataFrame, arrival_col: str, event_col: str) -> DataFrame:
     """One row: all rows and those below an ascending watermark (kept, only counted)."""
-    marked = with_watermark(df.select(arrival_col, event_col), arrival_col, event_col, 0)
-    return marked.agg(F.count(F.lit(1)).alias("rows"),
-                      F.count_if(is_late(event_col, "watermark")).alias("out_of_order"))
+    marked = mark_out_of_order(df.select(arrival_col, event_col), arrival_col, event_col)
+    return marked.agg(F.count(F.lit(1)).alias("rows"), F.count_if("out_of_order").alias("out_of_order"))

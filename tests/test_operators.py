@@ -258,3 +258,11 @@ def test_failing_rule_is_reported_and_others_run(spark):
     out = run_sql_rules(spark, events, rules, failures, work_dir=tempfile.mkdtemp(prefix="rules-"))
     assert [(r.rule_id, json.loads(r.alert)) for r in out.collect()] == [(1, {"Mid": "m"})]
     assert sorted(f[0] for f in failures) == [2, 3]
+
+
+def test_out_of_order_rows_are_kept_and_flagged(spark):
+    rows = [(T0, T0 + dt.timedelta(seconds=10)), (T0 + dt.timedelta(seconds=1), T0),
+            (T0 + dt.timedelta(seconds=1), T0 + dt.timedelta(seconds=10))]
+    df = spark.createDataFrame(rows, "arr TIMESTAMP, event_time TIMESTAMP")
+    out = lateness.mark_out_of_order(df, "arr", "event_time").collect()
+    assert len(out) == 3 and sorted(r.out_of_order for r in out) == [False, False, True]
