@@ -98,7 +98,13 @@ class IncrementalJob:
         return writer.start()
 
     def close(self, spark: SparkSession) -> None:
-        """End of input: emit what the last state still holds, as one more batch."""
+        """End of input: emit what the last state still holds, as one more batch.
+
+        The flush takes the next batch id.  If the stream is started again later,
+        Spark reuses that id for its next micro-batch, which rewrites the flush's
+        output and state; rows it had flushed come out again once they are final,
+        so the table of outputs holds each of them once.
+        """
         if self.finish is None:
             return
         last = self.last_batch(spark)
