@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwatch.functions.strings import whitespace_tokens, word_tokens
-from logwatch.schemas import ddl_to_struct
 from logwatch.session import new_work_dir
 from logwatch.sinks.lists import list_contents
 from logwatch.sources.files import read_table, read_table_stream
@@ -123,8 +122,6 @@ def lines_by_machine_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_contents(lines, "mid", "line", "received_at", tiebreak=("log_name", "line_offset"))
 
 
-WORD_COUNT_SCHEMA = ddl_to_struct("word STRING, count BIGINT")
-
 # DuckDB: lower-case, split at runs of non-word ASCII, drop empties, count.
 BATCH_WORD_COUNT_SQL = """
 SELECT word, count(*) AS count FROM (
