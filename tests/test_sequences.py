@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from conftest import rows_of_duckdb, rows_of_spark
 from logwatch.plans import sequences as seq
 
@@ -96,3 +99,36 @@ def test_gap_stats_against_matches(spark, sf01):
         s = stats[rule_id]
         assert s.matches == len(gaps) and s.min_gap_s == gaps[0] and s.max_gap_s == gaps[-1]
         assert gaps[0] <= s.median_gap_s <= s.p90_gap_s <= gaps[-1]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.text(alphabet="ABx", min_size=1, max_size=12), min_size=1, max_size=6))
+def test_matches_equal_lazy_regex(spark, patterns):
+    """Per machine, the matches are the non-overlapping leftmost matches of the regex A.*?B."""
+    import re
+    rows = []
+    for k, p in enumerate(patterns):
+        for i, ch in enumerate(p):
+            t = T0 + dt.timedelta(seconds=i * 7)
+            rows.append((f"m{k}", t, i, {"A": A, "B": B, "x": X}[ch], t))
+    df = spark.createDataFrame(
+        rows, "Mid STRING, event_time TIMESTAMP, EventId BIGINT, SubFilePath STRING, process_timestamp TIMESTAMP")
+    got = sorted((r.Mid, int((r.first_time - T0).total_seconds()) // 7, int((r.last_time - T0).total_seconds()) // 7)
+                 for r in seq.python_then_vim(df).collect())
+    want = sorted((f"m{k}", m.start(), m.end() - 1) for k, p in enumerate(patterns) for m in re.finditer("A.*?B", p))
+    assert got == want
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 50)), min_size=1, max_size=40))
+def test_changelog_folds_to_counts(spark, events):
+    """Additions minus retractions of the changelog give the batch count per key."""
+    from collections import Counter
+
+    from logwatch.operators import changelog
+    df = spark.createDataFrame([(k, T0 + dt.timedelta(seconds=s)) for k, s in events], "Mid STRING, t TIMESTAMP")
+    log = changelog.count_changelog(changelog.running_counts(df, ["Mid"], "t"), ["Mid"]).collect()
+    folded = Counter()
+    for r in log:
+        folded[r.Mid] += r.cnt if r.is_add else -r.cnt
+    assert dict(folded) == dict(Counter(k for k, _s in events))
