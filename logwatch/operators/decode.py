@@ -47,18 +47,20 @@ def iso_timestamp(text: Column) -> Column:
 
 
 def message_reason(value: Column, needs_event_time: Column | bool = False,
-                   text: Column | None = None, event_timestamp: Column | None = None) -> Column:
+                   text: Column | None = None, event_timestamp: Column | None = None,
+                   is_object: Column | None = None) -> Column:
     """The first quarantine reason that applies to a message, or ``ok``.
 
-    ``text`` and ``event_timestamp`` may be given when already computed, so that
-    the message is decoded and parsed only once.
+    ``text``, ``event_timestamp`` and ``is_object`` may be given when already
+    computed, so that the message is decoded and parsed only once.
     """
     text = utf8_text(value) if text is None else text
     needs = F.lit(needs_event_time) if isinstance(needs_event_time, bool) else needs_event_time
     ts = F.get_json_object(text, "$.event_timestamp") if event_timestamp is None else event_timestamp
+    obj = is_json_object(text) if is_object is None else is_object
     return (F.when(value.isNull(), F.lit("null_value"))
             .when(text.isNull(), F.lit("not_utf8"))
-            .when(~is_json_object(text), F.lit("not_json_object"))
+            .when(~F.coalesce(obj, F.lit(False)), F.lit("not_json_object"))
             .when(needs & ~F.coalesce(ts.rlike(ISO_UTC), F.lit(False)), F.lit("missing_event_time"))
             .otherwise(F.lit("ok")))
 
@@ -86,10 +88,24 @@ def bind(df: DataFrame, name: str, expr: Column) -> DataFrame:
     return df.select("*", F.explode(F.array(expr)).alias(name))
 
 
+CORRUPT = "__corrupt"
+
+
 def _string_schema(names: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType()) for n in names])
 
 
+def parse_object(text: Column, names: Sequence[str]) -> Column:
+    """One parse of a JSON object into string fields, plus a ``__corrupt`` field that
+    holds the text when it is not a JSON object (so no second parse is needed)."""
+    schema = T.StructType(_string_schema(names).fields + [T.StructField(CORRUPT, T.StringType())])
+    return F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT})
+
+
+def parsed_is_object(parsed: Column) -> Column:
+    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+
+
 def split_decoded(df: DataFrame, columns: list[Column], reason: Column,
                   keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """(decoded rows, quarantine rows) from per-row columns and a reason (``ok`` keeps)."""
@@ -106,9 +122,10 @@ def decode_flat(wire: DataFrame, schema: T.StructType, value_col: str = "value",
     renames = {"event_time": "event_timestamp"}
     wire_names = [renames.get(f.name, f.name) for f in schema.fields]
     staged = wire.withColumn("__text", utf8_text(F.col(value_col)))
-    staged = bind(staged, "__p", F.from_json(F.col("__text"), _string_schema(wire_names)))
+    staged = bind(staged, "__p", parse_object(F.col("__text"), wire_names))
     cols, bad = _typed_fields(F.col("__p"), schema, wire_names)
-    base = message_reason(F.col(value_col), True, F.col("__text"), F.col("__p.event_timestamp"))
+    base = message_reason(F.col(value_col), True, F.col("__text"), F.col("__p.event_timestamp"),
+                          parsed_is_object(F.col("__p")))
     staged = staged.withColumn("__base", base)
     reason = F.when(F.col("__base") != "ok", F.col("__base")).when(bad, F.lit("bad_value")).otherwise(F.lit("ok"))
     return split_decoded(staged, [*[F.col(k) for k in keep], *cols], reason, keep)
@@ -127,9 +144,9 @@ def decode_declared_strings(wire: DataFrame, names: Sequence[str], value_col: st
                             keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """JSON objects into string columns: strings as is, numbers as their text, absent as null."""
     staged = wire.withColumn("__text", utf8_text(F.col(value_col)))
-    staged = bind(staged, "__p", F.from_json(F.col("__text"), _string_schema(names)))
+    staged = bind(staged, "__p", parse_object(F.col("__text"), names))
     cols = [F.col("__p")[n].alias(n) for n in names]
-    reason = message_reason(F.col(value_col), text=F.col("__text"))
+    reason = message_reason(F.col(value_col), text=F.col("__text"), is_object=parsed_is_object(F.col("__p")))
     return split_decoded(staged, [*[F.col(k) for k in keep], *cols], reason, keep)
 
 
@@ -155,7 +172,7 @@ def decode_envelope_lenient(wire: DataFrame, value_col: str = "value",
     cols = [get["Ver"].alias("Ver"), get["Mid"].alias("Mid"), get["Plugin"].alias("Plugin"),
             get["Tag"].alias("Tag"), time.alias("Time"), get["Rawlog"].alias("Rawlog"),
             F.timestamp_seconds(time).alias("event_time")]
-    base = message_reason(F.col(value_col), text=F.col("__text"))
+    base = message_reason(F.col(value_col), text=F.col("__text"), is_object=m.isNotNull())
     reason = F.when(base != "ok", base).when(bad_time, F.lit("bad_value")).otherwise(F.lit("ok"))
     return split_decoded(staged, [*[F.col(k) for k in keep], *cols], reason, keep)
 
@@ -172,12 +189,12 @@ def decode_nested(wire: DataFrame, payload_schema: T.StructType, value_col: str
     names = ["Ver", "Mid", "Plugin", "Tag", "Time", "event_timestamp", "Rawlog"]
     pwire = ["Time" if f.name == "EventTime" else f.name for f in payload_schema.fields]
     staged = wire.withColumn("__text", utf8_text(F.col(value_col)))
-    staged = bind(staged, "__e", F.from_json(F.col("__text"), _string_schema(names)))
-    staged = bind(staged, "__pp", F.from_json(F.col("__e.Rawlog"), _string_schema(pwire)))
+    staged = bind(staged, "__e", parse_object(F.col("__text"), names))
+    staged = bind(staged, "__pp", parse_object(F.col("__e.Rawlog"), pwire))
     env = F.col("__e")
     time, bad_time = _strict(env["Time"], T.LongType())
     raw = env["Rawlog"]
-    payload_is_object = is_json_object(raw)
+    payload_is_object = parsed_is_object(F.col("__pp"))
     pcols, pbad = _typed_fields(F.col("__pp"), payload_schema, pwire)
     fixed = []
     for f, c in zip(payload_schema.fields, pcols):
@@ -186,7 +203,7 @@ def decode_nested(wire: DataFrame, payload_schema: T.StructType, value_col: str
         fixed.append(c.alias(f.name))
     payload = F.when(raw.isNotNull(), F.struct(*fixed))
     bad_payload = raw.isNotNull() & (~payload_is_object | pbad)
-    base = message_reason(F.col(value_col), True, F.col("__text"), env["event_timestamp"])
+    base = message_reason(F.col(value_col), True, F.col("__text"), env["event_timestamp"], parsed_is_object(env))
     reason = (F.when(base != "ok", base).when(bad_time | bad_payload, F.lit("bad_value"))
               .otherwise(F.lit("ok")))
     cols = [env["Ver"].alias("Ver"), env["Mid"].alias("Mid"), env["Plugin"].alias("Plugin"),
