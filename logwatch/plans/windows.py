@@ -78,7 +78,7 @@ def out_of_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MACHINE_TWO_HOUR_ACTIVITY_SQL = """
-SELECT Mid, time_bucket(INTERVAL 2 HOUR, event_time::TIMESTAMP) + INTERVAL 2 HOUR AS window_end, Type,
+SELECT Mid, to_timestamp((floor(epoch_us(event_time) / 7200000000) + 1) * 7200) AS window_end, Type,
        count(*) AS events
 FROM agent_events GROUP BY ALL
 """
@@ -113,7 +113,7 @@ FROM agent_events e JOIN marks USING (process_timestamp)
 
 TWO_HOUR_WINDOW_ENDS_SQL = f"""
 WITH {_MARKS}
-SELECT DISTINCT time_bucket(INTERVAL 2 HOUR, e.event_time::TIMESTAMP) + INTERVAL 2 HOUR AS window_end
+SELECT DISTINCT to_timestamp((floor(epoch_us(e.event_time) / 7200000000) + 1) * 7200) AS window_end
 FROM agent_events e JOIN marks USING (process_timestamp)
 WHERE prior IS NULL OR e.event_time >= prior - INTERVAL 1 SECOND
 """
