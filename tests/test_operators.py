@@ -266,3 +266,18 @@ def test_out_of_order_rows_are_kept_and_flagged(spark):
     df = spark.createDataFrame(rows, "arr TIMESTAMP, event_time TIMESTAMP")
     out = lateness.mark_out_of_order(df, "arr", "event_time").collect()
     assert len(out) == 3 and sorted(r.out_of_order for r in out) == [False, False, True]
+
+
+def test_age_table_written_as_one_csv_file(spark, sf01):
+    out = os.path.join(tempfile.mkdtemp(prefix="ages-"), "agent_age_avg")
+    result = flatfiles.write_age_table(spark, sf01, out).first()
+    files = [f for f in os.listdir(out) if f.startswith("part-")]
+    assert len(files) == 1 and result["count"] > 0
+    avg = "" if result.avg_age is None else str(result.avg_age)
+    assert open(os.path.join(out, files[0])).read().strip() == f"{result['count']},{avg}"
+
+
+def test_small_rule_table_is_broadcast(spark, sf001):
+    from logwatch.plans import sequences
+    plan = sequences.multi_rule_sequence_matches(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
