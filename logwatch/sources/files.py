@@ -12,7 +12,8 @@ from pyspark.sql import types as T
 
 
 def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    """A table with its later increments, each a file or a folder of files."""
+    return f"{data_dir.rstrip('/')}/{{{name}.parquet,{name}-*.parquet}}"
 
 
 def _ltz_timestamps(df: DataFrame) -> DataFrame:
@@ -36,12 +37,11 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str,
     increments land beside it as ``<name>-<anything>.parquet`` and are read as new
     input; the stream's checkpoint remembers which files were read.
     """
-    schema = spark.read.parquet(table_path(data_dir, name)).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}"))
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _ltz_timestamps(reader.parquet(data_dir))
+    return _ltz_timestamps(reader.parquet(path))
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
