@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwatch.llm.decontamination import contaminated_documents
+from logwatch.llm.language import predict_language, train_language
 from logwatch.llm.mixing import mix_sources
+from logwatch.llm.quality import score_quality, train_quality
 from logwatch.llm.rows import fold, word_count
 from logwatch.llm.sharding import shard_rows
 from logwatch.llm.simhash import near_duplicates
@@ -22,6 +24,23 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return contaminated_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from labelled documents outside the held-out third."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = fold(F.col("doc_id"), 3) == 1
+    model = train_quality(docs, read_table(spark, data_dir, "labels"), ~held_out)
+    return score_quality(docs.select("doc_id", "text"), model, name="score").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from the documents outside the held-out fifth."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = fold(F.col("doc_id"), 5) == 0
+    return predict_language(docs.select("doc_id", "text"), train_language(docs, ~held_out)).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words taken of every document when its source is mixed to its target."""
     docs = read_table(spark, data_dir, "documents")

@@ -16,10 +16,8 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from logwatch.llm.rows import packed, shared, unpacked
-from logwatch.llm.words import WordSums, labelled_sample, slices
+from logwatch.llm.words import WordSums, labelled_sample, sigmoid, slices, with_scores
 
 #: Letters that figures and signs stand for.
 LEET = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
@@ -136,7 +134,7 @@ class ToxicityModel:
 
     def scorer(self):
         sums = WordSums(self._values, distinct=True)
-        return lambda texts: 1 / (1 + np.exp(-np.clip(sums(map(written_words, texts))[:, 0] + self.bias, -50, 50)))
+        return lambda texts: [sigmoid(sums(map(written_words, texts))[:, 0] + self.bias)]
 
 
 def fit_logistic(owner: np.ndarray, feature: np.ndarray, labels: np.ndarray, size: int,
@@ -145,7 +143,7 @@ def fit_logistic(owner: np.ndarray, feature: np.ndarray, labels: np.ndarray, siz
     w, m, v = np.zeros(size + 1), np.zeros(size + 1), np.zeros(size + 1)
     for t in range(1, steps + 1):
         logit = np.bincount(owner, w[feature], len(labels)) + w[-1]
-        error = (1 / (1 + np.exp(-logit)) - labels) / len(labels)
+        error = (sigmoid(logit) - labels) / len(labels)
         grad = np.append(np.bincount(feature, error[owner], size), error.sum()) + decay * np.append(w[:-1], 0)
         m, v = 0.9 * m + 0.1 * grad, 0.99 * v + 0.01 * grad**2
         w -= 0.1 * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.99**t)) + 1e-7)
@@ -187,19 +185,4 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text", name
 
     The added column replaces an input column of the same name.
     """
-    return add_scores(df, model, text, name)
-
-
-def add_scores(df: DataFrame, model, text: str, name: str) -> DataFrame:
-    """Adds ``model.scorer()`` of every text, in slices that keep few texts in memory."""
-    sent = shared(df.sparkSession, model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = sent.value.scorer()
-        for batch in slices(batches):
-            scores = scorer([t or "" for t in batch.column("_text").to_pylist()])
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(scores, pa.float64())], ["row", "_score"])
-
-    rows = packed(df).withColumn("_text", F.col("row").getField(text))
-    scored = rows.mapInArrow(run, rows.drop("_text").withColumn("_score", F.lit(0.0)).schema)
-    return unpacked(scored, df.columns, **{name: F.col("_score")})
+    return with_scores(df, model, text, {name: "double"})

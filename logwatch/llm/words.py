@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwatch.llm.rows import saved
+from logwatch.llm.rows import packed, saved, shared, unpacked
 
 SLICE = 256          # texts held as Python strings at a time
 REMEMBERED = 400_000  # words a task remembers before it starts anew
@@ -76,3 +76,26 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, doc_id: str, text: str,
     return saved(docs.select(F.col(doc_id), F.col(text).alias("text")).where("text IS NOT NULL")
                  .join(F.broadcast(picked), doc_id)  # at most ``rows`` ids
                  .select("text", "label").repartition(16), f"{name}-sample")
+
+
+def sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
+
+
+def with_scores(df: DataFrame, model, text: str, columns: dict[str, str]) -> DataFrame:
+    """Adds what ``model.scorer()`` makes of every whole text: one array for each of ``columns`` (name: type).
+
+    Null texts are scored as empty ones.  Added columns replace input columns of the same name.
+    """
+    sent = shared(df.sparkSession, model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = sent.value.scorer()
+        for batch in slices(batches):
+            scores = scorer([t or "" for t in batch.column("_text").to_pylist()])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), *map(pa.array, scores)], ["row", *added])
+
+    added = {f"_{name}": kind for name, kind in columns.items()}
+    rows = packed(df).withColumn("_text", F.col("row").getField(text))
+    schema = rows.select("row", *[F.lit(None).cast(kind).alias(name) for name, kind in added.items()]).schema
+    return unpacked(rows.mapInArrow(run, schema), df.columns, **{name: F.col(f"_{name}") for name in columns})
