@@ -8,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwatch.llm.context_tree import score_texts
 from logwatch.llm.decontamination import contaminated_documents
 from logwatch.llm.language import predict_language, train_language
+from logwatch.llm.main_text import extract_main_text, train_labeller
 from logwatch.llm.mixing import mix_sources
 from logwatch.llm.quality import score_quality, train_quality
 from logwatch.llm.rows import fold, word_count
@@ -19,6 +21,13 @@ from logwatch.llm.toxicity import score_toxicity, train_toxicity
 from logwatch.sources.files import read_table
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, train_labeller(pages)).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and the share of its shingles found."""
     return contaminated_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -59,6 +68,14 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"))
 
 
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document, learned from the documents outside the held-out tenth."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = fold(F.col("doc_id"), 10) == 0
+    return score_texts(docs, "text", ~held_out, "lang").select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from labelled documents outside the held-out fifth."""
     docs = read_table(spark, data_dir, "documents")
