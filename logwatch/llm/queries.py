@@ -18,6 +18,7 @@ from logwatch.llm.rows import fold, word_count
 from logwatch.llm.sharding import shard_rows
 from logwatch.llm.simhash import near_duplicates
 from logwatch.llm.toxicity import score_toxicity, train_toxicity
+from logwatch.llm.vectors import link_vectors
 from logwatch.sources.files import read_table
 
 
@@ -42,6 +43,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate component of every embedding."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return link_vectors(vectors, "vec_id", "embedding").select("vec_id", "n_links", "component_id", "kept")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from the documents outside the held-out fifth."""
     docs = read_table(spark, data_dir, "documents")
