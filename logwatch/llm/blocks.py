@@ -9,7 +9,7 @@ from html.parser import HTMLParser
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown.
-HIDDEN = frozenset("head script style template noscript svg iframe object canvas".split())
+HIDDEN = frozenset("head title script style template noscript svg iframe object canvas".split())
 #: Elements that stay within a line of text.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())

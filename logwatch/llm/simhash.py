@@ -55,13 +55,14 @@ def fingerprint(text: bytes | None, shingle: int = SHINGLE) -> int:
 
 
 def with_fingerprints(df: DataFrame, text: str, shingle: int = SHINGLE) -> DataFrame:
-    """The packed rows of ``df`` with their ``fingerprint``."""
+    """The packed columns of ``df`` but its text, with their ``fingerprint``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = [fingerprint(t.as_py(), shingle) for t in batch.column("_text")]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(prints, pa.int64())], ["row", "fingerprint"])
 
-    rows = packed(df).withColumn("_text", F.col("row").getField(text).cast("binary"))
+    rows = df.select(F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in df.columns if c != text]).alias("row"),
+                     F.col(text).cast("binary").alias("_text"))
     return rows.mapInArrow(run, rows.drop("_text").withColumn("fingerprint", F.lit(0).cast("long")).schema)
 
 
@@ -148,13 +149,14 @@ def near_fingerprints(prints: DataFrame) -> DataFrame:
 
 
 def near_duplicates(df: DataFrame, row_id: str, text: str, shingle: int = SHINGLE) -> DataFrame:
-    """Adds ``fingerprint`` (signed), ``near_group`` and ``component_id`` (smallest id of the group) to every row.
+    """The columns of ``df`` but its text, with ``fingerprint`` (signed), ``near_group`` and ``component_id``.
 
+    ``component_id`` is the smallest id that links lead to, ``near_group`` names the group also where ids repeat.
     Texts without words have fingerprint 0 and are linked like any other.  Null ids belong to groups
     but are never their smallest id, unless all ids of the group are null.  Added columns replace
     input columns of the same name; an empty table stays empty.
     """
-    columns = df.columns
+    columns = [c for c in df.columns if c != text]
     rows = saved(with_fingerprints(df, text, shingle), "fingerprints")
     ids = rows.groupBy("fingerprint").agg(F.min(F.col("row").getField(row_id)).alias("_least"))
     roots = connected_components(near_fingerprints(rows.select("fingerprint").distinct()))
@@ -170,12 +172,18 @@ def near_duplicates(df: DataFrame, row_id: str, text: str, shingle: int = SHINGL
 def one_of_each_group(df: DataFrame, row_id: str, text: str, shingle: int = SHINGLE) -> DataFrame:
     """One row of each near-duplicate group, with the columns of ``df``.
 
-    The row with the smallest id stays (nulls last); among rows that share it, the first by text.
+    The row with the smallest id stays (nulls last); among rows that share it, the first by the hash
+    of its text, and of rows alike in both, one.  Texts are moved once, when the kept rows are told.
     """
-    found = near_duplicates(packed(df).select("row", F.col("row").getField(row_id).alias("id"),
-                                              F.col("row").getField(text).alias("text")), "id", "text", shingle)
-    rank = F.struct(F.col("id").isNull(), F.col("id"), F.xxhash64("text"))
-    best = found.groupBy("near_group").agg(F.min(rank).alias("best"))
-    kept = found.join(best.withColumnRenamed("near_group", "_group"),
-                      (F.col("near_group") == F.col("_group")) & rank.eqNullSafe(F.col("best")))
-    return kept.dropDuplicates(["near_group"]).select("row.*")
+    mark = F.struct(F.col(row_id).isNull().alias("none"), F.col(row_id).alias("id"), F.xxhash64(text).alias("hash"))
+    groups = near_duplicates(df.select(mark.alias("mark"), F.col(row_id).alias("id"), F.col(text).alias("text")),
+                             "id", "text", shingle)
+    marks = groups.groupBy("near_group", "mark").agg(F.count(F.lit(1)).alias("alike"))
+    kept = saved(marks.groupBy("near_group").agg(F.min(F.struct("mark", "alike")).alias("best"))
+                 .select(F.col("best.mark").alias("mark"), F.col("best.alike").alias("alike")), "kept-rows")
+    rows = packed(df).withColumn("mark", F.struct(*[
+        v.alias(k) for k, v in (("none", F.col("row").getField(row_id).isNull()), ("id", F.col("row").getField(row_id)),
+                                ("hash", F.xxhash64(F.col("row").getField(text))))]))
+    single = rows.join(kept.where("alike = 1").select("mark"), "mark", "left_semi")
+    repeated = rows.join(kept.where("alike > 1").select("mark"), "mark", "left_semi").dropDuplicates(["mark"])
+    return single.unionByName(repeated).select("row.*")

@@ -27,7 +27,7 @@ LEET = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "
 SUBSTITUTED, INSERTED, MISREAD, REPEATED, BREAK = 1.0, 1.0, 8.0, 0.5, 3.0
 LETTERS = 28  # word edge, a to z, any other letter
 
-SAMPLE_ROWS = 20_000  # labelled documents learned from
+SAMPLE_ROWS = 10_000  # labelled documents learned from
 TELLING = 40.0        # least chi-square of a word that is commoner in toxic documents
 STEPS = 400
 
