@@ -15,21 +15,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _json_ready(df: DataFrame) -> list[Column]:
-    cols = []
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
-            c = F.unix_millis(c.cast("timestamp"))
-        elif isinstance(f.dataType, T.DateType):
-            c = F.unix_millis(c.cast("timestamp"))
-        cols.append(c.alias(f.name))
-    return cols
+def _json_ready(value: Column, kind: T.DataType) -> Column:
+    """The value with every timestamp and date in it, at any depth, as epoch milliseconds."""
+    if isinstance(kind, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+        return F.unix_millis(value.cast("timestamp"))
+    if isinstance(kind, T.StructType):
+        fields = [_json_ready(value.getField(f.name), f.dataType).alias(f.name) for f in kind.fields]
+        return F.when(value.isNotNull(), F.struct(*fields)) if fields else value
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda x: _json_ready(x, kind.elementType))
+    if isinstance(kind, T.MapType):
+        return F.transform_values(value, lambda _, x: _json_ready(x, kind.valueType))
+    return value
 
 
 def alert_json(df: DataFrame, extra: dict[str, Column] | None = None) -> Column:
     """The row (plus ``extra`` fields) as one JSON object; nulls omitted."""
-    fields = _json_ready(df) + [v.alias(k) for k, v in (extra or {}).items()]
+    fields = [_json_ready(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in df.schema.fields] + [v.alias(k) for k, v in (extra or {}).items()]
     return F.to_json(F.struct(*fields))
 
 

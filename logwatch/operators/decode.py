@@ -37,8 +37,21 @@ def lenient_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse_one(text: Column, ddl: str) -> Column:
+    """The JSON value of type ``ddl`` that makes up the whole text, or null.
+
+    The text is parsed as the only element of an array.  Text after the value breaks the array, and
+    a second value makes it longer, so neither passes.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{ddl}>", STRICT_JSON)
+    return F.get(F.transform(F.array(parsed), lambda a: F.when(F.size(a) == 1, F.get(a, F.lit(0)))), F.lit(0))
+
+
 def is_json_object(text: Column) -> Column:
-    return F.json_object_keys(text).isNotNull()
+    return parse_one(text, "map<string,string>").isNotNull()
 
 
 def iso_timestamp(text: Column) -> Column:
@@ -88,22 +101,9 @@ def bind(df: DataFrame, name: str, expr: Column) -> DataFrame:
     return df.select("*", F.explode(F.array(expr)).alias(name))
 
 
-CORRUPT = "__corrupt"
-
-
-def _string_schema(names: Sequence[str]) -> T.StructType:
-    return T.StructType([T.StructField(n, T.StringType()) for n in names])
-
-
 def parse_object(text: Column, names: Sequence[str]) -> Column:
-    """One parse of a JSON object into string fields, plus a ``__corrupt`` field that
-    holds the text when it is not a JSON object (so no second parse is needed)."""
-    schema = T.StructType(_string_schema(names).fields + [T.StructField(CORRUPT, T.StringType())])
-    return F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT})
-
-
-def parsed_is_object(parsed: Column) -> Column:
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+    """One parse of a text that is exactly one JSON object into string fields; null for any other text."""
+    return parse_one(text, f"struct<{','.join(f'`{n}`:string' for n in names)}>")
 
 
 def split_decoded(df: DataFrame, columns: list[Column], reason: Column,
@@ -125,7 +125,7 @@ def decode_flat(wire: DataFrame, schema: T.StructType, value_col: str = "value",
     staged = bind(staged, "__p", parse_object(F.col("__text"), wire_names))
     cols, bad = _typed_fields(F.col("__p"), schema, wire_names)
     base = message_reason(F.col(value_col), True, F.col("__text"), F.col("__p.event_timestamp"),
-                          parsed_is_object(F.col("__p")))
+                          F.col("__p").isNotNull())
     staged = staged.withColumn("__base", base)
     reason = F.when(F.col("__base") != "ok", F.col("__base")).when(bad, F.lit("bad_value")).otherwise(F.lit("ok"))
     return split_decoded(staged, [*[F.col(k) for k in keep], *cols], reason, keep)
@@ -146,7 +146,7 @@ def decode_declared_strings(wire: DataFrame, names: Sequence[str], value_col: st
     staged = wire.withColumn("__text", utf8_text(F.col(value_col)))
     staged = bind(staged, "__p", parse_object(F.col("__text"), names))
     cols = [F.col("__p")[n].alias(n) for n in names]
-    reason = message_reason(F.col(value_col), text=F.col("__text"), is_object=parsed_is_object(F.col("__p")))
+    reason = message_reason(F.col(value_col), text=F.col("__text"), is_object=F.col("__p").isNotNull())
     return split_decoded(staged, [*[F.col(k) for k in keep], *cols], reason, keep)
 
 
@@ -163,7 +163,7 @@ def decode_envelope_lenient(wire: DataFrame, value_col: str = "value",
     Columns: Ver, Mid, Plugin, Tag, Time BIGINT, Rawlog, event_time.
     """
     staged = wire.withColumn("__text", utf8_text(F.col(value_col)))
-    staged = bind(staged, "__m", F.from_json(F.col("__text"), "map<string,string>"))
+    staged = bind(staged, "__m", parse_one(F.col("__text"), "map<string,string>"))
     m = F.col("__m")
     get = {k: _lookup_ignoring_case(m, k) for k in ("Ver", "Mid", "Plugin", "Tag", "Time", "Rawlog")}
     time_raw = get["Time"]
@@ -194,7 +194,7 @@ def decode_nested(wire: DataFrame, payload_schema: T.StructType, value_col: str
     env = F.col("__e")
     time, bad_time = _strict(env["Time"], T.LongType())
     raw = env["Rawlog"]
-    payload_is_object = parsed_is_object(F.col("__pp"))
+    payload_is_object = F.col("__pp").isNotNull()
     pcols, pbad = _typed_fields(F.col("__pp"), payload_schema, pwire)
     fixed = []
     for f, c in zip(payload_schema.fields, pcols):
@@ -203,7 +203,7 @@ def decode_nested(wire: DataFrame, payload_schema: T.StructType, value_col: str
         fixed.append(c.alias(f.name))
     payload = F.when(raw.isNotNull(), F.struct(*fixed))
     bad_payload = raw.isNotNull() & (~payload_is_object | pbad)
-    base = message_reason(F.col(value_col), True, F.col("__text"), env["event_timestamp"], parsed_is_object(env))
+    base = message_reason(F.col(value_col), True, F.col("__text"), env["event_timestamp"], env.isNotNull())
     reason = (F.when(base != "ok", base).when(bad_time | bad_payload, F.lit("bad_value"))
               .otherwise(F.lit("ok")))
     cols = [env["Ver"].alias("Ver"), env["Mid"].alias("Mid"), env["Plugin"].alias("Plugin"),

@@ -57,7 +57,7 @@ def run_sql_rules(spark: SparkSession, events: DataFrame, rules: DataFrame,
     parts = []
     for r in enabled_sql_rules(rules):
         try:
-            res = spark.sql(r.rule_sql)
+            res = spark.sql(f"SELECT * FROM (\n{r.rule_sql.strip().rstrip(';')}\n)")  # a command fails here
             res.schema  # analysis errors surface here
             part = res.select(F.lit(r.rule_id).cast("bigint").alias("rule_id"),
                               F.lit(r.rule_name).alias("rule_name"), alert_json(res).alias("alert"))
@@ -140,16 +140,14 @@ def sequence_alerts_run(spark: SparkSession, data_dir: str, work_dir: str,
                         bootstrap_servers: str | None = None):
     """Start the python2.7-then-vim alert stream over the decoded wire; resumable from ``work_dir``.
 
-    Copies of one (topic, partition, offset) are used once (deduplicated within a
-    one-hour watermark on broker time); undecodable messages go to
+    Copies of one (topic, partition, offset) are used once; undecodable messages go to
     ``<work_dir>/quarantine``; alerts of each micro-batch go to ``<work_dir>/topic``.
     Returns the two streaming queries and the sequence job.
     """
     from logwatch.plans.sequences import PYTHON_PATH, VIM_PATH, single_rule
     from logwatch.streaming.sequences import sequence_stream_job
 
-    wire = (recorded_topic(spark, data_dir, "agent_flat", streaming=True)
-            .withWatermark("broker_time", "1 hour"))
+    wire = recorded_topic(spark, data_dir, "agent_flat", streaming=True)
     rows, bad = decode_flat(once_per_message(wire), FLAT_SCHEMA, keep=("broker_time",))
     quarantine = (bad.writeStream.format("parquet").option("path", f"{work_dir}/quarantine")
                   .option("checkpointLocation", f"{work_dir}/quarantine_checkpoint")
@@ -185,7 +183,7 @@ def sequence_alerts_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_sql_stream(spark: SparkSession, data_dir: str,
-                    sql: str = "SELECT Mid, Tag, EventId, event_time FROM agent_log_stream WHERE Type = 1") -> DataFrame:
+                    sql: str = "SELECT * FROM agent_log_stream") -> DataFrame:
     """Runs caller SQL continuously over the agent-log stream table; returns the printed additions."""
     work = new_work_dir(spark, "user_sql_stream")
     stream = read_table_stream(spark, data_dir, "agent_events").withWatermark("event_time", "60 seconds")

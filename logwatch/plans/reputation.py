@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwatch.operators.decode import parse_one
 from logwatch.sources.files import read_table
 
 NO_LEVEL = -1
@@ -27,7 +28,7 @@ NO_LEVEL = -1
 
 def reply_level(status: Column, body: Column) -> Column:
     """Level of one reply, or null when the reply is a failure."""
-    elems = F.from_json(body, "array<string>")
+    elems = parse_one(body, "array<string>")
     first = F.get(elems, 0)
     starts_with_object = body.rlike(r"^\s*\[\s*\{")
     ok = (status == 200) & elems.isNotNull() & (F.size(elems) > 0) & starts_with_object

@@ -60,6 +60,12 @@ def hash_and_split(spark: SparkSession, relation_sql: str, factor: int = HASH_FA
                      f"FROM ({relation_sql}) AS t, LATERAL {SPLIT_FUNCTION}(t.name) AS p")
 
 
+def tag_hashes_and_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """name, hash, word, length of every distinct event tag, split at underscores."""
+    read_table(spark, data_dir, "agent_events").createOrReplaceTempView("tagged_events")
+    return hash_and_split(spark, "SELECT DISTINCT Tag AS name FROM tagged_events WHERE Tag IS NOT NULL")
+
+
 PATH_SPLIT_LATERAL_SQL = r"""
 WITH t AS (SELECT SubFilePath, regexp_replace(SubFilePath, '/+$', '') AS trimmed
            FROM agent_events WHERE SubFilePath IS NOT NULL),

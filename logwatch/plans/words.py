@@ -6,6 +6,7 @@ line_offset, received_at (arrival time) and line.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,7 +77,10 @@ def latest_counts(spark: SparkSession, updates_path: str) -> DataFrame:
     schema = "word STRING, count BIGINT, batch BIGINT"
     try:
         updates = spark.read.schema(schema).parquet(updates_path)
-    except Exception:  # no batch carried data
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # no batch carried data
         return spark.createDataFrame([], "word STRING, count BIGINT")
     return updates.groupBy("word").agg(F.max("count").alias("count"))
 

@@ -41,10 +41,7 @@ def kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
 def once_per_message(df: DataFrame) -> DataFrame:
     """Drop redelivered copies: one row per (topic, partition, offset).
 
-    On a stream this keeps the seen offsets as state; add a watermark on
-    ``broker_time`` first so that the state can be trimmed.
+    On a stream the seen offsets are kept as state without a time limit: a watermark would also
+    drop messages that are merely older than the newest one, and a replay may bring those.
     """
-    keys = ["topic", "kafka_partition", "kafka_offset"]
-    if df.isStreaming and "broker_time" in df.columns:
-        return df.dropDuplicatesWithinWatermark(keys)
-    return df.dropDuplicates(keys)
+    return df.dropDuplicates(["topic", "kafka_partition", "kafka_offset"])

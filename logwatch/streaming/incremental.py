@@ -22,6 +22,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,8 +66,10 @@ class IncrementalJob:
         try:
             row = (spark.read.schema(schema).parquet(f"{self.work_dir}/state")
                    .select(F.max("batch").alias("b")).first())
-        except Exception:  # no state folder yet
-            return -1
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return -1  # no state folder yet
         return -1 if row is None or row.b is None else int(row.b)
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:

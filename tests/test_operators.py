@@ -7,6 +7,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from logwatch.operators import changelog, decode, delimited, lateness
@@ -29,27 +30,28 @@ def _wire(spark, topic, values):
 
 # ---------------------------------------------------------------- delimited lines
 
-def test_players_by_position_with_header_skipped(spark):
-    lines = ["排名,球员,球队,进球", "1,aaa,fc_1,20", "2,aab,fc_1,18", "3,bbb,fc_2,17", "4,ccc,fc_3,16",
-             "5,bba,fc_2,15", "6,bbc,fc_2,14", "7,ddd,fc_4,9", "", "8,x,fc_9,many", "9, y ,fc_9, 3 ,extra"]
-    df = spark.createDataFrame([("/e/s.csv", i + 1, l) for i, l in enumerate(lines)],
+def test_scores_bound_by_position_with_header_skipped(spark):
+    """Made-up export: repeated teams, a value near the limit, an empty line, words and spaces for numbers."""
+    lines = ["place;who;group;done", "1,ines,north,2147483000", "2,omar,south,0", "3,ines,north,647", "",
+             "4,li,east,seven", "5,li,east, 12 ,late", "6,li"]
+    df = spark.createDataFrame([("/x/scores.csv", i + 1, l) for i, l in enumerate(lines)],
                                "path STRING, line_no INT, line STRING")
     parsed, bad = flatfiles.score_lines(df)
     got = {r.team: r.total_closed for r in flatfiles.team_totals(parsed).collect()}
-    assert got == {"fc_1": 38, "fc_2": 46, "fc_3": 16, "fc_4": 9}
-    assert sorted(r.line_no for r in bad.collect()) == [9, 10, 11]
+    assert got == {"north": 2147483647, "south": 0}
+    assert sorted(r.line_no for r in bad.collect()) == [5, 6, 7, 8]
 
 
-def test_students_count_and_truncated_average(spark):
+def test_average_is_truncated_towards_zero(spark):
     def run(lines):
-        df = spark.createDataFrame([("/e/a.txt", i + 1, l) for i, l in enumerate(lines)],
+        df = spark.createDataFrame([("/x/ages.txt", i + 1, l) for i, l in enumerate(lines)],
                                    "path STRING, line_no INT, line STRING")
         parsed, bad = flatfiles.age_lines(df)
         return tuple(flatfiles.count_and_int_average(parsed).first()), bad.count()
-    assert run(["ana,25", "bo,30", "cy,15"]) == ((3, 23), 0)
-    assert run(["a,-3", "b,-4"]) == ((2, -3), 0)
-    assert run(["a,1,extra", "a", "a,x", "b, 7 ", "c,2147483648"]) == ((2, 4), 3)
-    assert run(["a"]) == ((0, None), 1)
+    assert run(["h1,2", "h2,2", "h3,2", "h4,5"]) == ((4, 2), 0)  # 11 / 4
+    assert run(["h1,-2", "h2,-5"]) == ((2, -3), 0)               # -7 / 2
+    assert run(["h1,1,extra", "h2", "h3,x", "h4, 7 ", "h5,2147483648"]) == ((2, 4), 3)
+    assert run(["h1"]) == ((0, None), 1)
 
 
 def test_csv_table_sink_round_trip(spark):
@@ -220,12 +222,47 @@ def test_random_pairs_range_and_parallelism(spark):
 
 def test_csv_scan_binds_by_position_and_skips_header(spark):
     from logwatch.sources.files import read_csv
-    folder = tempfile.mkdtemp(prefix="players-")
-    with open(os.path.join(folder, "players.csv"), "w", encoding="utf-8") as f:
-        f.write("排名,球员,球队,进球\n1,aaa,fc_1,20\n2,aab,fc_1,18\n3,bbb,fc_2,17\n")
-    df = read_csv(spark, folder, "rank INT, name STRING, club STRING, goals INT")
-    got = sorted((r.club, r.total) for r in df.groupBy("club").agg(F.sum("goals").alias("total")).collect())
-    assert got == [("fc_1", 38), ("fc_2", 17)]
+    folder = tempfile.mkdtemp(prefix="scan-")
+    with open(os.path.join(folder, "hosts.csv"), "w", encoding="utf-8") as f:
+        f.write("other,names,here\ndb-1,4,eu\ndb-2,6,eu\nweb,1,us\n")
+    df = read_csv(spark, folder, "host STRING, disks INT, zone STRING")
+    assert sorted(map(tuple, df.collect())) == [("db-1", 4, "eu"), ("db-2", 6, "eu"), ("web", 1, "us")]
+
+
+@pytest.mark.parametrize("layout", ["file", "folder", "increments"])
+def test_tables_read_whole_in_any_layout(spark, layout):
+    """One file, a folder of files, and a table with later increments beside it, in batch and as a stream."""
+    from logwatch.sources.files import read_table, read_table_stream
+    from logwatch.streaming.incremental import drain
+    folder = tempfile.mkdtemp(prefix="layout-")
+    if layout == "file":
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+        pq.write_table(pa.table({"id": list(range(30))}), f"{folder}/t.parquet")
+    else:
+        spark.range(20 if layout == "increments" else 30).repartition(3).write.parquet(f"{folder}/t.parquet")
+    if layout == "increments":
+        spark.range(20, 30).write.parquet(f"{folder}/t-002.parquet")
+    spark.range(5).write.parquet(f"{folder}/tother.parquet")
+    assert sorted(r.id for r in read_table(spark, folder, "t").collect()) == list(range(30))
+    out = tempfile.mkdtemp(prefix="layout-out-")
+    drain(read_table_stream(spark, folder, "t").writeStream.format("parquet").option("path", f"{out}/t")
+          .option("checkpointLocation", f"{out}/c").trigger(availableNow=True).start())
+    assert sorted(r.id for r in spark.read.parquet(f"{out}/t").collect()) == list(range(30))
+
+
+def test_only_one_whole_object_is_a_message(spark):
+    """Deliberately broken messages: text after the object, two objects, single quotes, other values."""
+    from logwatch.operators import decode
+    bad = ['{"Mid":"a"} junk', '{"Mid":"a"}{"Mid":"b"}', '{"Mid":"a"},{"Mid":"b"}', "{'Mid':'a'}", '[{"Mid":"a"}]', "5", "", '{"Mid":']
+    wire = _wire(spark, "t", ['{"Mid":"a"}', ' {"Mid":"a","x":{"y":[1]}} ', *bad])
+    for rows, held in (decode.decode_declared_strings(wire, ["Mid"]), decode.decode_envelope_lenient(wire)):
+        assert [r.Mid for r in rows.collect()] == ["a", "a"]
+        assert {r.reason for r in held.collect()} == {"not_json_object"} and held.count() == len(bad)
+    assert wire.where(decode.message_reason(F.col("value")) == "ok").count() == 2
+    from logwatch.plans.reputation import reply_level
+    replies = spark.createDataFrame([('[{"SafeLevel":3}]',), ('[{"SafeLevel":3}] junk',)], "body STRING")
+    assert [r[0] for r in replies.select(reply_level(F.lit(200), F.col("body"))).collect()] == [3, None]
 
 
 def test_lines_stream_window_counts_equal_batch(spark):
@@ -252,12 +289,16 @@ def test_failing_rule_is_reported_and_others_run(spark):
         [(1, "ok", "sql", "SELECT Mid FROM agent_events WHERE Type = 1", True),
          (2, "bad_column", "sql", "SELECT nope FROM agent_events", True),
          (3, "runtime", "sql", "SELECT Mid, 1 div (Type - Type) AS x FROM agent_events", True),
-         (4, "off", "sql", "SELECT Mid FROM agent_events", False)],
+         (4, "off", "sql", "SELECT Mid FROM agent_events", False),
+         (5, "drops", "sql", "DROP VIEW agent_events", True),
+         (6, "replaces", "sql", "CREATE OR REPLACE TEMP VIEW agent_events AS SELECT 'x' AS Mid, 1 AS Type", True),
+         (7, "nested", "sql", "SELECT Mid, struct(timestamp_seconds(2) AS at) AS w FROM agent_events WHERE Type = 1;", True)],
         "rule_id BIGINT, rule_name STRING, kind STRING, rule_sql STRING, enabled BOOLEAN")
     failures = []
     out = run_sql_rules(spark, events, rules, failures, work_dir=tempfile.mkdtemp(prefix="rules-"))
-    assert [(r.rule_id, json.loads(r.alert)) for r in out.collect()] == [(1, {"Mid": "m"})]
-    assert sorted(f[0] for f in failures) == [2, 3]
+    assert sorted((r.rule_id, json.loads(r.alert)) for r in out.collect()) == [
+        (1, {"Mid": "m"}), (7, {"Mid": "m", "w": {"at": 2000}})]
+    assert sorted(f[0] for f in failures) == [2, 3, 5, 6]
 
 
 def test_out_of_order_rows_are_kept_and_flagged(spark):
