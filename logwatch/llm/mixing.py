@@ -74,9 +74,9 @@ def mix_sources(df: DataFrame, size: Column, source: Column, key: list[str],
     target 0.  Added columns replace input columns of the same name; an empty table stays empty.
     """
     columns = df.columns
-    rows = saved(df.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), size.alias("size"),
-                           source.alias("source"), F.xxhash64(*key).alias("_hash")), "mix-rows")
-    slim = rows.select("source", "size", "_hash")
+    rows = df.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), size.alias("size"),
+                     source.alias("source"), F.xxhash64(*key).alias("_hash"))
+    slim = saved(rows.select("source", "size", "_hash"), "mix-sizes")
     targets = source_targets(slim.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats)
     repeats = F.floor(F.coalesce(F.col("target") / F.nullif(F.col("source_size"), F.lit(0)), F.lit(0.0)) + 1e-9)
     budgets = saved(targets.withColumn("_repeats", repeats)
