@@ -9,8 +9,11 @@ from articles, not vocabulary.
 
 from __future__ import annotations
 
+import copy
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -43,18 +46,26 @@ AROUND = ["nav", "header", "footer", "aside", "form", 'div class="menu"', 'div c
           'div class="widget"', 'div class="tags"', 'div class="pagination"']
 
 
+@lru_cache(100_000)
+def _hashed(token: str) -> int:
+    return zlib.crc32(token.lower().encode("utf-8", "surrogatepass"))
+
+
+@lru_cache(10_000)
+def _path_vector(path: frozenset[str]) -> np.ndarray:
+    return np.isin(np.arange(PATH_SLOTS), [_hashed(token) % PATH_SLOTS for token in path])
+
+
 def block_vectors(blocks: list[Block]) -> np.ndarray:
-    out = np.zeros((len(blocks), INPUTS), np.float32)
-    for row, block in zip(out, blocks):
-        for token in block.path:
-            row[zlib.crc32(token.encode("utf-8", "surrogatepass")) % PATH_SLOTS] = 1
-        words = block.text.split()
-        for word in words:
-            row[PATH_SLOTS + zlib.crc32(word.lower().encode("utf-8", "surrogatepass")) % WORD_SLOTS] += 1
-        row[PATH_SLOTS:PATH_SLOTS + WORD_SLOTS] /= len(words)
-        signs = sum(map(block.text.count, ".,;:?!"))
-        row[-5:] = np.log1p(len(words)) / 4, block.linked, signs / len(words), block.text[-1] in ".!?", len(words) < 4
-    return out
+    """A row for each block of a page: its path, the shares of its hashed words, and five measures of its text."""
+    words = [b.text.split() for b in blocks]
+    count = np.fromiter(map(len, words), np.int64, len(words))
+    slots = np.fromiter(map(_hashed, chain.from_iterable(words)), np.int64, count.sum()) % WORD_SLOTS
+    shares = np.bincount(np.repeat(np.arange(len(words)), count) * WORD_SLOTS + slots, minlength=len(words) * WORD_SLOTS)
+    signs = np.array([sum(map(b.text.count, ".,;:?!")) for b in blocks])
+    measures = [np.log1p(count) / 4, [b.linked for b in blocks], signs / count, [b.text[-1] in ".!?" for b in blocks], count < 4]
+    return np.concatenate([[_path_vector(b.path) for b in blocks], shares.reshape(-1, WORD_SLOTS) / count[:, None],
+                           np.stack(measures, 1)], 1, dtype=np.float32)
 
 
 class Lstm:
@@ -69,8 +80,8 @@ class Lstm:
         """Outputs for ``x`` (steps, pages, inputs); ``keep`` saves what the backward pass needs."""
         steps, pages, _ = x.shape
         gates_x = x @ self.x + self.b
-        h, c, saved = np.zeros((pages, UNITS)), np.zeros((pages, UNITS)), []
-        out = np.empty((steps, pages, UNITS))
+        h, c, saved = np.zeros((pages, UNITS), self.x.dtype), np.zeros((pages, UNITS), self.x.dtype), []
+        out = np.empty((steps, pages, UNITS), self.x.dtype)
         for t in range(steps):
             gates = gates_x[t] + h @ self.h
             i, f, o = np.split(sigmoid(gates[:, :3 * UNITS]), 3, 1)
@@ -157,6 +168,10 @@ class BlockLabeller:
                     w -= 0.01 * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.99**t)) + 1e-8)
 
     def scorer(self):
+        light = copy.deepcopy(self)  # single precision is enough to apply the network
+        for side in (light.ahead, light.back):
+            side.x, side.h, side.b = (w.astype(np.float32) for w in (side.x, side.h, side.b))
+
         def score(pages: list[str]) -> list[list[str]]:
             blocks = [read_blocks(p) for p in pages]
             texts = [""] * len(pages)
@@ -166,7 +181,7 @@ class BlockLabeller:
                 while end < len(order) and (end + 1 - start) * len(blocks[order[end]]) <= CELLS:
                     end += 1
                 part = order[start:end]
-                for k, chance in zip(part, self.chances([block_vectors(blocks[k]) for k in part])):
+                for k, chance in zip(part, light.chances([block_vectors(blocks[k]) for k in part])):
                     texts[k] = "\n".join(b.text for b, main in zip(blocks[k], chance >= 0.5) if main)
                 start = end
             return [texts]
