@@ -164,6 +164,7 @@ def sequence_alerts_run(spark: SparkSession, data_dir: str, work_dir: str,
             out.write.mode("overwrite").parquet(f"{work_dir}/topic/batch={batch_id}")
 
     job.publish = publish
+    job.arrival = "broker_time"
     events = rows.select("Mid", "event_time", "EventId", "SubFilePath", "broker_time")
     return quarantine, job.start(events), job
 

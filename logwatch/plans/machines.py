@@ -34,7 +34,7 @@ def machine_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """is_add, Mid, cnt: a retraction and an addition per arriving row, from the event stream."""
     job = changelog_job(new_work_dir(spark, "machine_count_changelog"))
     stream = read_table_stream(spark, data_dir, "agent_events").select("Mid", ARRIVAL, *TIEBREAK)
-    return run_to_end(job, stream)
+    return run_to_end(job, stream, arrival=ARRIVAL)
 
 
 def machine_count_additions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def idle_expiry_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mid, cnt: running counts from the event stream that restart after 90 idle minutes."""
     job = idle_counts_job(new_work_dir(spark, "idle_expiry_counts"), IDLE_RETENTION)
     stream = read_table_stream(spark, data_dir, "agent_events").select("Mid", ARRIVAL, *TIEBREAK)
-    return run_to_end(job, stream)
+    return run_to_end(job, stream, arrival=ARRIVAL)
 
 
 def idle_expiry_counts_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,8 @@ def tag_second_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per tag and one-second window of arrival, each window emitted once when closed."""
     job = window_counts_job(new_work_dir(spark, "tag_second_window_counts"), ARRIVAL, ["Tag"], "Tag STRING",
                             "1 second")
-    return run_to_end(job, read_table_stream(spark, data_dir, "agent_events").select(ARRIVAL, "Tag"))
+    return run_to_end(job, read_table_stream(spark, data_dir, "agent_events").select(ARRIVAL, "Tag"),
+                      arrival=ARRIVAL)
 
 
 def tag_second_window_counts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def two_hour_window_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     """window_end of each two-hour window, emitted once when the stream's 1 s watermark passes it."""
     job = window_ends_job(new_work_dir(spark, "two_hour_window_ends"))
     stream = read_table_stream(spark, data_dir, "agent_events").select(ARRIVAL, "event_time")
-    return run_to_end(job, stream)
+    return run_to_end(job, stream, arrival=ARRIVAL)
 
 
 def late_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:

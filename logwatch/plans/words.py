@@ -98,7 +98,7 @@ def socket_window_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = lines.select("received_at", F.explode(whitespace_tokens("line")).alias("word"))
     job = window_counts_job(new_work_dir(spark, "socket_window_word_count"), "received_at", ["word"],
                             "word STRING", "1 second")
-    return run_to_end(job, tokens)
+    return run_to_end(job, tokens, arrival="received_at")
 
 
 def socket_window_word_count_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,25 +9,33 @@ Layout under the job's folder (which lives under ``spark.checkpoint.dir``)::
     checkpoint/            Spark's source offsets and commit log
     state/batch=<id>/      state after micro-batch <id>
     out/batch=<id>/        rows emitted by micro-batch <id>
+    arrived/batch=<id>/    rows that wait for earlier ones (only with ``arrival``)
+
+A step judges rows in the order they arrived, but files can bring them in another one.
+With ``arrival`` set, rows wait until every row that arrived earlier must have come:
+``hold_seconds`` behind the newest arrival, or, without a limit, to the end of input.
+The output is then the same however the input was cut into batches.
 
 Both writes overwrite their batch folder, so when Spark replays a batch after a
 failure (it reuses the batch id), the batch is written again with the same
 content: output is exactly once per batch id, and a restart resumes from the
 last committed batch.  Every batch reads its state from files, which also cuts
-the lineage.
+the lineage.  The last two versions of the state stay; a run removes the older ones it wrote.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from logwatch.session import materialize, remove_folder
+
 Step = Callable[[DataFrame, DataFrame, int], "tuple[DataFrame, DataFrame]"]
 
 
@@ -44,6 +52,11 @@ class IncrementalJob:
     # Called with each batch's written output and batch id (for example to publish
     # alerts); it must overwrite per batch id so that a replayed batch publishes the same rows.
     publish: Callable[[DataFrame, int], None] | None = None
+    # Arrival time of rows that may come in another order, and how far behind the newest one
+    # the others may be (None: as far as the whole input).
+    arrival: str | None = None
+    hold_seconds: float | None = None
+    _versions: list[int] = field(default_factory=list, init=False, repr=False)
 
     @property
     def checkpoint(self) -> str:
@@ -62,33 +75,68 @@ class IncrementalJob:
 
     def last_batch(self, spark: SparkSession) -> int:
         """Highest batch id with a written state, or -1."""
-        schema = T.StructType(self.state_schema.fields + [T.StructField("batch", T.LongType())])
         try:
-            row = (spark.read.schema(schema).parquet(f"{self.work_dir}/state")
-                   .select(F.max("batch").alias("b")).first())
+            files = spark.read.format("binaryFile").load(f"{self.work_dir}/state")
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
             return -1  # no state folder yet
-        return -1 if row is None or row.b is None else int(row.b)
+        last = files.agg(F.max("batch").alias("b")).first().b
+        return -1 if last is None else int(last)
+
+    def _arrived(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        return (spark.read.schema(T.StructType(schema.fields + [T.StructField("batch", T.LongType())]))
+                .parquet(f"{self.work_dir}/arrived"))
+
+    def _released(self, arrived: DataFrame, batch_id: int) -> Column:
+        """The arrival time up to which rows had their turn after a batch; null: none had."""
+        if self.hold_seconds is None:
+            return F.lit(None).cast("timestamp")
+        newest = (arrived.where(F.col("batch") <= batch_id)
+                  .agg(F.max(F.unix_micros(self.arrival)).alias("m")).first().m)
+        return F.timestamp_micros(F.lit(newest).cast("long") - int(self.hold_seconds * 1_000_000))
+
+    def _turn(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch; rows whose turn comes with it, those that came too late for theirs included."""
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{self.work_dir}/arrived/batch={batch_id}")
+        arrived = self._arrived(spark, batch.schema)
+        if self.hold_seconds is None:
+            return arrived.where(F.lit(False)).drop("batch")
+        at, before = F.col(self.arrival), self._released(arrived, batch_id - 1)
+        new = F.col("batch") == batch_id
+        waited = (F.col("batch") < batch_id) & (before.isNull() | (at > before))
+        due = (at <= self._released(arrived, batch_id)) | (new & at.isNull())
+        return arrived.where((new | waited) & due).drop("batch")
+
+    def _rest(self, spark: SparkSession, last: int) -> DataFrame:
+        """Rows that still wait after the last batch."""
+        schema = spark.read.parquet(f"{self.work_dir}/arrived/batch={last}").schema
+        arrived = self._arrived(spark, schema)
+        before = self._released(arrived, last)
+        return arrived.where((F.col("batch") <= last) & (before.isNull() | (F.col(self.arrival) > before))).drop("batch")
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        rows = self._turn(batch, batch_id) if self.arrival else batch.persist()
         try:
             prev = self.state_at(spark, batch_id - 1)
-            if batch.isEmpty():
+            if rows.isEmpty():
                 # A batch without rows (Spark runs one after a watermark moves) changes
                 # nothing: carry the state forward and emit nothing.
                 out, new_state = spark.createDataFrame([], self.out_schema), prev
             else:
-                out, new_state = self.step(batch, prev, batch_id)
+                out, new_state = self.step(rows, prev, batch_id)
             out.select(*self.out_schema.fieldNames()).write.mode("overwrite").parquet(self._out_path(batch_id))
             (new_state.select(*self.state_schema.fieldNames())
              .write.mode("overwrite").parquet(self._state_path(batch_id)))
             self._publish(spark, batch_id)
         finally:
-            batch.unpersist()
+            if not self.arrival:
+                batch.unpersist()
+        self._versions.append(batch_id)
+        while self._versions[0] < batch_id - 1:  # a replay of this batch needs the one before it
+            remove_folder(spark, self._state_path(self._versions.pop(0)))
 
     def start(self, stream: DataFrame, available_now: bool = True,
               processing_time: str | None = None) -> StreamingQuery:
@@ -103,18 +151,26 @@ class IncrementalJob:
     def close(self, spark: SparkSession) -> None:
         """End of input: emit what the last state still holds, as one more batch.
 
-        The flush takes the next batch id.  If the stream is started again later,
-        Spark reuses that id for its next micro-batch, which rewrites the flush's
-        output and state; rows it had flushed come out again once they are final,
-        so the table of outputs holds each of them once.
+        The flush takes the next batch id and leaves the state as it was.  If the stream is
+        started again later, Spark reuses that id for its next micro-batch, which rewrites the
+        flush's output; rows it had flushed come out again once they are final, so the table
+        of outputs holds each of them once.
         """
-        if self.finish is None:
-            return
         last = self.last_batch(spark)
-        final_id = last + 1
-        out = self.finish(self.state_at(spark, last))
-        out.select(*self.out_schema.fieldNames()).write.mode("overwrite").parquet(self._out_path(final_id))
-        spark.createDataFrame([], self.state_schema).write.mode("overwrite").parquet(self._state_path(final_id))
+        waiting = self.arrival is not None and last >= 0
+        if self.finish is None and not waiting:
+            return
+        final_id, state = last + 1, self.state_at(spark, last)
+        parts = []
+        if waiting:
+            out, state = self.step(self._rest(spark, last), state, final_id)
+            parts.append(out)
+            state = materialize(state.select(*self.state_schema.fieldNames()),
+                                f"{self.work_dir}/closing/batch={final_id}")
+        if self.finish is not None:
+            parts.append(self.finish(state))
+        for mode, part in zip(("overwrite", "append"), parts):
+            part.select(*self.out_schema.fieldNames()).write.mode(mode).parquet(self._out_path(final_id))
         self._publish(spark, final_id)
 
     def _publish(self, spark: SparkSession, batch_id: int) -> None:
@@ -132,8 +188,13 @@ class IncrementalJob:
         return self.state_at(spark, self.last_batch(spark))
 
 
-def run_to_end(job: IncrementalJob, stream: DataFrame, timeout_s: float | None = None) -> DataFrame:
-    """Run a job over all input available now, close it, and return its output."""
+def run_to_end(job: IncrementalJob, stream: DataFrame, timeout_s: float | None = None,
+               arrival: str | None = None) -> DataFrame:
+    """Run a job over all input available now, close it, and return its output.
+
+    ``arrival`` names the arrival time of a recorded table, whose files may come in any order.
+    """
+    job.arrival = arrival or job.arrival
     spark = stream.sparkSession
     q = job.start(stream, available_now=True)
     q.awaitTermination(timeout_s)

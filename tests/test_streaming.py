@@ -176,3 +176,62 @@ def test_upsert_counts_resume_exactly_once(spark, sf001):
     both = read_table(spark, sf001, "agent_events").unionByName(spark.read.parquet(inc))
     want = both.groupBy("Mid").agg(F.count(F.lit(1)).alias("events"))
     assert rows_of_spark(job.current_state(spark)) == rows_of_spark(want)
+
+
+def _split_by_machine(events, parts: int) -> str:
+    """Files that interleave in arrival time: each holds some machines' rows of the whole period."""
+    folder = tempfile.mkdtemp(prefix="stream-in-")
+    for i in range(parts):
+        (events.where(F.pmod(F.crc32("Mid"), F.lit(parts)) == i).coalesce(1)
+         .write.parquet(os.path.join(folder, f"part{i:03d}")))
+    return folder
+
+
+def test_results_do_not_depend_on_the_order_of_files(spark, sf001):
+    from logwatch.plans import machines, windows
+    from logwatch.session import new_work_dir
+    from logwatch.streaming.counts import idle_counts_job
+    from logwatch.streaming.incremental import run_to_end
+    from logwatch.streaming.windows import window_counts_job, window_ends_job
+
+    events = read_table(spark, sf001, "agent_events").where("Mid IS NOT NULL")
+    folder = _split_by_machine(events, 3)
+    data = tempfile.mkdtemp(prefix="events-")
+    events.write.parquet(os.path.join(data, "agent_events.parquet"))
+
+    def stream():
+        return _stream(spark, folder, events.schema)
+
+    def run(make, *args):
+        return rows_of_spark(run_to_end(make(new_work_dir(spark, "any_order"), *args), stream(), arrival="process_timestamp"))
+
+    rules = seq.single_rule(spark, A, B)
+    matches = seq.run_sequence_stream(spark, stream(), rules, arrival="process_timestamp").drop("rule_id")
+    assert rows_of_spark(matches) == rows_of_spark(seq.python_then_vim_matches_late_dropped(spark, data))
+    assert run(window_ends_job) == rows_of_spark(windows.two_hour_window_ends_batch(spark, data))
+    assert (run(window_counts_job, "process_timestamp", ["Tag"], "Tag STRING", "1 second")
+            == rows_of_spark(windows.tag_second_window_counts_batch(spark, data)))
+    assert run(idle_counts_job, machines.IDLE_RETENTION) == rows_of_spark(machines.idle_expiry_counts_batch(spark, data))
+
+
+def test_rows_wait_as_long_as_the_hold_and_old_states_go(spark):
+    """Batches up to 20 s out of order: a hold of 30 s judges every row in arrival order."""
+    from logwatch.session import new_work_dir
+    from logwatch.streaming.counts import changelog_job
+
+    schema = "Mid STRING, event_time TIMESTAMP, EventId BIGINT, process_timestamp TIMESTAMP"
+    folder = tempfile.mkdtemp(prefix="stream-in-")
+    job = changelog_job(new_work_dir(spark, "hold_test"))
+    job.arrival, job.hold_seconds = "process_timestamp", 30
+    starts = [20, 0, 60, 40, 100, 80]
+    for n, start in enumerate(starts):
+        rows = [("m", T0, start + i, T0 + dt.timedelta(seconds=start + i)) for i in range(3)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(folder, f"f{n}"))
+        job.start(_stream(spark, folder, schema)).awaitTermination()
+    states = [d for d in os.listdir(job.work_dir.removeprefix("file:") + "/state") if d.startswith("batch=")]
+    assert sorted(states) == ["batch=4", "batch=5"]
+    early = job.output(spark).where("is_add").count()
+    assert 0 < early < 18  # emitted while the stream ran, not only at its end
+    job.close(spark)
+    got = sorted(r.cnt for r in job.output(spark).where("is_add").collect())
+    assert got == list(range(1, 19))
