@@ -112,7 +112,7 @@ def split_decoded(df: DataFrame, columns: list[Column], reason: Column,
     d = df.withColumn("__reason", reason)
     good = d.where(F.col("__reason") == "ok").select(*columns)
     bad_cols = [c for c in ("topic", "kafka_partition", "kafka_offset", "broker_time", "value") if c in df.columns]
-    bad = d.where(F.col("__reason") != "ok").select(*bad_cols, *keep, F.col("__reason").alias("reason"))
+    bad = d.where(F.col("__reason") != "ok").select(*dict.fromkeys([*bad_cols, *keep]), F.col("__reason").alias("reason"))
     return good, bad
 
 

@@ -27,6 +27,7 @@ from logwatch.sinks.topics import publish_stream
 from logwatch.sources.files import read_table, read_table_stream
 from logwatch.sources.topics import once_per_message, recorded_topic
 from logwatch.streaming.incremental import drain
+from logwatch.streaming.landing import start_landing
 
 log = logging.getLogger(__name__)
 
@@ -125,9 +126,11 @@ def agent_alerts_to_topic_run(spark: SparkSession, data_dir: str, target: str, c
     return publish_stream(alerts, target, checkpoint, bootstrap_servers)
 
 
-def agent_alerts_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """value: the alert topic's messages after all available input."""
-    work = new_work_dir(spark, "agent_alerts_to_topic")
+def agent_alerts_to_topic(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """value: the alert topic's messages after all available input; undecodable ones go to a quarantine."""
+    work = folder or new_work_dir(spark, "agent_alerts_to_topic")
+    _rows, quarantine = flat_wire_events(spark, data_dir, streaming=True)
+    drain(start_landing(quarantine, work, "quarantine"))
     drain(agent_alerts_to_topic_run(spark, data_dir, f"{work}/topic", f"{work}/checkpoint"))
     return spark.read.schema("value STRING").parquet(f"{work}/topic")
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwatch.operators.delimited import parse_delimited
+from logwatch.session import new_work_dir
 from logwatch.sinks.files import write_csv_table
 from logwatch.sources.files import read_table
 
@@ -61,16 +62,19 @@ def count_and_int_average(ages: DataFrame, col: str = "age") -> DataFrame:
                     F.expr(f"CAST(sum(CAST(`{col}` AS BIGINT)) div count(`{col}`) AS INT)").alias("avg_age"))
 
 
-def age_count_int_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed, _quarantine = age_lines(read_table(spark, data_dir, "flat_files"))
-    return count_and_int_average(parsed)
+def age_count_int_average(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """count, avg_age as the CSV table ``<folder>/table`` holds them; bad lines go to ``<folder>/quarantine``."""
+    folder = folder or new_work_dir(spark, "age_count_int_average")
+    _parsed, quarantine = age_lines(read_table(spark, data_dir, "flat_files"))
+    quarantine.write.mode("overwrite").parquet(f"{folder}/quarantine")
+    return write_age_table(spark, data_dir, f"{folder}/table")
 
 
 def write_age_table(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
-    """Compute the age summary and overwrite the one-file CSV table at ``out_path``."""
-    result = age_count_int_average(spark, data_dir)
-    write_csv_table(result, out_path, AGE_RESULT_SCHEMA)
-    return result
+    """Compute the age summary, overwrite the one-file CSV table at ``out_path`` and read it."""
+    parsed, _quarantine = age_lines(read_table(spark, data_dir, "flat_files"))
+    write_csv_table(count_and_int_average(parsed), out_path, AGE_RESULT_SCHEMA)
+    return spark.read.schema(AGE_RESULT_SCHEMA).csv(out_path)
 
 
 TEAM_SCORE_TOTALS_SQL = """

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwatch.functions.strings import whitespace_tokens, word_tokens
-from logwatch.session import new_work_dir
+from logwatch.session import materialize, new_work_dir
+from logwatch.sinks.files import write_delimited
 from logwatch.sinks.lists import list_contents
 from logwatch.sources.files import read_table, read_table_stream
 from logwatch.streaming.incremental import drain
@@ -43,14 +44,16 @@ def window_word_counts(lines: DataFrame, time_col: str, line_col: str = "line",
 
 # ---------------------------------------------------------------- jobs
 
-def batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word counts over every shipped line (repeated lines count each time)."""
-    return word_counts(read_table(spark, data_dir, "log_lines").select("line"))
+def batch_word_count(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Word counts over every shipped line (repeated lines count each time), also as text in ``<folder>/text``."""
+    folder = folder or new_work_dir(spark, "batch_word_count")
+    counts = materialize(word_counts(read_table(spark, data_dir, "log_lines").select("line")), f"{folder}/counts")
+    write_delimited(counts, f"{folder}/text")
+    return counts
 
 
 def word_count_text_file(spark: SparkSession, in_path: str, out_path: str, sep: str = "") -> DataFrame:
     """Read a text file of lines, count words, write ``word<sep>count`` lines to one file."""
-    from logwatch.sinks.files import write_delimited
     counts = word_counts(spark.read.text(in_path), "value")
     write_delimited(counts, out_path, sep)
     return counts

@@ -17,7 +17,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = "", single_file: bool =
     line = F.concat_ws(sep, *[F.col(c).cast("string") for c in df.columns]).alias("value")
     out = df.select(line)
     if single_file:
-        out = out.coalesce(1)
+        out = out.repartition(1)
     out.write.mode("overwrite").text(path)
 
 
@@ -38,5 +38,5 @@ def write_csv_table(df: DataFrame, path: str, schema: T.StructType | str,
                             f"query type {got.dataType.simpleString()}")
     out = df.toDF(*schema.fieldNames())
     if single_file:
-        out = out.coalesce(1)
+        out = out.repartition(1)
     out.write.mode("overwrite").option("header", False).option("sep", sep).csv(path)
