@@ -13,21 +13,56 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logwatch.operators.ordered import exclusive_running_count, previous_time, running_max
+from logwatch.operators.ordered import CHUNK_SECONDS, place
 
 
 def arrival_order(time_col: str, tiebreak: Sequence[str] = ()) -> list[Column]:
     return [F.col(time_col).asc(), *[F.col(c).asc_nulls_last() for c in tiebreak]]
 
 
-def running_counts(df: DataFrame, keys: Sequence[str], time_col: str,
-                   tiebreak: Sequence[str] = (), out: str = "cnt") -> DataFrame:
-    """Add ``out``: the key's count including this row, in ``time_col`` order."""
-    d = exclusive_running_count(df, keys, time_col, arrival_order(time_col, tiebreak), "__n")
-    return d.withColumn(out, F.col("__n") + 1).drop("__n")
+def running_counts(df: DataFrame, keys: Sequence[str], time_col: str, tiebreak: Sequence[str] = (),
+                   out: str = "cnt", idle: str | None = None, carried: DataFrame | None = None) -> DataFrame:
+    """Add ``out``: the key's count including this row, in ``time_col`` order.
+
+    With ``idle``, a row that comes more than ``idle`` after the key's previous row starts a new
+    count.  ``carried`` continues earlier counts: ``keys``, ``cnt`` (the count so far) and
+    ``last_time`` (the key's latest row).
+
+    Rows are numbered within time chunks no longer than ``idle``, so a count can only start anew
+    with the first row of a chunk: what earlier chunks add is worked out on one row per chunk.
+    """
+    keys = list(keys)
+    width = F.lit(CHUNK_SECONDS * 1_000_000)
+    if idle is not None:
+        length = F.unix_micros(F.timestamp_micros(F.lit(0)) + F.expr(f"INTERVAL {idle}"))
+        width = F.greatest(F.lit(1), F.least(width, length))
+    d = df.withColumn("__at", place(keys, F.floor(F.unix_micros(time_col) / width)))
+    within = Window.partitionBy("__at").orderBy(*arrival_order(time_col, tiebreak))
+    d = d.withColumn("__within", F.row_number().over(within))
+
+    key = F.struct(*[F.col("__at").getField(k).alias(k) for k in keys])
+    chunks = (d.groupBy("__at").agg(F.count(F.lit(1)).alias("__rows"), F.min(time_col).alias("__first"),
+                                    F.max(time_col).alias("__last")).withColumn("__key", key))
+    count, seen = F.lit(0), F.lit(None).cast("timestamp")
+    if carried is not None:
+        chunks = chunks.join(carried.select(F.struct(*keys).alias("__key"), F.col("cnt").alias("__count"),
+                                            F.col("last_time").alias("__seen")), "__key", "left")
+        count, seen = F.coalesce("__count", F.lit(0)), F.col("__seen")
+    in_order = Window.partitionBy("__key").orderBy("__at.__chunk")
+    before = F.sum("__rows").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    chunks = chunks.withColumn("__before", count + F.coalesce(before, F.lit(0)))
+    if idle is not None:
+        previous = F.coalesce(F.lag("__last").over(in_order), seen)
+        anew = previous.isNull() | (F.col("__first") > previous + F.expr(f"INTERVAL {idle}"))
+        chunks = chunks.withColumn("__start", F.when(anew, F.col("__before")))
+        start = F.max("__start").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        chunks = chunks.withColumn("__before", F.col("__before") - F.coalesce(start, F.lit(0)))
+    return (d.join(chunks.select("__at", "__before"), "__at")
+            .withColumn(out, (F.col("__before") + F.col("__within")).cast("long"))
+            .drop("__at", "__within", "__before"))
 
 
 def count_changelog(counted: DataFrame, keys: Sequence[str], cnt_col: str = "cnt") -> DataFrame:
@@ -44,57 +79,19 @@ def additions_only(changelog: DataFrame) -> DataFrame:
     return changelog.where(F.col("is_add")).drop("is_add")
 
 
-def idle_expiring_counts(df: DataFrame, keys: Sequence[str], time_col: str, idle: str,
-                         tiebreak: Sequence[str] = (), out: str = "cnt") -> DataFrame:
-    """Running counts per key that restart after the key has been idle longer than ``idle``.
-
-    A row whose gap to the key's previous row exceeds ``idle`` starts a new count.
-    """
-    d = exclusive_running_count(df, keys, time_col, arrival_order(time_col, tiebreak), "__n")
-    # The position is unique per key: later passes order by it so that rows tied in
-    # time are seen in the same order by every window.
-    order = [F.col(time_col).asc(), F.col("__n").asc()]
-    d = previous_time(d, keys, time_col, order, "__prev")
-    start = F.col("__prev").isNull() | (F.col(time_col) > F.col("__prev") + F.expr(f"INTERVAL {idle}"))
-    d = d.withColumn("__start_n", F.when(start, F.col("__n")))
-    d = running_max(d, keys, time_col, order, "__start_n", "__last_start")
-    return (d.withColumn(out, (F.col("__n") - F.col("__last_start") + 1).cast("long"))
-            .drop("__n", "__prev", "__start_n", "__last_start"))
-
-
-def continue_counts(batch: DataFrame, carried: DataFrame, keys: Sequence[str], time_col: str,
-                    tiebreak: Sequence[str] = (), idle: str | None = None) -> DataFrame:
-    """Running counts of a new batch of rows, continuing from carried per-key state.
-
-    ``carried`` has ``keys``, ``cnt`` (the count so far) and ``last_time`` (the
-    key's latest arrival).  With ``idle``, a row arriving more than ``idle``
-    after the key's previous row restarts the count.  Adds ``cnt`` to each row.
-    """
-    keys = list(keys)
-    d = exclusive_running_count(batch, keys, time_col, arrival_order(time_col, tiebreak), "__n")
-    order = [F.col(time_col).asc(), F.col("__n").asc()]
-    c = carried.select(*keys, F.col("cnt").alias("__carried"), F.col("last_time").alias("__carried_time"))
-    d = d.join(c, keys, "left")
-    if idle is None:
-        return (d.withColumn("cnt", (F.coalesce("__carried", F.lit(0)) + F.col("__n") + 1).cast("long"))
-                .drop("__n", "__carried", "__carried_time"))
-    d = previous_time(d, keys, time_col, order, "__prev")
-    prev = F.coalesce(F.col("__prev"), F.col("__carried_time"))
-    start = prev.isNull() | (F.col(time_col) > prev + F.expr(f"INTERVAL {idle}"))
-    d = d.withColumn("__start_n", F.when(start, F.col("__n")))
-    d = running_max(d, keys, time_col, order, "__start_n", "__last_start")
-    cnt = F.when(F.col("__last_start").isNull(), F.coalesce("__carried", F.lit(0)) + F.col("__n") + 1) \
-        .otherwise(F.col("__n") - F.col("__last_start") + 1)
-    return (d.withColumn("cnt", cnt.cast("long"))
-            .drop("__n", "__carried", "__carried_time", "__prev", "__start_n", "__last_start"))
-
-
 def carried_counts(counted: DataFrame, carried: DataFrame, keys: Sequence[str], time_col: str) -> DataFrame:
     """New per-key state (keys, cnt, last_time): the last counted row of each key, else the old state."""
     keys = list(keys)
-    last = counted.groupBy(*keys).agg(
-        F.max_by(F.struct(F.col("cnt"), F.col(time_col).alias("last_time")),
-                 F.struct(F.col(time_col), F.col("cnt"))).alias("__s"))
-    last = last.select(*keys, "__s.cnt", "__s.last_time")
-    untouched = carried.join(last.select(*keys), keys, "left_anti")
-    return untouched.select(*keys, "cnt", "last_time").unionByName(last)
+    new = counted.select(*keys, "cnt", F.col(time_col).alias("last_time"), F.lit(True).alias("new"))
+    old = carried.select(*keys, "cnt", "last_time", F.lit(False).alias("new"))
+    last = new.unionByName(old).groupBy(*keys).agg(
+        F.max_by(F.struct("cnt", "last_time"), F.struct("new", "last_time", "cnt")).alias("s"))
+    return last.select(*keys, "s.cnt", "s.last_time")
+
+
+def without_idle(carried: DataFrame, newest: Column, idle: str) -> DataFrame:
+    """Per-key state without the keys that had been idle longer than ``idle`` at the time ``newest``.
+
+    Their next row starts a new count anyway, so no count changes as long as rows come in order.
+    """
+    return carried.where(F.col("last_time") >= newest - F.expr(f"INTERVAL {idle}"))

@@ -1,4 +1,4 @@
-"""Running counts and running maxima in a time order, without one task per key.
+"""Running counts and earlier maxima in a time order, without one task per key.
 
 A plain ``Window.partitionBy(key).orderBy(t)`` sends every row of a key to one
 task, and a global order sends the whole table there.  These operators split
@@ -33,16 +33,13 @@ def _chunk(time_col: str, chunk_seconds: int) -> Column:
     return F.floor(F.unix_micros(F.col(time_col)) / F.lit(chunk_seconds * _MICROS))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join on keys where a null key matches a null key; keeps the left columns."""
-    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
-                     *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r[f"__r_{k}"])
-        cond = c if cond is None else cond & c
-    joined = left.join(r, cond, "inner")
-    return joined.drop(*[f"__r_{k}" for k in keys])
+def place(keys: Sequence[str], chunk: Column) -> Column:
+    """A row's key and time chunk as one struct.
+
+    Structs are equal also where fields are null, so a plain join on them matches null keys and
+    reuses the partitioning of a window over them.
+    """
+    return F.struct(*keys, chunk.alias("__chunk"))
 
 
 def exclusive_running_count(df: DataFrame, keys: Sequence[str], time_col: str,
@@ -58,19 +55,17 @@ def exclusive_running_count(df: DataFrame, keys: Sequence[str], time_col: str,
     """
     keys = list(keys)
     ones = flag.cast("long") if flag is not None else F.lit(1).cast("long")
-    d = df.withColumn("__chunk", _chunk(time_col, chunk_seconds)).withColumn("__one", ones)
-    within_w = (Window.partitionBy(*keys, "__chunk").orderBy(*order)
-                .rowsBetween(Window.unboundedPreceding, -1))
+    d = df.withColumn("__at", place(keys, _chunk(time_col, chunk_seconds))).withColumn("__one", ones)
+    within_w = Window.partitionBy("__at").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("__within", F.coalesce(F.sum("__one").over(within_w), F.lit(0)))
-    totals = d.groupBy(*keys, "__chunk").agg(F.sum("__one").alias("__total"))
-    chunk_order = F.col("__chunk").desc() if descending else F.col("__chunk").asc()
-    before_w = (Window.partitionBy(*keys).orderBy(chunk_order)
+    totals = d.groupBy("__at").agg(F.sum("__one").alias("__total"))
+    chunk_order = F.col("__at.__chunk").desc() if descending else F.col("__at.__chunk").asc()
+    before_w = (Window.partitionBy(*[F.col("__at").getField(k) for k in keys]).orderBy(chunk_order)
                 .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = (totals.withColumn("__offset", F.coalesce(F.sum("__total").over(before_w), F.lit(0)))
-               .drop("__total"))
-    res = _null_safe_join(d, offsets, keys + ["__chunk"])
-    return (res.withColumn(out, (F.col("__offset") + F.col("__within")).cast("long"))
-            .drop("__chunk", "__one", "__within", "__offset"))
+    offsets = totals.select("__at", F.coalesce(F.sum("__total").over(before_w), F.lit(0)).alias("__offset"))
+    return (d.join(offsets, "__at")
+            .withColumn(out, (F.col("__offset") + F.col("__within")).cast("long"))
+            .drop("__at", "__one", "__within", "__offset"))
 
 
 def prior_max(df: DataFrame, arrival_col: str, value_col: str, out: str,
@@ -94,38 +89,3 @@ def prior_max(df: DataFrame, arrival_col: str, value_col: str, out: str,
     marks = (per_arrival.join(chunk_prior, "__chunk", "left")
              .select(arrival_col, F.greatest("__within", "__before").alias(out)))
     return df.join(marks, arrival_col, "left")
-
-
-def previous_time(df: DataFrame, keys: Sequence[str], time_col: str, order: Sequence[Column],
-                  out: str, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
-    """Add ``out``: ``time_col`` of the previous row of the same key (null for the first).
-
-    Inside a chunk this is a ``lag``; the first row of a chunk takes the latest
-    time of the key's nearest earlier chunk.
-    """
-    keys = list(keys)
-    d = df.withColumn("__chunk", _chunk(time_col, chunk_seconds))
-    w = Window.partitionBy(*keys, "__chunk").orderBy(*order)
-    d = d.withColumn("__lag", F.lag(time_col).over(w))
-    last = d.groupBy(*keys, "__chunk").agg(F.max(time_col).alias("__last"))
-    cw = Window.partitionBy(*keys).orderBy("__chunk")
-    last = last.withColumn("__prev_chunk_last", F.lag("__last").over(cw)).drop("__last")
-    res = _null_safe_join(d, last, keys + ["__chunk"])
-    return (res.withColumn(out, F.coalesce("__lag", "__prev_chunk_last"))
-            .drop("__chunk", "__lag", "__prev_chunk_last"))
-
-
-def running_max(df: DataFrame, keys: Sequence[str], time_col: str, order: Sequence[Column],
-                value_col: str, out: str, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
-    """Add ``out``: the greatest ``value_col`` over the key's rows up to and including this one."""
-    keys = list(keys)
-    d = df.withColumn("__chunk", _chunk(time_col, chunk_seconds))
-    w = (Window.partitionBy(*keys, "__chunk").orderBy(*order)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    d = d.withColumn("__within", F.max(value_col).over(w))
-    cmax = d.groupBy(*keys, "__chunk").agg(F.max(value_col).alias("__cmax"))
-    cw = Window.partitionBy(*keys).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
-    cmax = cmax.withColumn("__before", F.max("__cmax").over(cw)).drop("__cmax")
-    res = _null_safe_join(d, cmax, keys + ["__chunk"])
-    return (res.withColumn(out, F.greatest("__within", "__before"))
-            .drop("__chunk", "__within", "__before"))

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logwatch.operators.changelog import (additions_only, count_changelog, idle_expiring_counts,
-                                          running_counts)
+from logwatch.operators.changelog import additions_only, count_changelog, running_counts
 from logwatch.schemas import MACHINE_ATTRIBUTES, ddl_to_struct
 from logwatch.session import materialize, new_work_dir
 from logwatch.sources.declared import idle_retention
@@ -57,7 +56,7 @@ def idle_expiry_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def idle_expiry_counts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same counts computed over the landed table in one pass."""
     events = read_table(spark, data_dir, "agent_events").select("Mid", ARRIVAL, *TIEBREAK)
-    return idle_expiring_counts(events, ["Mid"], ARRIVAL, IDLE_RETENTION, TIEBREAK).select("Mid", "cnt")
+    return running_counts(events, ["Mid"], ARRIVAL, TIEBREAK, idle=IDLE_RETENTION).select("Mid", "cnt")
 
 
 # ------------------------------------------------------------ keyed tables

@@ -64,8 +64,8 @@ def test_counts_and_idle_hot_machine(spark, rows):
     got = sorted((r.Mid, r.cnt) for r in counted.collect())
     want = sorted((m, i + 1) for m in {r[0] for r in rows} for i in range(sum(1 for r in rows if r[0] == m)))
     assert got == want
-    idle = changelog.idle_expiring_counts(df, ["Mid"], "process_timestamp", "90 minutes",
-                                          ("EventId", "event_time")).collect()
+    idle = changelog.running_counts(df, ["Mid"], "process_timestamp", ("EventId", "event_time"),
+                                    idle="90 minutes").collect()
     want_idle = []
     for m in {r[0] for r in rows}:
         prev, cnt = None, 0

@@ -179,7 +179,7 @@ def test_idle_expiry_example(spark):
     times = [T0, T0 + dt.timedelta(minutes=30), T0 + dt.timedelta(hours=4, minutes=30),
              T0 + dt.timedelta(hours=5, minutes=30), T0 + dt.timedelta(hours=8)]
     df = spark.createDataFrame([("k", t) for t in times] + [("j", T0)], "Mid STRING, t TIMESTAMP")
-    out = changelog.idle_expiring_counts(df, ["Mid"], "t", "90 minutes")
+    out = changelog.running_counts(df, ["Mid"], "t", idle="90 minutes")
     got = sorted((r.Mid, r.t, r.cnt) for r in out.collect())
     assert [c for m, _t, c in got if m == "k"] == [1, 2, 1, 2, 1]
     assert [c for m, _t, c in got if m == "j"] == [1]
@@ -322,3 +322,18 @@ def test_small_rule_table_is_broadcast(spark, sf001):
     from logwatch.plans import sequences
     plan = sequences.multi_rule_sequence_matches(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_counts_continue_from_carried_state_also_without_machine(spark):
+    at = lambda minute: dt.datetime(2026, 3, 2, 10) + dt.timedelta(minutes=minute)
+    rows = lambda *r: spark.createDataFrame([(m, at(t)) for m, t in r], "Mid string, t timestamp")
+    state = spark.createDataFrame([], "Mid string, cnt long, last_time timestamp")
+    seen = []
+    for batch in (rows(("a", 0), (None, 0), (None, 1)), rows((None, 2), ("a", 100), ("a", 101)), rows((None, 200), ("b", 200))):
+        counted = changelog.running_counts(batch, ["Mid"], "t", idle="90 minutes", carried=state)
+        seen.append(sorted((r.Mid or "", r.cnt) for r in counted.collect()))
+        state = changelog.carried_counts(counted, state, ["Mid"], "t")
+    assert seen == [[("", 1), ("", 2), ("a", 1)], [("", 3), ("a", 1), ("a", 2)], [("", 1), ("b", 1)]]
+    assert sorted((r.Mid or "", r.cnt) for r in state.collect()) == [("", 1), ("a", 2), ("b", 1)]
+    kept = changelog.without_idle(state, F.lit(at(200)), "90 minutes")
+    assert sorted(r.Mid or "" for r in kept.collect()) == ["", "b"]
