@@ -47,8 +47,11 @@ class CharacterModel:
         self.log = np.log(smooth / smooth.sum(-1, keepdims=True)).tolist()
 
     def restore(self, word: str) -> str:
-        """The most likely plain form; a space marks a break between two words of a spaced run."""
-        paths = {(0, 0): (0.0, "")}
+        """The most likely plain form; a space marks a break between two words of a spaced run.
+
+        Paths share their beginnings as chains of letters, so the work is linear in the word's length.
+        """
+        paths = {(0, 0): (0.0, None)}
 
         def step(paths: dict, letters: str, cost: float, into: dict) -> None:
             for (a, b), (loss, text) in paths.items():
@@ -56,7 +59,7 @@ class CharacterModel:
                     k = _letter(c)
                     new = loss + cost - self.log[a][b][k]
                     if (b, k) not in into or new < into[b, k][0]:
-                        into[b, k] = new, text + c
+                        into[b, k] = new, (text, c)
 
         spaced = " " in word
         for sign, run in groupby(word.replace(" ", "")):
@@ -79,9 +82,14 @@ class CharacterModel:
                 for (a, b), (loss, text) in list(after.items()):
                     new = loss + BREAK - self.log[a][b][0]
                     if text and ((0, 0) not in after or new < after[0, 0][0]):
-                        after[0, 0] = new, text + " "
+                        after[0, 0] = new, (text, " ")
             paths = after
-        return min((loss - self.log[a][b][0], text) for (a, b), (loss, text) in paths.items())[1].strip()
+        _, text = min(((loss - self.log[a][b][0], text) for (a, b), (loss, text) in paths.items()), key=lambda path: path[0])
+        letters = []
+        while text:
+            text, c = text
+            letters.append(c)
+        return "".join(reversed(letters)).strip()
 
 
 def _obfuscated(word: str) -> bool:
@@ -94,7 +102,7 @@ def plain_words(model: CharacterModel, word: str) -> list[str]:
     start = word.lower().lstrip(_EDGES.replace("!", ""))
     if start[:1] == "!" and core:
         core = "!" + core
-    if not core or len(core) > 40 or not _obfuscated(core):
+    if not core or not _obfuscated(core):
         return [core] if core else []
     return list(dict.fromkeys([core, *model.restore(core).split()]))
 
@@ -118,18 +126,31 @@ def _trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _key(word: str) -> int:
-    return xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass")) >> 1
+    """A hash whose last six bits tell the word's length."""
+    return xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass")) >> 7 << 6 | min(len(word), 63)
 
 
 class ToxicityModel:
-    """Weights of plain words, added up over the distinct words of a text."""
+    """Weights of plain words, added up over the distinct words of a text.
+
+    The letters of a spaced run do not show where its words end, so a word with a weight counts
+    wherever it stands in the run, both as written and as restored.
+    """
 
     def __init__(self, letters: CharacterModel, weights: dict[int, float], bias: float) -> None:
         self.letters, self.weights, self.bias = letters, weights, bias
+        self.lengths = sorted({key & 63 for key in weights})
+
+    def _forms(self, word: str) -> Iterator[str]:
+        plain = plain_words(self.letters, word)
+        yield from plain
+        if " " in word:
+            for run in {"".join(plain[:1]).replace(" ", ""), "".join(plain[1:])}:
+                yield from (run[k:k + n] for n in self.lengths for k in range(len(run) - n + 1))
 
     def _values(self, words: list[str]) -> np.ndarray:
         get = self.weights.get
-        return np.array([max((get(_key(p), 0.0) for p in plain_words(self.letters, w)), key=abs, default=0.0)
+        return np.array([max((get(_key(p), 0.0) for p in self._forms(w)), key=abs, default=0.0)
                          for w in words], float).reshape(-1, 1)
 
     def scorer(self):

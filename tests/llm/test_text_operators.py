@@ -224,6 +224,12 @@ def test_toxic_words_are_restored_and_caught(spark):
     model = toxicity.train_toxicity(docs, marks, F.col("doc_id") % 5 != 0)
     for written in ("z0rgul", "Z O R G U L", "zorrrrgul", "zor.gul", "blenk0t!!"):
         assert {"zorgul", "blenkot"} & set(toxicity.plain_words(model.letters, " ".join(written.split()))), written
+    for written in ("z" + "o" * 50 + "rgul", "z" + "." * 60 + "orgul", " ".join("zorgulblenkot" * 4)):
+        assert "zorgul" in toxicity.plain_words(model.letters, written), written
+    spaced = [" ".join((a + b + c).replace(" ", "")) for a, b, c in (  # made-up texts wholly in spaced letters
+        (texts[1][1], "zorgul", texts[2][1]), ("", "zorgul", "x" * 40), (texts[1][1], "", texts[2][1]))]
+    long = spark.createDataFrame(list(enumerate(spaced)), "doc_id long, text string")
+    assert [r.toxicity >= 0.5 for r in toxicity.score_toxicity(long, model).orderBy("doc_id").collect()] == [True, True, False]
     asked = spark.createDataFrame([(1, "some z0rgul here"), (2, "some words here"), (3, None), (4, "")], "doc_id long, text string")
     score = {r.doc_id: r.toxicity for r in toxicity.score_toxicity(asked, model).collect()}
     assert score[1] >= 0.5 > score[2] and score[3] == score[4] < 0.5
