@@ -1,15 +1,17 @@
 """Probability of texts under context-tree weighting.
 
-A text is a row of words and an end.  The bytes of a word are predicted bit by bit from the
-bytes before them in the word, up to ``DEPTH``.  In every context of every length the bits seen
-in training give a Krichevsky-Trofimov estimate, and the estimates of all lengths are mixed with
-the weights that fit the training data best on average over all context trees.
+A text is a row of words and an end.  Its bytes are predicted bit by bit from the ``DEPTH`` bytes
+before them, whatever words these belong to.  In every context of every length the bits seen in
+training give a Krichevsky-Trofimov estimate, and the estimates of all lengths are mixed with the
+weights that fit the training data best on average over all context trees.
 
 Each large part of the corpus (a language, say) has a tree of its own, and a text's probability is
 the mean over the trees, weighted by the parts' shares of the training texts.
 
-Estimates depend on counts alone.  So the corpus is first reduced to its distinct words, the trees
-are built from their counts, each distinct word is scored once, and texts add up their words.
+Estimates depend on counts alone.  So the corpus is first reduced to its distinct pairs of a context
+and a byte.  Contexts with the same last ``ROOT`` bytes form a subtree; tasks work out the subtrees,
+and only what lies above them is put together in one place.  Each distinct pair is scored once, and
+texts add up their bytes.
 """
 
 from __future__ import annotations
@@ -27,27 +29,34 @@ from logwatch.llm.simhash import LOWER
 from logwatch.llm.words import slices
 
 DEPTH = 5
-CONTEXTS = 2**15      # a context of each length must hold one part in so many of all bytes, so no more can exist
-COMMON = 2**16        # the same for words whose scores are sent to every task
-PARTS = 16            # and for the parts of the corpus that have trees of their own
+ROOT = 3              # bytes that the contexts of a subtree share
+LEAST = 2             # times a context must be seen to have estimates of its own
+COMMON = 2**16        # a word must hold one part in so many of all words for its score to be sent to every task
+COMMON_CODES = 2**20  # most context and byte pairs whose scores are sent to every task
+PARTS = 16            # a part of the corpus must hold one text in so many to have a tree of its own
 FLUSH = 300_000       # distinct words that a task counts before it passes them on
+BYTES = 2**22         # bytes of text that a task counts at a time
+ROWS = 2**17          # pairs of whole subtrees that a task works out at a time
 END = b"\n"           # the end of a text; no word holds white space
 
 
-def byte_contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte to predict: the number of its word, and its context followed by itself as one number.
+def byte_codes(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes in each text, and for every byte its context followed by itself as one number.
 
-    A word is followed by a space.  Before its first byte the context holds spaces.
+    A word is followed by a space.  Before the first byte of a text the context holds ends.
     """
-    pad = b" " * DEPTH
-    data = np.frombuffer(b"".join(pad + (w if w == END else w + b" ") for w in words), np.uint8).astype(np.int64)
-    lengths = np.array([len(w) + (w != END) for w in words], np.int64)
-    owner = np.repeat(np.arange(len(words)), lengths)
-    at = np.arange(lengths.sum()) + DEPTH * (owner + 1)
-    code = np.zeros(len(at), np.int64)
-    for back in range(DEPTH, -1, -1):
-        code = code << 8 | data[at - back]
-    return owner, code
+    bodies = [b" ".join([*words, END]) for words in texts]
+    lengths = np.array([len(b) for b in bodies], np.int64)
+    data = np.frombuffer(b"".join(END * DEPTH + b for b in bodies), np.uint8).astype(np.int64)
+    code = np.zeros(max(0, len(data) - DEPTH), np.int64)
+    for k in range(DEPTH + 1):
+        code = code << 8 | data[k:k + len(code)]
+    return lengths, code[np.arange(lengths.sum()) + DEPTH * np.repeat(np.arange(len(texts)), lengths)]
+
+
+def _last(context: np.ndarray, depth: int) -> np.ndarray:
+    """The last ``depth`` bytes of contexts; the number of the part above them stays."""
+    return context & (-1 << 8 * DEPTH | (1 << 8 * depth) - 1)
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -65,138 +74,184 @@ def kt_block(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Places of ``wanted`` in sorted ``keys``; -1 where there is none."""
+    if not len(keys):
+        return np.full(len(wanted), -1)
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     return np.where(keys[at] == wanted, at, -1)
 
 
 class ContextTree:
-    """Mixed estimates from counts ``(context, byte) -> n`` of each context length.
+    """Mixed estimates from counts ``(context, byte) -> n`` of each context length from ``first`` on.
 
-    Contexts too rare to be kept are counted together as the rest of the next shorter one.
+    Contexts too rare to be kept are counted together as the rest of the next shorter one.  ``below``
+    is what the next longer contexts add to the last level: for each node its place there, the counts
+    of its bits and their log probability.  After the first level the same is left for the one above.
     """
 
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> None:
+    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]], first: int = 0,
+                 below: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None) -> None:
         self.levels: list[tuple[np.ndarray, ...]] = []
-        below = None
-        for depth in reversed(range(len(levels))):
-            context, byte, n = levels[depth]
+        for depth in reversed(range(first, first + len(levels))):
+            context, byte, n = levels[depth - first]
             own, row = np.unique(context, return_inverse=True)
+            kept = np.bincount(row, n, len(own)) >= (LEAST if depth else 0)
+            here = kept[row]
+            own, row, byte, n = own[kept], (np.cumsum(kept) - 1)[row[here]], byte[here], n[here]
             nodes = np.concatenate([row << 8 | 1 << bit | byte >> (8 - bit) for bit in range(8)])
             ones = np.concatenate([byte >> (7 - bit) & 1 for bit in range(8)]).astype(bool)
             keys, place = np.unique(nodes, return_inverse=True)
             weight = np.tile(n, 8).astype(float)
             count = np.stack([np.bincount(place, weight * ~ones, len(keys)), np.bincount(place, weight * ones, len(keys))])
-            rest, inner = count.copy(), np.zeros(len(keys))
+            rest, mixed, alone = count.copy(), kt_block(*count), np.ones(len(keys))
             if below is not None:
-                their, their_keys, their_count, their_block = below
-                parent = _find(own, their & ((1 << 8 * depth) - 1))
-                up = _find(keys, parent[their_keys >> 8] << 8 | their_keys & 255)
-                inner = np.bincount(up, their_block, len(keys))
+                node, their_count, their_block = below
+                up = _find(keys, _find(own, node >> 8) << 8 | node & 255)
                 rest -= np.stack([np.bincount(up, c, len(keys)) for c in their_count])
-            block = kt_block(*count)
-            if below is None:
-                mixed, odds = block, np.full(len(keys), np.inf)
-            else:
-                split = inner + kt_block(*rest)
-                mixed, odds = np.logaddexp(block, split) - np.log(2), np.exp(np.clip(block - split, -60, 60))
-            share = lambda c: ((c[1] + 0.5) / (c.sum(0) + 1)).astype(np.float32)
-            self.levels.insert(0, (own, keys, share(count), share(rest), (odds / (1 + odds) if below else np.ones(len(keys)))
-                                   .astype(np.float32)))
-            below = own, keys, count, mixed
+                split = np.bincount(up, their_block, len(keys)) + kt_block(*rest)
+                alone = 1 / (1 + np.exp(np.clip(split - mixed, -60, 60)))
+                mixed = np.logaddexp(mixed, split) - np.log(2)
+            share = lambda c: np.append((c[1] + 0.5) / (c.sum(0) + 1), 0.5)  # the last for nodes never seen
+            self.levels.insert(0, (own, keys, share(count), share(rest), np.append(alone, 0.5)))
+            if depth:
+                below = _last(own, depth - 1)[keys >> 8] << 8 | keys & 255, count, mixed
+        self.below = below
 
     def log10(self, code: np.ndarray) -> np.ndarray:
         """Log10 probability of the last byte of each code after the bytes before it."""
         byte, context, total = code & 255, code >> 8, np.zeros(len(code))
-        rows = [_find(level[0], context & ((1 << 8 * depth) - 1)) for depth, level in enumerate(self.levels)]
+        rows = [_find(level[0], _last(context, depth)) for depth, level in enumerate(self.levels)]
+        held = [np.flatnonzero(row >= 0) for row in rows]
+        deeper = [row[at] >= 0 for row, at in zip([*rows[1:], np.full(len(code), -1)], held)]
         for bit in range(8):
             node, one = 1 << bit | byte >> (8 - bit), (byte >> (7 - bit) & 1).astype(bool)
             chance = np.full(len(code), 0.5)
-            for depth in reversed(range(len(self.levels))):
-                _, keys, seen, rest, own = self.levels[depth]
-                at = _find(keys, np.where(rows[depth] < 0, -1, rows[depth] << 8 | node))
-                deeper = rows[depth + 1] >= 0 if depth + 1 < len(rows) else np.zeros(len(code), bool)
-                child = np.where(deeper, chance, np.where(at < 0, 0.5, rest[at]))
-                mix = np.where(at < 0, 0.5, own[at])
-                here = mix * np.where(at < 0, 0.5, seen[at]) + (1 - mix) * child
-                chance = np.where(rows[depth] < 0, chance, here)
+            for (_, keys, seen, rest, alone), row, here, more in reversed(list(zip(self.levels, rows, held, deeper))):
+                at = _find(keys, row[here] << 8 | node[here])
+                chance[here] = alone[at] * seen[at] + (1 - alone[at]) * np.where(more, chance[here], rest[at])
             total += np.log10(np.where(one, chance, 1 - chance))
         return total
 
 
-class WordScorer:
-    """Log10 probability of words, each with the space after it, under several trees.
-
-    Bytes in the same context are worked out once.
-    """
-
-    def __init__(self, trees: list[ContextTree]) -> None:
-        self.trees = trees
-        self.codes, self.values = np.full(1, -1, np.int64), np.zeros((1, len(trees)))
-
-    def __call__(self, words: list[bytes]) -> np.ndarray:
-        owner, code = byte_contexts(words)
-        new = np.unique(code)
-        new = new[_find(self.codes, new) < 0]
-        if len(new):
-            codes = np.concatenate([self.codes, new])
-            order = np.argsort(codes)
-            self.codes = codes[order]
-            self.values = np.concatenate([self.values, np.stack([t.log10(new) for t in self.trees], 1)])[order]
-        at = _find(self.codes, code)
-        return np.stack([np.bincount(owner, v[at], len(words)) for v in self.values.T], 1)
-
-
-def word_counts(docs: DataFrame, text: Column, learned: Column, part: Column, parts: int) -> DataFrame:
-    """``word``, ``n`` and ``parts``: every distinct word and the end, with its counts in the texts learned from."""
+def word_counts(docs: DataFrame, text: Column, learned: Column) -> DataFrame:
+    """``word`` and ``n``: every distinct word and the end, with its count in the texts learned from."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: list[Counter] = [Counter() for _ in range(parts + 1)]  # the last for texts not learned from
+        counts: list[Counter] = [Counter(), Counter()]  # the first for texts not learned from
 
         def out() -> Iterator[pa.RecordBatch]:
             for k, own in enumerate(counts):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(list(own), pa.binary()), pa.array([k] * len(own), pa.int32()),
-                     pa.array(list(own.values()) if k < parts else [0] * len(own), pa.int64())], ["word", "part", "n"])
+                    [pa.array(list(own), pa.binary()), pa.array(list(own.values()) if k else [0] * len(own), pa.int64())],
+                    ["word", "n"])
                 own.clear()
 
         for batch in slices(batches):
-            for body, k in zip(batch.column("text").to_pylist(), batch.column("part").to_pylist()):
+            for body, k in zip(batch.column("text").to_pylist(), batch.column("learned").to_pylist()):
                 counts[k].update((body or b"").translate(LOWER).split() + [END])
             if sum(map(len, counts)) > FLUSH:
                 yield from out()
         yield from out()
 
-    rows = docs.select(text.cast("binary").alias("text"), F.when(learned, part).otherwise(parts).cast("int").alias("part"))
-    each = F.array(*[F.sum(F.when(F.col("part") == k, F.col("n")).otherwise(0)) for k in range(parts)])
-    return rows.mapInArrow(run, "word binary, part int, n long").groupBy("word").agg(F.sum("n").alias("n"), each.alias("parts"))
+    return (docs.select(text.cast("binary").alias("text"), learned.alias("learned"))
+            .mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def train_trees(words: DataFrame, parts: int) -> list[ContextTree]:
-    """A context tree for each part of the counted words."""
+def code_counts(docs: DataFrame, text: Column, learned: Column, part: Column, parts: int) -> DataFrame:
+    """``code``, ``n``, ``parts``: every distinct context and byte, with its count in all texts and in each part learned from."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            owner, code = byte_contexts(batch.column("word").to_pylist())
-            codes, place = np.unique(code, return_inverse=True)
-            counts = batch.column("parts").flatten().to_numpy().reshape(-1, parts)
-            for k in range(parts):
-                n = np.bincount(place, counts[owner, k], len(codes)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(int((n > 0).sum()), k)), pa.array(codes[n > 0]),
-                                                  pa.array(n[n > 0])], ["part", "code", "n"])
-
-    grams = saved(words.where("n > 0").mapInArrow(run, "part long, code long, n long").groupBy("part", "code")
-                  .agg(F.sum("n").alias("n")), "grams")
-    masks = F.array(*[F.struct(F.lit(d).alias("depth"), F.lit((1 << 8 * d) - 1).cast("long").alias("mask"))
-                      for d in range(DEPTH + 1)])
-    level = (grams.withColumn("at", F.explode(masks))
-             .groupBy("part", F.col("at.depth").alias("depth"),
-                      F.shiftright("code", 8).bitwiseAND(F.col("at.mask")).alias("context"),
-                      F.col("code").bitwiseAND(255).alias("byte")).agg(F.sum("n").alias("n")))
-    least = grams.groupBy("part").agg((F.sum("n") / CONTEXTS).alias("least"))
-    kept = (level.groupBy("part", "depth", "context").agg(F.sum("n").alias("all")).join(least, "part")
-            .where("all >= least").select("part", "depth", "context"))
-    table = level.join(kept, ["part", "depth", "context"], "left_semi").select("part", "depth", "context", "byte", "n").toArrow()
-    part, depth, *rest = (c.to_numpy() for c in table.columns)
-    return [ContextTree([tuple(c[here] for c in rest) for d in range(DEPTH + 1) if (here := (part == k) & (depth == d)).any()])
-            for k in range(parts)]
+        held: list[np.ndarray] = []
+
+        def out() -> pa.RecordBatch:
+            keys, n = np.unique(np.concatenate([np.empty(0, np.int64), *held]), return_counts=True)
+            held.clear()
+            return pa.RecordBatch.from_arrays([pa.array(keys & (1 << 8 * DEPTH + 8) - 1), pa.array(keys >> 8 * DEPTH + 8),
+                                               pa.array(n)], ["code", "part", "n"])
+
+        for batch in slices(batches):
+            lengths, code = byte_codes([(t or b"").translate(LOWER).split() for t in batch.column("text").to_pylist()])
+            held.append(np.repeat(batch.column("part").to_numpy(), lengths) << 8 * DEPTH + 8 | code)
+            if sum(map(len, held)) > BYTES:
+                yield out()
+        yield out()
+
+    rows = docs.select(text.cast("binary").alias("text"), F.when(learned, part).otherwise(parts).cast("long").alias("part"))
+    each = [F.sum(F.when(F.col("part") == k, F.col("n")).otherwise(0)) for k in range(parts)]
+    return rows.mapInArrow(run, "code long, part long, n long").groupBy("code").agg(F.sum("n").alias("n"), F.array(*each).alias("parts"))
+
+
+def _subtrees(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[tuple[pa.Table, tuple[np.ndarray, ...]]]:
+    """Rows of whole subtrees, and their counts above zero as contexts (with the part above them), bytes and numbers."""
+    def counted(table: pa.Table) -> tuple[pa.Table, tuple[np.ndarray, ...]]:
+        code, n = table.column("code").to_numpy(), table.column("parts").combine_chunks().flatten().to_numpy().reshape(-1, parts)
+        row, part = np.nonzero(n)
+        return table, (part << 8 * DEPTH | code[row] >> 8, code[row] & 255, n[row, part])
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= ROWS:
+            table = pa.Table.from_batches(held)
+            root = table.column("root").to_numpy()
+            start = int(np.searchsorted(root, root[-1]))  # the last subtree may go on in the next batch
+            if start:
+                yield counted(table.slice(0, start))
+                held = table.slice(start).to_batches()
+    if held:
+        yield counted(pa.Table.from_batches(held))
+
+
+def _levels(counts: tuple[np.ndarray, ...], depths: range) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    context, byte, n = counts
+    return [(_last(context, depth), byte, n) for depth in depths]
+
+
+def score_codes(codes: DataFrame, parts: int, used: list[int]) -> DataFrame:
+    """``code``, ``n`` and the log10 probability of each code's byte under the tree of each used part."""
+    def grown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Byte counts of the contexts right above the subtrees, and what the subtrees add to them."""
+        for _, counts in _subtrees(batches, parts):
+            node, count, block = ContextTree(_levels(counts, range(ROOT, DEPTH + 1)), ROOT).below
+            context, byte, n = counts
+            key, place = np.unique(_last(context, ROOT - 1) << 8 | byte, return_inverse=True)
+            none = np.zeros(len(key))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat([False, True], [len(key), len(node)])), pa.array(np.concatenate([key, node])),
+                 *[pa.array(np.concatenate(c)) for c in ((np.bincount(place, n, len(key)), count[0]), (none, count[1]), (none, block))]],
+                ["below", "node", "zeros", "ones", "block"])
+
+    dealt = (codes.withColumn("root", F.shiftright("code", 8).bitwiseAND(F.lit((1 << 8 * ROOT) - 1)))
+             .repartition("root").sortWithinPartitions("root"))
+    table = (dealt.mapInArrow(grown, "below boolean, node long, zeros double, ones double, block double").groupBy("below", "node")
+             .agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "block")]).toArrow())
+    below, node, zeros, ones, block = (c.to_numpy() for c in table.columns)
+    below = below.astype(bool)
+    counts = node[~below] >> 8, node[~below] & 255, zeros[~below]
+    top = codes.sparkSession.sparkContext.broadcast(
+        ContextTree(_levels(counts, range(ROOT)), 0, (node[below], np.stack([zeros, ones])[:, below], block[below])).levels)
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, counts in _subtrees(batches, parts):
+            tree = ContextTree(_levels(counts, range(ROOT, DEPTH + 1)), ROOT)
+            tree.levels = top.value + tree.levels
+            code = rows.column("code").to_numpy()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(code), rows.column("n").combine_chunks(), *[pa.array(tree.log10(k << 8 * DEPTH + 8 | code)) for k in used]],
+                ["code", "n", *own])
+
+    own = [f"score_{k}" for k in range(len(used))]
+    return dealt.mapInArrow(scored, f"code long, n long, {', '.join(f'{c} double' for c in own)}")
+
+
+def _code_words(code: np.ndarray) -> pa.Array:
+    """Codes as words with a space before them, which no word of a text has."""
+    raw = np.full((len(code), DEPTH + 2), ord(" "), np.uint8)
+    raw[:, 1:] = code.astype(">i8").view(np.uint8).reshape(-1, 8)[:, 7 - DEPTH:]
+    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(DEPTH + 2), len(code), [None, pa.py_buffer(raw.tobytes())]).cast(pa.binary())
+
+
+def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([_code_words(batch.column("code").to_numpy()), *batch.columns[1:]],
+                                         ["word", *batch.schema.names[1:]])
 
 
 def score_texts(docs: DataFrame, text: str, learned: Column, part: str, smoothing: float = 0.1) -> DataFrame:
@@ -216,53 +271,64 @@ def score_texts(docs: DataFrame, text: str, learned: Column, part: str, smoothin
     weight = np.array([texts - sum(r["count"] for r in large), *[r["count"] for r in large]], float)  # the rest comes first
     place = F.coalesce(F.array_position(F.array(*map(F.lit, names)), F.col(part)), F.lit(0)) if names else F.lit(0)
     parts = len(weight)
-    words = saved(word_counts(docs, F.col(text), F.coalesce(learned, F.lit(False)), place, parts), "words")
+    known_rows = F.coalesce(learned, F.lit(False))
+    words = saved(word_counts(docs, F.col(text), known_rows), "words")
     total, distinct = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     used = [k for k in range(parts) if weight[k]] or [0]
-    trees = train_trees(words, parts)
-    sent = shared(spark, [trees[k] for k in used])
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        score = WordScorer(sent.value)
-        for batch in batches:
-            values = score(batch.column("word").to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), *map(pa.array, values.T)],
-                                             ["word", "n", *own])
-
     own = [f"score_{k}" for k in range(len(used))]
     base = F.log10((F.col("n") + smoothing) / (total + smoothing * (distinct + 1)))
-    valued = saved(words.select("word", "n").mapInArrow(scored, f"word binary, n long, {', '.join(f'{c} double' for c in own)}")
-                   .withColumn("base", base), "word-scores")
-    common = valued.where(F.col("n") >= max(1.0, total / COMMON)).select("word", "base", *own).toArrow()
-    known = shared(spark, ({w: k for k, w in enumerate(common.column("word").to_pylist())},
-                           np.stack([c.to_numpy() for c in common.columns[1:]], 1)))
+    codes = saved(score_codes(saved(code_counts(docs, F.col(text), known_rows, place, parts), "codes"), parts, used), "code-scores")
+    least, room = 0, COMMON_CODES
+    for size, count in sorted(codes.groupBy(F.floor(F.log2("n")).alias("size")).count().collect(), reverse=True):
+        room -= count
+        if room < 0:
+            least = 2 ** (size + 1)
+            break
+    often = codes.where(F.col("n") >= least).orderBy("code").drop("n").toArrow()
+    common = words.where(F.col("n") >= max(1.0, total / COMMON)).select("word", base.alias("base")).toArrow()
+    known = shared(spark, ({w: k for k, w in enumerate(common.column("word").to_pylist())}, common.column("base").to_numpy(),
+                           often.column("code").to_numpy(), np.stack([c.to_numpy() for c in often.columns[1:]], 1)))
+    rare = codes.where(F.col("n") < least).select("code", *own).mapInArrow(
+        _named, f"word binary, {', '.join(f'{c} double' for c in own)}").select("word", F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("base"), *own)
+    valued = words.select("word", "n", base.alias("base"), *[F.lit(0.0).alias(c) for c in own]).unionByName(rare)
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row of sums over the common words of each text, and a row for each other word of it.
+        """A row of sums over the common words and codes of each text, and a row for each other one of it.
 
-        The first kind has a made-up word with a space, so that the join by word spreads it evenly.
+        The first kind has a made-up word with an end in it, so that the join by word spreads it evenly.
         """
-        numbers, values = known.value
+        numbers, bases, often, values = known.value
         for batch in slices(batches):
             rare, times, owner, sums = [], [], [], []
             ids = batch.column("id").to_numpy()
-            for k, body in enumerate(batch.column("text").to_pylist()):
-                counts = Counter((body or b"").translate(LOWER).split())
+            texts = [(body or b"").translate(LOWER).split() for body in batch.column("text").to_pylist()]
+            lengths, code = byte_codes(texts)
+            for k, words in enumerate(texts):
+                counts = Counter(words)
                 counts[END] = 1
                 at = np.fromiter((numbers.get(w, -1) for w in counts), np.int64, len(counts))
                 n = np.fromiter(counts.values(), np.int64, len(counts))
                 found = at >= 0
-                sums.append([n[found].sum(), n.sum(), sum(map(len, counts.elements())) + n.sum() - 1,
-                             *(n[found] @ values[at[found]])])
+                sums.append([n[found].sum(), n.sum(), lengths[k], n[found] @ bases[at[found]]])
                 rare += [w for w, r in zip(counts, at) if r < 0]
                 times.append(n[~found])
                 owner.append(np.full(len(times[-1]), k))
-            owner, sums = np.concatenate([*owner, np.arange(len(ids))]), np.array(sums)
-            zeros = np.zeros((len(rare), sums.shape[1]))
-            zeros[:, 0] = np.concatenate(times)
-            row = pa.array([None] * len(rare) + list(range(len(ids))), pa.int64())
+            coded = pa.array(code).dictionary_encode()
+            which, place = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+            at = _find(often, which)
+            value = np.where(at[:, None] < 0, 0.0, values[at]) if len(often) else np.zeros((len(which), values.shape[1]))
+            starts = np.cumsum(lengths) - lengths
+            sums = np.column_stack([np.array(sums), *[np.add.reduceat(v[place], starts) for v in value.T]])
+            left = np.flatnonzero(at[place] < 0)
+            pairs, often_there = np.unique(np.repeat(np.arange(len(ids)), lengths)[left] * len(which) + place[left], return_counts=True)
+            words, codes = np.concatenate(times), which[pairs % len(which)]
+            owner = np.concatenate([*owner, pairs // len(which), np.arange(len(ids))])
+            zeros = np.zeros((len(rare) + len(codes), sums.shape[1]))
+            zeros[:, 0] = np.concatenate([words, often_there])
+            row = pa.array([None] * len(zeros) + list(range(len(ids))), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[owner]), pa.array(rare + [b" %d" % i for i in ids], pa.binary()),
+                [pa.array(ids[owner]),
+                 pa.concat_arrays([pa.array(rare, pa.binary()), _code_words(codes), pa.array([b"\n%d" % i for i in ids], pa.binary())]),
                  *map(pa.array, np.concatenate([zeros, sums]).T), batch.column("row").take(row)], schema.names)
 
     kept = [c for c in docs.columns if c != text]

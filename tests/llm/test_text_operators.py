@@ -209,6 +209,25 @@ def test_context_trees_are_a_distribution_near_the_source(spark):
     assert chance.sum() == pytest.approx(1)
 
 
+def test_bytes_are_predicted_from_the_words_before_and_from_rare_contexts(spark):
+    rng = random.Random(10)
+    pairs = ["red fox", "old cat", "big hen", "sad dog"]  # made up, like the word that only ten texts hold
+    docs = [(k, " ".join(rng.choice(pairs) for _ in range(50)) + " quzxj" * (k < 10), "x") for k in range(2000)]
+    docs += [(5000, "red fox old cat big hen", "x"), (5001, "red hen old fox big cat", "x"), (5002, "quzxj", "x"), (5003, "jxzuq", "x")]
+    table = spark.createDataFrame(docs, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.score for r in context_tree.score_texts(table, "text", F.col("doc_id") < 5000, "lang").collect()}
+    assert got[5000] > got[5001] + 3 and got[5002] > got[5003] + 3
+
+
+def test_scores_do_not_depend_on_what_is_sent_or_on_the_size_of_tasks(spark, monkeypatch, odd_docs):
+    scores = lambda: sorted((r.doc_id or 0, round(r.score, 6)) for r in context_tree.score_texts(
+        odd_docs.drop("size"), "text", F.col("doc_id") % 5 != 0, "source").collect())
+    whole = scores()
+    for name, value in (("COMMON_CODES", 50), ("COMMON", 20), ("BYTES", 1000), ("ROWS", 100)):
+        monkeypatch.setattr(context_tree, name, value)
+    assert scores() == whole
+
+
 def test_toxic_words_are_restored_and_caught(spark):
     rng = random.Random(7)
     bad = ["zorgul", "blenkot"]
