@@ -22,7 +22,7 @@ from logwatch.llm.small_world import SmallWorld
 THRESHOLD = 0.9
 SHARDS = 8
 BEAM = 16
-AUDITED = 512   # vectors of a shard whose exact links the search must find
+AUDITED = 512   # vectors of a shard, and slightly moved copies of them, whose exact links the search must find
 RECALL = 0.995
 SLACK = 1e-3    # what single precision may lose
 BLOCK = 1_024
@@ -33,11 +33,27 @@ def _rows(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def audited_beam(graph: SmallWorld, unit: np.ndarray, least: float) -> int:
-    """The first beam width, doubled from ``BEAM``, that finds enough of the exact links of some vectors."""
-    some = np.random.default_rng(2).permutation(len(unit))[:AUDITED]
-    exact = sum(int((unit[part] @ unit.T >= least).sum()) for part in np.array_split(some, len(some) // 64 + 1))
-    width = BEAM
-    while width < len(unit) and len(graph.within(unit[some], least, width)[0]) < RECALL * exact:
+    """The first beam width, doubled from ``BEAM``, that finds enough of the exact links of some queries.
+
+    Queries are stored vectors, whose matches with themselves do not count, and copies of them moved
+    half-way to the edge of what links, as vectors of other shards are: these have links even where
+    the shard has no near copies.
+    """
+    rng = np.random.default_rng(2)
+    some = rng.permutation(len(unit))[:AUDITED]
+    aside = rng.normal(size=(len(some), unit.shape[1]))
+    aside -= np.einsum("kd,kd->k", aside, unit[some])[:, None] * unit[some]
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    angle = np.arccos(np.clip(least, -1, 1)) / 2
+    moved = np.cos(angle) * unit[some] + np.sin(angle) * aside
+    moved /= np.linalg.norm(moved, axis=1, keepdims=True)
+    asked, own = np.concatenate([unit[some], moved]), np.concatenate([some, np.full(len(some), -1)])
+    links = lambda row, point: int((own[row] != point).sum())
+    exact, width = 0, BEAM
+    for part in np.array_split(np.arange(len(asked)), len(asked) // 64 + 1):
+        row, point = np.nonzero(asked[part] @ unit.T >= least)
+        exact += links(part[row], point)
+    while width < len(unit) and links(*graph.within(asked, least, width)) < RECALL * exact:
         width *= 2
     return width
 

@@ -209,6 +209,19 @@ def test_context_trees_are_a_distribution_near_the_source(spark):
     assert chance.sum() == pytest.approx(1)
 
 
+def test_beam_widens_when_only_self_matches_are_found():
+    class Narrow:
+        """Finds every vector itself, and others only with a wide beam."""
+
+        def within(self, asked, least, width):
+            row, point = np.nonzero(asked @ unit.T >= (least if width >= 64 else 0.99999))
+            return row, point
+
+    unit = np.random.default_rng(11).normal(size=(2000, 32))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    assert vectors.audited_beam(Narrow(), unit, 0.9) == 64
+
+
 def test_bytes_are_predicted_from_the_words_before_and_from_rare_contexts(spark):
     rng = random.Random(10)
     pairs = ["red fox", "old cat", "big hen", "sad dog"]  # made up, like the word that only ten texts hold
