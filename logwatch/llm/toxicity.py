@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from logwatch.llm.words import WordSums, labelled_sample, sigmoid, slices, with_scores
 
@@ -122,7 +123,8 @@ def _trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             codes = np.where(codes == 32, 0, np.where((codes >= 97) & (codes <= 122), codes - 96, 27))
             codes = codes[(codes > 0) | (np.roll(codes, 2) > 0) | (np.roll(codes, 1) > 0) | (np.roll(codes, -1) > 0)]
             counts += np.bincount((codes[:-2] * LETTERS + codes[1:-1]) * LETTERS + codes[2:], minlength=LETTERS**3)
-    yield pa.RecordBatch.from_arrays([pa.array([counts.tolist()], pa.list_(pa.int64()))], ["counts"])
+    seen = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["letters", "n"])
 
 
 def _key(word: str) -> int:
@@ -173,10 +175,14 @@ def fit_logistic(owner: np.ndarray, feature: np.ndarray, labels: np.ndarray, siz
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, wanted: Column, doc_id: str = "doc_id", text: str = "text",
                    label: str = "toxic", rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """Learns from at most ``rows`` labelled documents whose id meets ``wanted``; without any, all texts score 0.5."""
+    """Learns from documents whose id meets ``wanted``: letters from all, words from at most ``rows`` labelled ones.
+
+    Without labelled ones all texts score 0.5.
+    """
     sample = labelled_sample(docs, labels, doc_id, text, label, wanted, rows, "toxicity")
-    counts = [np.asarray(r.counts) for r in sample.mapInArrow(_trigrams, "counts array<long>").collect()]
-    letters = CharacterModel(np.sum(counts, 0) if counts else np.zeros(LETTERS**3))
+    counted = (docs.where(wanted).select(F.col(text).alias("text")).where("text IS NOT NULL")
+               .mapInArrow(_trigrams, "letters long, n long").groupBy("letters").agg(F.sum("n").alias("n")).toArrow())
+    letters = CharacterModel(np.bincount(counted.column("letters").to_numpy(), counted.column("n").to_numpy(), LETTERS**3))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

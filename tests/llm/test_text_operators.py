@@ -267,6 +267,8 @@ def test_toxic_words_are_restored_and_caught(spark):
     assert score[1] >= 0.5 > score[2] and score[3] == score[4] < 0.5
     held = [r for r in toxicity.score_toxicity(docs, model).collect() if r.doc_id % 5 == 0]
     assert np.mean([(r.toxicity >= 0.5) == (r.doc_id % 4 == 0) for r in held]) > 0.95
+    few = toxicity.train_toxicity(docs, marks.where("doc_id % 4 > 0"), F.col("doc_id") % 5 != 0)  # no label where z occurs
+    assert few.letters.log[0][0][26] > few.letters.log[0][0][17] + 3  # z begins words, q none
     none = toxicity.train_toxicity(docs.limit(0), marks, F.lit(True))
     assert {r.toxicity for r in toxicity.score_toxicity(asked, none).collect()} == {0.5}
 
