@@ -14,9 +14,11 @@ from logwatch.llm.language import predict_language, train_language
 from logwatch.llm.main_text import extract_main_text, train_labeller
 from logwatch.llm.mixing import mix_sources
 from logwatch.llm.quality import score_quality, train_quality
+from logwatch.llm.resampling import resample
 from logwatch.llm.rows import fold, word_count
 from logwatch.llm.sharding import shard_rows
 from logwatch.llm.simhash import near_duplicates
+from logwatch.llm.suffixes import without_repeated_strings
 from logwatch.llm.toxicity import score_toxicity, train_toxicity
 from logwatch.llm.vectors import link_vectors
 from logwatch.sources.files import read_table
@@ -97,3 +99,16 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return near_duplicates(docs, "doc_id", "text").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents drawn by how much their words resemble the benchmark's, with every document's weight and score."""
+    return resample(read_table(spark, data_dir, "documents").select("doc_id", "text"), read_table(spark, data_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every document that earlier documents hold in strings of 50 bytes, and a hash of what is left."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return without_repeated_strings(docs, texts=False).select(
+        F.col("id").alias("doc_id"), "n_bytes", F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["length"]).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
