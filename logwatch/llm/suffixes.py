@@ -24,7 +24,7 @@ from logwatch.llm.rows import saved
 
 LEAST = 50
 GRAM = 16          # bytes that mark a string
-PACK = 2**24       # bytes of text in a pack; a longer text is a pack of its own
+PACK = 2**23       # bytes of text in a pack; a longer text is a pack of its own
 STEP = 2**16       # strings marked at a time, so that the work stays in the processor's cache
 BUCKET = 200_000   # suffixes in a bucket, about
 SAMPLED = 8        # packs whose suffixes give the splitters
@@ -342,7 +342,7 @@ def _cut(least: int, texts: bool):
             some = marks.mark[~whole & (hit >> np.uint64(before) & np.uint64(1) == 1)] - before
             np.add.at(change, some, 1)
             np.add.at(change, some + least, -1)
-        covered = np.cumsum(change[:-1]) > 0
+        covered = np.cumsum(change[:-1], dtype=np.int32) > 0
         rows = {"id": pack.column("ids")[0].values, "n_bytes": pack.column("lengths")[0].values}
         spans, hashes, kept = [], [], []
         for a, b in zip(marks.starts, marks.ends):
