@@ -13,13 +13,17 @@ from __future__ import annotations
 import json
 import urllib.parse
 import urllib.request
+import uuid
 from collections import OrderedDict
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logwatch.session import materialize
+
 NO_LEVEL = -1
 
 
@@ -99,6 +103,26 @@ def lookup_levels(keys: DataFrame, key_col: str, client_factory: Callable[[], Ca
     return distinct.mapInPandas(ask_partition, "md5 STRING, safe_level INT, requests BIGINT, failures BIGINT")
 
 
+def lookup_missing(keys: DataFrame, key_col: str, client_factory: Callable[[], Callable[[str], tuple]],
+                   folder: str) -> DataFrame:
+    """The answers of a run that asks only for keys without a kept answer, as ``lookup_levels`` gives them.
+
+    ``<folder>/kept`` holds the successful answers of all runs; those of this run are added to it.
+    Failed requests are counted, not kept, so the next run asks for their keys again.
+    """
+    spark = keys.sparkSession
+    try:
+        kept = spark.read.parquet(f"{folder}/kept")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        kept = spark.createDataFrame([], "md5 STRING, safe_level INT")  # the first run
+    missing = keys.join(kept, keys[key_col] == kept["md5"], "left_anti")
+    answers = materialize(lookup_levels(missing, key_col, client_factory), f"{folder}/answers-{uuid.uuid4().hex[:12]}")
+    answers.where("requests > failures").select("md5", "safe_level").write.mode("append").parquet(f"{folder}/kept")
+    return answers
+
+
 def enrich_with_lookup(events: DataFrame, client_factory, key_col: str = "SubFileMd5") -> DataFrame:
     """Events with a file hash, with the looked-up level (one lookup per distinct hash)."""
     levels = lookup_levels(events, key_col, client_factory).select("md5", "safe_level")

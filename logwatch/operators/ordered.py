@@ -29,7 +29,7 @@ _MICROS = 1_000_000
 CHUNK_SECONDS = 10
 
 
-def _chunk(time_col: str, chunk_seconds: int) -> Column:
+def time_chunk(time_col: str, chunk_seconds: int) -> Column:
     return F.floor(F.unix_micros(F.col(time_col)) / F.lit(chunk_seconds * _MICROS))
 
 
@@ -55,7 +55,7 @@ def exclusive_running_count(df: DataFrame, keys: Sequence[str], time_col: str,
     """
     keys = list(keys)
     ones = flag.cast("long") if flag is not None else F.lit(1).cast("long")
-    d = df.withColumn("__at", place(keys, _chunk(time_col, chunk_seconds))).withColumn("__one", ones)
+    d = df.withColumn("__at", place(keys, time_chunk(time_col, chunk_seconds))).withColumn("__one", ones)
     within_w = Window.partitionBy("__at").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("__within", F.coalesce(F.sum("__one").over(within_w), F.lit(0)))
     totals = d.groupBy("__at").agg(F.sum("__one").alias("__total"))
@@ -78,7 +78,7 @@ def prior_max(df: DataFrame, arrival_col: str, value_col: str, out: str,
     other.  Rows are first reduced to one per distinct arrival time.
     """
     per_arrival = (df.groupBy(arrival_col).agg(F.max(value_col).alias("__m"))
-                   .withColumn("__chunk", _chunk(arrival_col, chunk_seconds)))
+                   .withColumn("__chunk", time_chunk(arrival_col, chunk_seconds)))
     within_w = (Window.partitionBy("__chunk").orderBy(arrival_col)
                 .rowsBetween(Window.unboundedPreceding, -1))
     per_arrival = per_arrival.withColumn("__within", F.max("__m").over(within_w))

@@ -15,8 +15,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwatch.operators.alerts import alert_json, stable_alert_id, stamp_fields, stamped_alerts
@@ -42,14 +43,20 @@ def enabled_sql_rules(rules: DataFrame) -> list:
             .select("rule_id", "rule_name", "rule_sql").orderBy("rule_id").collect())
 
 
-ALERT_SCHEMA = "rule_id BIGINT, rule_name STRING, alert STRING"
 FAILURE_SCHEMA = "rule_id BIGINT, rule_name STRING, error STRING"
 
 
+def alert_column(result: DataFrame) -> list[Column]:
+    return [alert_json(result).alias("alert")]
+
+
 def run_sql_rules(spark: SparkSession, events: DataFrame, rules: DataFrame,
-                  failures: list | None = None, work_dir: str | None = None) -> DataFrame:
+                  failures: list | None = None, work_dir: str | None = None,
+                  columns: Callable[[DataFrame], list[Column]] = alert_column, schema: str = "alert STRING") -> DataFrame:
     """rule_id, rule_name, alert for every result row of every enabled SQL rule.
 
+    ``columns`` makes other columns than the alert from a rule's result; ``schema`` describes them.
+
     A rule that fails to plan is skipped and reported in ``failures``.  With
     ``work_dir``, each rule also runs on its own and writes its alerts there, so a
     rule that fails while running is reported too and stops no other rule.
@@ -61,7 +68,7 @@ def run_sql_rules(spark: SparkSession, events: DataFrame, rules: DataFrame,
             res = spark.sql(f"SELECT * FROM (\n{r.rule_sql.strip().rstrip(';')}\n)")  # a command fails here
             res.schema  # analysis errors surface here
             part = res.select(F.lit(r.rule_id).cast("bigint").alias("rule_id"),
-                              F.lit(r.rule_name).alias("rule_name"), alert_json(res).alias("alert"))
+                              F.lit(r.rule_name).alias("rule_name"), *columns(res))
             if work_dir is not None:
                 part = materialize(part, f"{work_dir}/rule_id={r.rule_id}")
         except Exception as e:  # a broken rule stops no other rule
@@ -71,7 +78,7 @@ def run_sql_rules(spark: SparkSession, events: DataFrame, rules: DataFrame,
             continue
         parts.append(part)
     if not parts:
-        return spark.createDataFrame([], ALERT_SCHEMA)
+        return spark.createDataFrame([], f"rule_id BIGINT, rule_name STRING, {schema}")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
