@@ -117,14 +117,14 @@ def split_decoded(df: DataFrame, columns: list[Column], reason: Column,
 
 
 def decode_flat(wire: DataFrame, schema: T.StructType, value_col: str = "value",
-                keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-    """Flat agent-log JSON into the columns of ``schema`` (event_time from ``event_timestamp``)."""
-    renames = {"event_time": "event_timestamp"}
+                keep: Sequence[str] = (), time_field: str = "event_timestamp") -> tuple[DataFrame, DataFrame]:
+    """Flat agent-log JSON into the columns of ``schema`` (event_time from the wire's ``time_field``)."""
+    renames = {"event_time": time_field}
     wire_names = [renames.get(f.name, f.name) for f in schema.fields]
     staged = wire.withColumn("__text", utf8_text(F.col(value_col)))
     staged = bind(staged, "__p", parse_object(F.col("__text"), wire_names))
     cols, bad = _typed_fields(F.col("__p"), schema, wire_names)
-    base = message_reason(F.col(value_col), True, F.col("__text"), F.col("__p.event_timestamp"),
+    base = message_reason(F.col(value_col), True, F.col("__text"), F.col("__p").getField(time_field),
                           F.col("__p").isNotNull())
     staged = staged.withColumn("__base", base)
     reason = F.when(F.col("__base") != "ok", F.col("__base")).when(bad, F.lit("bad_value")).otherwise(F.lit("ok"))

@@ -28,8 +28,8 @@ def publish_stream(df: DataFrame, target: str, checkpoint: str, bootstrap_server
 
 
 def publish(df: DataFrame, target: str, bootstrap_servers: str | None = None) -> None:
-    """Publish a batch of rows' ``value`` column to a topic or append it to a topic folder."""
-    out = df.select("value")
+    """Publish a batch of rows' ``value`` column, and their ``key`` if they have one, to a topic or append it to a topic folder."""
+    out = df.select(*[c for c in ("key", "value") if c in df.columns])
     if bootstrap_servers:
         out.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers) \
             .option("topic", target).save()
