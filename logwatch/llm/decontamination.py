@@ -5,7 +5,8 @@ word shingles, however long the document is.  Items are partitioned by size, and
 represented by its smallest shingle hashes.  A document can lack at most a share
 ``1 - threshold`` of an item's shingles, so a signature one longer than that share of the
 partition's largest size always meets the document: the search misses nothing.  Documents that
-hold a signature hash are then compared with the item shingle by shingle.
+hold a signature hash are then compared with the item shingle by shingle.  Only shingles that an
+item has leave the scan of the documents; the texts themselves never move.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ def shingle_hashes(text: Column) -> Column:
 
 
 def shingles(text: Column) -> Column:
-    return F.array_distinct(_shingled(text, lambda w, i: F.concat_ws(" ", *[F.get(w, i + k) for k in range(SHINGLE)])))
+    return _shingled(text, lambda w, i: F.concat_ws(" ", *[F.get(w, i + k) for k in range(SHINGLE)]))
 
 
 def text_key(text: Column) -> Column:
@@ -63,14 +64,15 @@ def find_items(docs: DataFrame, items: DataFrame, text: str = "text", item_id: s
     signatures = item_signatures(items, item_id, item_text, threshold)
     hashes = docs.select(text_key(F.col(text)).alias("_key"), F.explode(shingle_hashes(F.col(text))).alias("_hash"))
     pairs = saved(hashes.join(signatures, "_hash").select("_key", "_item").distinct(), "benchmark-candidates")
-    candidates = (docs.select(text_key(F.col(text)).alias("_key"), F.col(text).alias("_text"))
-                  .join(pairs.select("_key").distinct(), "_key", "left_semi").dropDuplicates(["_key"])
-                  .select("_key", shingles(F.col("_text")).alias("_held")))
-    wanted = items.select(F.col(item_id).alias("_id"), shingles(F.col(item_text)).alias("_wanted"))
-    share = F.size(F.array_intersect("_wanted", "_held")) / F.size("_wanted")
-    return (pairs.join(candidates, "_key").join(wanted, F.col("_item").eqNullSafe(F.col("_id")))
-            .where(F.size("_wanted") > 0).withColumn("_share", share).where(F.col("_share") >= threshold)
-            .groupBy(F.col("_key").alias("text_key"), F.col("_item").alias("item_id"))
+    wanted = (items.select(F.col(item_id).alias("_id"), text_key(F.col(item_text)).alias("_of"),
+                           F.array_distinct(shingles(F.col(item_text))).alias("_all")).distinct()
+              .select("_id", "_of", F.size("_all").alias("_size"), F.explode("_all").alias("_shingle")))
+    held = (docs.select(text_key(F.col(text)).alias("_key"), F.explode(shingles(F.col(text))).alias("_shingle"))
+            .join(wanted, "_shingle").distinct())
+    share = F.count(F.lit(1)) / F.col("_size")
+    return (held.join(pairs, (held["_key"] == pairs["_key"]) & held["_id"].eqNullSafe(pairs["_item"]), "left_semi")
+            .groupBy("_key", "_id", "_of", "_size").agg(share.alias("_share")).where(F.col("_share") >= threshold)
+            .groupBy(F.col("_key").alias("text_key"), F.col("_id").alias("item_id"))
             .agg(F.max("_share").alias("containment")))
 
 
