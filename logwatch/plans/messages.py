@@ -2,6 +2,7 @@
 
 * ``wire_dead_letters``: every message that cannot be decoded, with the reason.
 * ``unified_wire_events``: all others as one event table, whatever the format.
+* ``wire_landing_flat``: the flat messages as the landed event table.
 * ``declared_table_from_start_time``: a topic read from a start time that a configuration file sets.
 * ``event_replay_to_topic``: landed events as agent messages, to try new rules on past data.
 """
@@ -20,9 +21,9 @@ from logwatch.session import new_work_dir
 from logwatch.sinks.topics import publish
 from logwatch.sources.declared import open_table, parse_config
 from logwatch.sources.files import read_table
-from logwatch.sources.topics import once_per_message, recorded_topic
-from logwatch.streaming.incremental import drain
-from logwatch.streaming.landing import land_decoded, start_landing
+from logwatch.sources.topics import recorded_topic
+from logwatch.streaming.landing import land_decoded
+from logwatch.streaming.once import land_once
 
 MESSAGE = ("topic", "kafka_partition", "kafka_offset")
 SLICE_ROWS = 50_000_000
@@ -50,22 +51,29 @@ def decoded_topics(spark: SparkSession, data_dir: str, streaming: bool) -> tuple
 def wire_dead_letters(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """topic, kafka_partition, kafka_offset, broker_time, value, reason of every rejected message, once.
 
-    The table stays in ``<folder>/dead_letters``; a later run with the same folder adds only new messages.
+    The table stays in the folder; a later run with the same folder adds only new messages.
     """
-    work = folder or new_work_dir(spark, "wire_dead_letters")
     _events, bad = decoded_topics(spark, data_dir, streaming=True)
     reason = F.when(F.col("reason") == "bad_value", "wrong_type").otherwise(F.col("reason"))
-    letters = once_per_message(bad).select(*MESSAGE, "broker_time", "value", reason.alias("reason"))
-    drain(start_landing(letters, work, "dead_letters"))
-    return spark.read.schema(letters.schema).parquet(f"{work}/dead_letters")
+    return land_once(bad.select(*MESSAGE, "broker_time", "value", reason.alias("reason")),
+                     folder or new_work_dir(spark, "wire_dead_letters"))
 
 
 def unified_wire_events(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """One row per decodable message of any format; the table stays in ``<folder>/events``."""
-    work = folder or new_work_dir(spark, "unified_wire_events")
-    events = once_per_message(decoded_topics(spark, data_dir, streaming=True)[0])
-    drain(start_landing(events, work, "events"))
-    return spark.read.schema(events.schema).parquet(f"{work}/events")
+    """One row per decodable message of any format; the table stays in the folder and grows with later runs."""
+    events, _bad = decoded_topics(spark, data_dir, streaming=True)
+    return land_once(events, folder or new_work_dir(spark, "unified_wire_events"))
+
+
+def wire_landing_flat(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The 69 event columns of every decodable agent_flat message, once, with its topic, partition and offset.
+
+    The table stays in ``<folder>/rows``, undecodable messages in ``<folder>/quarantine``.
+    """
+    work = folder or new_work_dir(spark, "wire_landing_flat")
+    rows, bad = decode_flat(recorded_topic(spark, data_dir, "agent_flat", streaming=True), FLAT_SCHEMA, keep=MESSAGE)
+    land_once(bad, f"{work}/quarantine")
+    return land_once(rows, f"{work}/rows")
 
 
 def declared_table_from_start_time(spark: SparkSession, data_dir: str, config: str | None = None,

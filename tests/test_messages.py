@@ -8,6 +8,7 @@ from importlib import resources
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from conftest import data_root, rows_of_duckdb, rows_of_spark
 from logwatch.operators.decode import decode_flat
@@ -15,6 +16,8 @@ from logwatch.plans import messages
 from logwatch.schemas import FLAT_SCHEMA
 from logwatch.sources.files import read_table
 from logwatch.sources.topics import recorded_topic
+from logwatch.streaming.incremental import drain
+from logwatch.streaming.once import landing_once_job
 
 
 @pytest.fixture(params=["sf0.01", "odd"])
@@ -57,6 +60,27 @@ def test_every_message_is_an_event_or_a_dead_letter(spark, data_dir):
         assert r.Type == (int(kind) if kind not in (None, {}) and str(kind).lstrip("-").isdigit() else None)
 
 
+def test_flat_messages_land_once(spark, data_dir, tmp_path):
+    rows = messages.wire_landing_flat(spark, data_dir, str(tmp_path))
+    want, bad = decode_flat(recorded_topic(spark, data_dir, "agent_flat"), FLAT_SCHEMA, keep=messages.MESSAGE)
+    assert rows_of_spark(rows) == rows_of_spark(want.distinct())
+    assert spark.read.parquet(str(tmp_path / "quarantine" / "out")).count() == bad.distinct().count()
+
+
+def test_redelivered_messages_are_dropped_across_batches(spark, tmp_path):
+    schema = "topic string, kafka_partition int, kafka_offset long, value string"
+    batches = [[0, 1, 2, 2, 70_000], [1, 4, 5, 70_000, 70_001], [3, 0, 5, 200_000], [0, 1]]
+    job = landing_once_job(str(tmp_path / "job"), spark.createDataFrame([], schema).schema)
+    for n, offsets in enumerate(batches):
+        (spark.createDataFrame([(t, 0, o, f"{t}{o}") for t in "ab" for o in offsets], schema).coalesce(1)
+         .write.parquet(str(tmp_path / f"in/part={n}")))
+        drain(job.start(spark.readStream.schema(schema).parquet(str(tmp_path / "in/part=*"))))
+    got = sorted(r.value for r in job.output(spark).collect())
+    assert got == sorted(f"{t}{o}" for t in "ab" for o in {o for b in batches for o in b})
+    seen = sorted(tuple(r)[2:] for r in job.current_state(spark).where("topic = 'a'").collect())
+    assert seen == [(0, 0, 5), (1, 70_000, 70_001), (3, 200_000, 200_000)]
+
+
 @pytest.mark.parametrize("mode", ["batch", "streaming"])
 @pytest.mark.parametrize("start", ["2026-03-09T00:00:00Z", "2020-01-01T00:00:00Z", "2030-01-01T00:00:00Z"])
 def test_declared_table_starts_at_its_time(spark, data_dir, mode, start):
@@ -70,7 +94,6 @@ def test_declared_table_starts_at_its_time(spark, data_dir, mode, start):
     for partition, offset in first.items():
         cond = cond | ((F.col("kafka_partition") == partition) & (F.col("kafka_offset") >= offset))
     columns = ["Mid", "Tag", "SubFilePath", "EventId", "event_time"]
-    from pyspark.sql.types import StructType
     want, _ = decode_flat(wire.where(cond), StructType([FLAT_SCHEMA[c] for c in columns]))
     assert got == rows_of_spark(want)
     assert bool(got) == (start < "2030")
