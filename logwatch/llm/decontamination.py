@@ -25,19 +25,38 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def _shingled(text: Column, one) -> Column:
-    """``one(words, i)`` for every shingle start; the words are bound once, not once a shingle."""
-    starts = lambda w: F.when(F.size(w) >= SHINGLE, F.sequence(F.lit(0), F.size(w) - SHINGLE))
-    each = F.transform(F.array(words(text)), lambda w: F.transform(starts(w), lambda i: one(w, i)))
-    return F.coalesce(F.get(each, F.lit(0)), F.array())
+def _hashed(w: Column, i: Column, n: int) -> Column:
+    return F.xxhash64(*[F.get(w, i + k) for k in range(n)])
 
 
-def shingle_hashes(text: Column) -> Column:
-    return _shingled(text, lambda w, i: F.xxhash64(*[F.get(w, i + k) for k in range(SHINGLE)]))
+def _joined(w: Column, i: Column, n: int) -> Column:
+    return F.concat_ws(" ", *[F.get(w, i + k) for k in range(n)])
 
 
-def shingles(text: Column) -> Column:
-    return _shingled(text, lambda w, i: F.concat_ws(" ", *[F.get(w, i + k) for k in range(SHINGLE)]))
+def _runs(w: Column, n: int, one) -> Column:
+    """``one(words, start, n)`` of every run of ``n`` words; null if there is none."""
+    return F.when(F.size(w) >= n, F.transform(F.sequence(F.lit(0), F.size(w) - n), lambda i: one(w, i, n)))
+
+
+def _of_words(text: Column, runs) -> Column:
+    """``runs(words)``, with the words bound once and not once a run; an empty array instead of null."""
+    return F.coalesce(F.get(F.transform(F.array(words(text)), runs), F.lit(0)), F.array())
+
+
+def item_shingles(text: Column, one) -> Column:
+    """Shingles of an item: runs of five words, or all its words if it has fewer."""
+    return _of_words(text, lambda w: F.coalesce(*[_runs(w, n, one) for n in range(SHINGLE, 0, -1)]))
+
+
+def text_shingles(text: Column, one, lengths: list[int]) -> Column:
+    """Runs of each of ``lengths`` words in a text."""
+    return _of_words(text, lambda w: F.concat(*[F.coalesce(_runs(w, n, one), F.array()) for n in lengths]))
+
+
+def shingle_lengths(items: DataFrame, text: str) -> list[int]:
+    """The lengths of the items' shingles: at most five numbers, and only five where no item is shorter."""
+    length = F.least(F.size(words(F.col(text))), F.lit(SHINGLE)).alias("n")
+    return sorted(r.n for r in items.select(length).where("n > 0").distinct().collect()) or [SHINGLE]
 
 
 def text_key(text: Column) -> Column:
@@ -47,7 +66,7 @@ def text_key(text: Column) -> Column:
 
 def item_signatures(items: DataFrame, item_id: str, text: str, threshold: float = THRESHOLD) -> DataFrame:
     """``_item``, ``_hash``: the smallest shingle hashes of each item, as many as its size partition needs."""
-    hashes = F.array_sort(F.array_distinct(shingle_hashes(F.col(text))))
+    hashes = F.array_sort(F.array_distinct(item_shingles(F.col(text), _hashed)))
     sized = items.select(F.col(item_id).alias("_item"), hashes.alias("_all")).where(F.size("_all") > 0)
     largest = F.pow(F.lit(2), F.ceil(F.log2(F.size("_all").cast("double"))))
     length = F.floor((1 - threshold) * largest + 1e-9).cast("int") + 1
@@ -58,16 +77,18 @@ def find_items(docs: DataFrame, items: DataFrame, text: str = "text", item_id: s
                item_text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """``text_key``, ``item_id``, ``containment`` of every distinct text that holds an item.
 
-    Texts and items of fewer than five words hold nothing and are found nowhere; null texts count
-    as empty.  Items that share an id are searched one by one, and the largest containment stays.
+    An item of fewer than five words is found where its words follow one another.  Texts without
+    words hold nothing, items without words are found nowhere, and null texts count as empty.  Items
+    that share an id are searched one by one, and the largest containment stays.
     """
+    lengths = shingle_lengths(items, item_text)
     signatures = item_signatures(items, item_id, item_text, threshold)
-    hashes = docs.select(text_key(F.col(text)).alias("_key"), F.explode(shingle_hashes(F.col(text))).alias("_hash"))
+    hashes = docs.select(text_key(F.col(text)).alias("_key"), F.explode(text_shingles(F.col(text), _hashed, lengths)).alias("_hash"))
     pairs = saved(hashes.join(signatures, "_hash").select("_key", "_item").distinct(), "benchmark-candidates")
     wanted = (items.select(F.col(item_id).alias("_id"), text_key(F.col(item_text)).alias("_of"),
-                           F.array_distinct(shingles(F.col(item_text))).alias("_all")).distinct()
+                           F.array_distinct(item_shingles(F.col(item_text), _joined)).alias("_all")).distinct()
               .select("_id", "_of", F.size("_all").alias("_size"), F.explode("_all").alias("_shingle")))
-    held = (docs.select(text_key(F.col(text)).alias("_key"), F.explode(shingles(F.col(text))).alias("_shingle"))
+    held = (docs.select(text_key(F.col(text)).alias("_key"), F.explode(text_shingles(F.col(text), _joined, lengths)).alias("_shingle"))
             .join(wanted, "_shingle").distinct())
     share = F.count(F.lit(1)) / F.col("_size")
     return (held.join(pairs, (held["_key"] == pairs["_key"]) & held["_id"].eqNullSafe(pairs["_item"]), "left_semi")

@@ -30,20 +30,25 @@ def normal(word: str) -> str:
     return word.lower().strip(EDGES)
 
 
+def log_shares(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Log frequencies of rows of counts by language; what a language lacks has the same one in all of them."""
+    return np.log(counts / np.maximum(totals, 1) + 0.1 / max(1, totals.max())).astype(np.float32)
+
+
 class LanguageModel:
-    """Log frequencies by language of words and of hashed n-grams."""
+    """Log frequencies by language of words and of hashed n-grams.
+
+    ``totals`` are each language's words, ``words`` the counts of known ones, ``parts`` for each length
+    the counts by bucket of the n-grams of all words.
+    """
 
-    def __init__(self, languages: list[str], counts: dict[str, np.ndarray]) -> None:
-        self.languages, words = languages, list(counts)
-        table = np.array([counts[w] for w in words], float).reshape(-1, len(languages))
+    def __init__(self, languages: list[str], totals: np.ndarray, words: dict[str, np.ndarray],
+                 parts: dict[int, np.ndarray]) -> None:
+        self.languages = languages
         self.rows = {w: k for k, w in enumerate(words)}
-        self.words = np.log((table + 0.1) / (table.sum(0) + 0.1 * max(1, len(words)))).astype(np.float32)
-        self.parts, self.seen = {}, {}
-        for n, owner, hashed in ngrams(words, LENGTHS):
-            bucket = (hashed % np.uint64(BUCKETS)).astype(np.int64)
-            part = np.stack([np.bincount(bucket, table[owner, k], BUCKETS) for k in range(len(languages))], 1)
-            self.seen[n] = part.sum(1) > 0
-            self.parts[n] = np.log((part + 0.1) / (part.sum(0) + 0.1 * BUCKETS)).astype(np.float32)
+        self.words = log_shares(np.array(list(words.values()), float).reshape(-1, len(languages)), totals)
+        self.seen = {n: part.sum(1) > 0 for n, part in parts.items()}
+        self.parts = {n: log_shares(part, part.sum(0)) for n, part in parts.items()}
 
     def _values(self, words: list[str]) -> np.ndarray:
         plain = [normal(w) for w in words]
@@ -87,7 +92,8 @@ def train_language(docs: DataFrame, wanted: Column, text: str = "text", lang: st
                    rows: int = ROWS_PER_LANGUAGE) -> LanguageModel | NoLanguage:
     """Learns from at most ``rows`` documents of each non-null language among those that meet ``wanted``.
 
-    Documents are picked by the hash of their id.  Rows without text or language teach nothing.
+    Documents are picked by the hash of their id.  Rows without text or language teach nothing.  Only
+    words seen ``LEAST_COUNT`` times are known as such; n-grams are counted over all words.
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, Counter] = {}
@@ -98,6 +104,17 @@ def train_language(docs: DataFrame, wanted: Column, text: str = "text", lang: st
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(words), pa.string()), pa.array(list(words), pa.string()),
                                               pa.array(list(words.values()), pa.int64())], ["lang", "word", "n"])
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, own = np.unique(np.array(batch.column("lang").to_pylist(), object), return_inverse=True)
+            weight = batch.column("n").to_numpy()
+            for n, owner, hashed in ngrams(batch.column("word").to_pylist(), LENGTHS):
+                cell, at = np.unique(own[owner] * BUCKETS + (hashed % np.uint64(BUCKETS)).astype(np.int64), return_inverse=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(names[cell // BUCKETS], pa.string()), pa.array(np.full(len(cell), n, np.int32)),
+                     pa.array((cell % BUCKETS).astype(np.int32)),
+                     pa.array(np.bincount(at, weight[owner], len(cell)).astype(np.int64))], ["lang", "length", "bucket", "n"])
+
     usable = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull() & wanted)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     picked = saved(usable.select(F.col(lang).alias("lang"), F.col(doc_id).alias("id")).distinct()
@@ -105,15 +122,22 @@ def train_language(docs: DataFrame, wanted: Column, text: str = "text", lang: st
                    "language-picked")
     sample = (usable.select(F.col(lang).alias("lang"), F.col(doc_id).alias("id"), F.col(text).alias("text"))
               .join(picked, ["lang", "id"], "left_semi").select("lang", "text"))
-    words = sample.mapInArrow(counted, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    known = words.where(F.col("n") >= LEAST_COUNT).toArrow()
-    names = sorted(set(known.column("lang").to_pylist()))
-    if not names:
+    words = saved(sample.mapInArrow(counted, "lang string, word string, n long").groupBy("lang", "word")
+                  .agg(F.sum("n").alias("n")), "language-words")
+    totals = {r.lang: r.n for r in words.groupBy("lang").agg(F.sum("n").alias("n")).orderBy("lang").collect()}
+    if not totals:
         return NoLanguage()
-    place, counts = {name: k for k, name in enumerate(names)}, {}
-    for name, word, n in zip(*(c.to_pylist() for c in known.columns)):
-        counts.setdefault(word, np.zeros(len(names)))[place[name]] = n
-    return LanguageModel(names, counts)
+    place, known = {name: k for k, name in enumerate(totals)}, {}
+    for name, word, n in zip(*(c.to_pylist() for c in words.where(F.col("n") >= LEAST_COUNT).toArrow().columns)):
+        known.setdefault(word, np.zeros(len(place)))[place[name]] = n
+    parts = {n: np.zeros((BUCKETS, len(place)), np.float32) for n in LENGTHS}
+    cells = (words.mapInArrow(cut, "lang string, length int, bucket int, n long").groupBy("length", "lang", "bucket")
+             .agg(F.sum("n").alias("n")).toArrow())  # at most ``BUCKETS`` rows for each language and length
+    own = np.array([place[name] for name in cells.column("lang").to_pylist()], np.int64)
+    length, bucket, n = (cells.column(c).to_numpy() for c in ("length", "bucket", "n"))
+    for k in LENGTHS:
+        parts[k][bucket[length == k], own[length == k]] = n[length == k]
+    return LanguageModel(list(totals), np.array(list(totals.values()), float), known, parts)
 
 
 def predict_language(df: DataFrame, model: LanguageModel | NoLanguage, text: str = "text", name: str = "lang_pred",

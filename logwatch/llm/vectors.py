@@ -20,7 +20,8 @@ from logwatch.llm.rows import packed, saved, unpacked
 from logwatch.llm.small_world import SmallWorld
 
 THRESHOLD = 0.9
-SHARDS = 8
+SHARDS = 8        # at least
+NUMBERS = 2**23   # vector components that a shard holds, about; larger tables have more shards
 BEAM = 16
 AUDITED = 512   # vectors of a shard, and slightly moved copies of them, whose exact links the search must find
 RECALL = 0.995
@@ -96,7 +97,13 @@ def _search(least: float):
     return run
 
 
-def link_vectors(df: DataFrame, vec_id: str, vector: str, threshold: float = THRESHOLD, shards: int = SHARDS) -> DataFrame:
+def shard_count(distinct: DataFrame) -> int:
+    """Shards that keep what one task holds the same however many vectors there are."""
+    numbers = distinct.agg(F.sum(F.size("vector"))).first()[0] or 0
+    return max(SHARDS, -(-numbers // NUMBERS))
+
+
+def link_vectors(df: DataFrame, vec_id: str, vector: str, threshold: float = THRESHOLD, shards: int | None = None) -> DataFrame:
     """Adds ``n_links``, ``component_id`` and ``kept`` to every row.
 
     ``n_links`` counts the other rows with a cosine of at least ``threshold``, ``component_id`` is the
@@ -104,6 +111,7 @@ def link_vectors(df: DataFrame, vec_id: str, vector: str, threshold: float = THR
     or zero, or hold null or non-finite numbers, link with nothing, and vectors of different lengths
     not with each other.  Rows without an id take part, but give a component no id unless all its
     rows lack one; then ``kept`` is false.  Added columns replace input columns of the same name.
+    ``shards`` is worked out from the size of the table if not given.
     """
     columns = df.columns
     v = F.col("row").getField(vector).cast("array<double>")
@@ -115,6 +123,7 @@ def link_vectors(df: DataFrame, vec_id: str, vector: str, threshold: float = THR
     distinct = saved(rows.where("vector IS NOT NULL").groupBy("vector").agg(F.count(F.lit(1)).alias("copies"),
                                                                             F.min(mine).alias("least"))
                      .withColumn("id", F.monotonically_increasing_id()), "distinct-vectors")
+    shards = shards or shard_count(distinct)
     asked = distinct.select("id", "vector", "copies", F.size("vector").alias("size"))
     home = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
     dealt = (asked.select("*", home.alias("shard"), F.lit(0).alias("query")).unionByName(

@@ -96,14 +96,21 @@ def test_items_found_exactly_where_contained(spark):
             words[2:2] = own
         docs.append((k % 110, " ".join(words).upper() if k % 5 == 0 else ", ".join(words)))
     docs.append((None, None))
-    shingled = lambda t: (lambda w: {tuple(w[i:i + 5]) for i in range(len(w) - 4)})((t or "").lower().replace(",", "").split())
-    want = {(d, i) for d, t in docs for i, u in items
-            if shingled(u) and len(shingled(u) & shingled(t)) >= 0.8 * len(shingled(u))}
+    plain = lambda t: (t or "").lower().replace(",", "").split()
+    runs = lambda w, n: {tuple(w[i:i + n]) for i in range(len(w) - n + 1)} if n else set()
+
+    def holds(text, item):
+        n = min(5, len(plain(item)))
+        own = runs(plain(item), n)
+        return bool(own) and len(own & runs(plain(text), n)) >= 0.8 * len(own)
+
+    want = {(d, i) for d, t in docs for i, u in items if holds(t, u)}
     table = spark.createDataFrame(docs, "doc_id long, text string")
     bench = spark.createDataFrame(items, "item_id long, text string")
     got = {(r.doc_id, r.item_id) for r in decontamination.contaminated_documents(table, bench).collect()}
     assert got == want and len(want) > 20
-    dirty = {t for d, t in docs for i, u in items if shingled(u) and len(shingled(u) & shingled(t)) >= 0.8 * len(shingled(u))}
+    assert {len(plain(u)) for _, i in want for k, u in items if k == i} >= {3, 5, 9}
+    dirty = {t for _, t in docs for _, u in items if holds(t, u)}
     assert decontamination.without_items(table, bench).count() == sum(t not in dirty for _, t in docs)
 
 
@@ -186,6 +193,14 @@ def test_vectors_link_as_exact_cosines_do(spark):
     assert all(got[k].n_links == 0 and got[k].component_id == k and got[k].kept for k in range(702, 708))
 
 
+def test_shards_of_vectors_grow_with_the_table(spark, monkeypatch):
+    table = spark.createDataFrame([([float(k), 1.0],) for k in range(100)], "vector array<double>")
+    assert vectors.shard_count(table) == vectors.SHARDS
+    monkeypatch.setattr(vectors, "NUMBERS", 10)
+    assert vectors.shard_count(table) == 20
+    assert vectors.shard_count(table.limit(0)) == vectors.SHARDS
+
+
 def test_context_trees_are_a_distribution_near_the_source(spark):
     rng = random.Random(6)
     parts = ["ka", "lo", "mi", "tor", "shen"]
@@ -293,6 +308,18 @@ def test_quality_and_language_on_held_out_texts(spark):
     assert all(0 <= r.quality <= 1 for r in quality.score_quality(odd, model).collect())
 
 
+def test_languages_are_learned_from_words_seen_once(spark):
+    """A small language written without spaces beside a large one, both made up for the test."""
+    rng = random.Random(9)
+    rows = [(k, sentence(rng, 40, "abcdefg"), "large") for k in range(400)]
+    parts = sentence(rng, 40, "mnopqrs").split()
+    rows += [(k, "".join(rng.choices(parts, k=15)), "small") for k in range(400, 420)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    learned = language.train_language(docs, F.col("doc_id") % 4 != 0)
+    held = [r for r in language.predict_language(docs, learned).collect() if r.doc_id % 4 == 0]
+    assert all(r.lang_pred == r.lang for r in held) and len({r.lang for r in held}) == 2
+
+
 def test_blocks_of_broken_pages():
     texts = lambda page: [b.text for b in read_blocks(page)]
     assert texts("<p>one <b>bold</b>\n  text<p>two &amp; three<script>var a='</p>';</script><li>four") == [
