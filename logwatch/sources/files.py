@@ -10,6 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: A stream reads what has piled up in micro-batches of about this size, so none grows with the backlog.
+BATCH_BYTES = 2**37
+
+
+def batch_limit(max_files: int | None, max_bytes: int) -> dict[str, int]:
+    """The reader option that bounds a micro-batch, by files if their number is given."""
+    return {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": max_bytes}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """A table with its later increments, each a file or a folder of files."""
@@ -30,7 +38,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The same table replayed as a file stream.
 
     The schema is taken from the file footer, never inferred from rows.  Later
@@ -39,9 +47,7 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str,
     """
     path = table_path(data_dir, name)
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _ltz_timestamps(reader.parquet(path))
+    return _ltz_timestamps(reader.options(**batch_limit(max_files_per_trigger, batch_bytes)).parquet(path))
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
@@ -66,9 +72,7 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     return spark.readStream.format("socket").option("host", host).option("port", port).load()
 
 
-def read_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                      batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Text files in a folder read as a stream of lines: ``value STRING``."""
-    reader = spark.readStream.format("text")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(path)
+    return spark.readStream.format("text").options(**batch_limit(max_files_per_trigger, batch_bytes)).load(path)

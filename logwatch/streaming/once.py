@@ -7,7 +7,7 @@ rewrites this small table instead of remembering every message.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,3 +48,9 @@ def landing_once_job(work_dir: str, schema: T.StructType) -> IncrementalJob:
 def land_once(stream: DataFrame, folder: str) -> DataFrame:
     """Everything available of a stream, each message once; a later call with the same folder adds what is new."""
     return run_to_end(landing_once_job(folder, stream.schema), stream)
+
+
+def landed_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """What ``land_once`` has put in a folder, as a stream for a further job; later landings are its new input."""
+    path = f"{folder}/out"
+    return spark.readStream.schema(spark.read.parquet(path).schema).parquet(path).drop("batch")

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from conftest import data_root, rows_of_duckdb, rows_of_spark
-from logwatch.operators.decode import decode_flat
-from logwatch.plans import messages
-from logwatch.schemas import FLAT_SCHEMA
-from logwatch.sources.files import read_table
+from logwatch.operators.decode import decode_flat, decode_nested
+from logwatch.plans import alerts, messages, wire
+from logwatch.schemas import FLAT_SCHEMA, NESTED_PAYLOAD_SCHEMA
+from logwatch.sources.files import read_table, read_table_stream
 from logwatch.sources.topics import recorded_topic
 from logwatch.streaming.incremental import drain
 from logwatch.streaming.once import landing_once_job
@@ -67,6 +67,43 @@ def test_flat_messages_land_once(spark, data_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "quarantine" / "out")).count() == bad.distinct().count()
 
 
+def test_nested_messages_land_once(spark, data_dir, tmp_path):
+    place = ("kafka_partition", "kafka_offset", "broker_time")
+    want, bad = decode_nested(recorded_topic(spark, data_dir, wire.NESTED), NESTED_PAYLOAD_SCHEMA, keep=place)
+    for _ in range(2):  # the second run finds nothing new
+        rows = wire.nested_wire_landing(spark, data_dir, str(tmp_path))
+        assert rows.columns == want.columns
+        assert rows_of_spark(rows) == rows_of_spark(want.dropDuplicates(place[:2]))
+        assert spark.read.parquet(str(tmp_path / "quarantine" / "out")).count() == bad.dropDuplicates(place[:2]).count()
+
+
+def test_sequence_alerts_go_on_with_later_messages(spark, tmp_path):
+    """Agent messages made up for the test: python2.7 in one file, vim in a later one, both sent twice."""
+    def send(name: str, offset: int, path: str) -> None:
+        value = json.dumps({"Mid": "m", "event_timestamp": f"2026-01-01T00:00:0{offset}Z", "SubFilePath": path})
+        (spark.createDataFrame([("agent_flat", 0, offset, value)] * 2, "topic string, kafka_partition int, kafka_offset long, text string")
+         .select("topic", "kafka_partition", "kafka_offset", F.lit(None).cast("binary").alias("msg_key"),
+                 F.encode("text", "UTF-8").alias("value"),
+                 F.timestamp_seconds(F.lit(1_767_225_600) + F.col("kafka_offset")).alias("broker_time"))
+         .write.parquet(str(tmp_path / f"{name}.parquet")))
+
+    run = lambda: [json.loads(r.value) for r in alerts.sequence_alerts_to_topic(spark, str(tmp_path), str(tmp_path / "job")).collect()]
+    send("agent_wire", 1, "/usr/bin/python2.7")
+    assert run() == []
+    send("agent_wire-2", 2, "/usr/bin/vim")
+    assert [(a["first_path"], a["last_path"]) for a in run()] == [("/usr/bin/python2.7", "/usr/bin/vim")]
+
+
+def test_a_backlog_is_read_in_bounded_batches(spark, tmp_path):
+    for n in range(3):
+        spark.range(n, n + 1).write.parquet(str(tmp_path / f"numbers-{n}.parquet"))
+    sizes = []
+    drain(read_table_stream(spark, str(tmp_path), "numbers", batch_bytes=1).writeStream
+          .foreachBatch(lambda batch, _: sizes.append(batch.count()))
+          .option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start())
+    assert sum(sizes) == 3 and max(sizes) == 1
+
+
 def test_redelivered_messages_are_dropped_across_batches(spark, tmp_path):
     schema = "topic string, kafka_partition int, kafka_offset long, value string"
     batches = [[0, 1, 2, 2, 70_000], [1, 4, 5, 70_000, 70_001], [3, 0, 5, 200_000], [0, 1]]

@@ -78,3 +78,13 @@ def test_alerts_of_messages_have_stable_ids(spark, found, tmp_path):
     sent = [json.loads(r.value) for r in spark.read.parquet(str(tmp_path / "a" / "topic")).collect()]
     assert {r["alert_id"] for r in sent} == {r.alert_id for r in first}
     assert spark.read.parquet(str(tmp_path / "a" / "quarantine")).count() > 0
+
+
+def test_alerts_are_published_until_they_are_known_as_sent(spark, tmp_path):
+    rows = lambda *texts: alerts.deduplicate_alerts(spark.createDataFrame([(1, t) for t in texts], "rule_id long, alert string"))
+    topic = lambda: Counter(json.loads(r.value)["alert"] for r in spark.read.parquet(str(tmp_path / "topic")).collect())
+    assert alerts.publish_new_alerts(rows("a", "a", "b"), str(tmp_path)).count() == 2
+    sent = alerts.publish_new_alerts(rows("b", "c"), str(tmp_path)).collect()
+    assert topic() == Counter("abc") == Counter(r.alert for r in sent)
+    keys = {r.key for r in spark.read.parquet(str(tmp_path / "topic")).collect()}
+    assert keys == {r.alert_id for r in sent} and len(keys) == 3
