@@ -51,5 +51,9 @@ def mark_out_of_order(df: DataFrame, arrival_col: str, event_col: str, out: str
 
 def out_of_order_summary(df: DataFrame, arrival_col: str, event_col: str) -> DataFrame:
     """One row: all rows and those below an ascending watermark (kept, only counted)."""
-    marked = mark_out_of_order(df.select(arrival_col, event_col), arrival_col, event_col)
+    return count_out_of_order(mark_out_of_order(df.select(arrival_col, event_col), arrival_col, event_col))
+
+
+def count_out_of_order(marked: DataFrame) -> DataFrame:
+    """rows, out_of_order of rows that ``mark_out_of_order`` has flagged."""
     return marked.agg(F.count(F.lit(1)).alias("rows"), F.count_if("out_of_order").alias("out_of_order"))

@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwatch.operators.lateness import drop_late, late_rows, out_of_order_summary
-from logwatch.session import new_work_dir
+from logwatch.operators.lateness import count_out_of_order, drop_late, late_rows, mark_out_of_order
+from logwatch.session import materialize, new_work_dir
 from logwatch.sources.files import read_table, read_table_stream
 from logwatch.streaming.incremental import run_to_end
 from logwatch.streaming.windows import window_counts_job, window_ends_job
@@ -73,9 +73,15 @@ def late_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "Mid", "EventId", "event_time", ARRIVAL, "watermark", "lateness_ms")
 
 
-def out_of_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """rows, out_of_order: rows below an ascending watermark on arrival (kept, only counted)."""
-    return out_of_order_summary(read_table(spark, data_dir, "agent_events"), ARRIVAL, "event_time")
+def out_of_order_count(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """rows, out_of_order: rows below an ascending watermark on arrival.
+
+    Every row is kept in ``<folder>/rows``, with its machine, event id and times; the flag
+    ``out_of_order`` tells which ones were counted.
+    """
+    events = read_table(spark, data_dir, "agent_events").select("Mid", "EventId", "event_time", ARRIVAL)
+    work = folder or new_work_dir(spark, "out_of_order_count")
+    return count_out_of_order(materialize(mark_out_of_order(events, ARRIVAL, "event_time"), f"{work}/rows"))
 
 
 MACHINE_TWO_HOUR_ACTIVITY_SQL = """

@@ -59,15 +59,16 @@ def word_count_text_file(spark: SparkSession, in_path: str, out_path: str, sep:
     return counts
 
 
-def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_word_count(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Word counts kept up to date per micro-batch; the final table after all input.
 
     The stream runs an updating aggregate; each micro-batch's changed counts are
     written under their batch id, and the latest count per word is the result.
-    Spark's state store and checkpoint keep counts exact across restarts.
+    Spark's state store and checkpoint keep counts exact across restarts: a later run with
+    the same folder counts only lines that are new.
     """
     stream = read_table_stream(spark, data_dir, "log_lines").select("line")
-    work = new_work_dir(spark, "streaming_word_count")
+    work = folder or new_work_dir(spark, "streaming_word_count")
     q = (word_counts(stream).writeStream.outputMode("update")
          .foreachBatch(lambda b, i: b.write.mode("overwrite").parquet(f"{work}/updates/batch={i}"))
          .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())

@@ -58,9 +58,8 @@ def from_start_time(messages: DataFrame, recorded: DataFrame, start_time: str) -
 
 
 def once_per_message(df: DataFrame) -> DataFrame:
-    """Drop redelivered copies: one row per (topic, partition, offset).
+    """Drop redelivered copies from a table of messages: one row per (topic, partition, offset).
 
-    On a stream the seen offsets are kept as state without a time limit: a watermark would also
-    drop messages that are merely older than the newest one, and a replay may bring those.
+    For a stream, ``streaming.once.land_once`` does the same and remembers offsets as ranges.
     """
     return df.dropDuplicates(["topic", "kafka_partition", "kafka_offset"])

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from conftest import data_root, rows_of_duckdb, rows_of_spark
 from logwatch.operators.decode import decode_flat, decode_nested
-from logwatch.plans import alerts, messages, wire
+from logwatch.plans import alerts, messages, windows, wire, words
 from logwatch.schemas import FLAT_SCHEMA, NESTED_PAYLOAD_SCHEMA
 from logwatch.sources.files import read_table, read_table_stream
 from logwatch.sources.topics import recorded_topic
@@ -104,6 +104,28 @@ def test_a_backlog_is_read_in_bounded_batches(spark, tmp_path):
     assert sum(sizes) == 3 and max(sizes) == 1
 
 
+def test_word_counts_go_on_with_later_lines(spark, tmp_path):
+    counts = lambda: {r.word: r["count"] for r in words.streaming_word_count(spark, str(tmp_path), str(tmp_path / "job")).collect()}
+    spark.createDataFrame([("a b a",)], "line string").write.parquet(str(tmp_path / "log_lines.parquet"))
+    assert counts() == {"a": 2, "b": 1} == counts()
+    spark.createDataFrame([("B c",)], "line string").write.parquet(str(tmp_path / "log_lines-2.parquet"))
+    assert counts() == {"a": 2, "b": 2, "c": 1}
+
+
+def test_rows_out_of_order_are_kept_and_flagged(spark, data_dir, tmp_path):
+    got = windows.out_of_order_count(spark, data_dir, str(tmp_path)).first()
+    kept = [(r.process_timestamp, r.event_time, r.out_of_order) for r in spark.read.parquet(str(tmp_path / "rows")).collect()]
+    assert (got.rows, got.out_of_order) == (len(kept), sum(r[2] for r in kept))
+    assert len(kept) == read_table(spark, data_dir, "agent_events").count()
+    newest, at = None, 0
+    kept.sort(key=lambda r: r[:2])
+    for arrived, event, flag in kept:
+        while kept[at][0] < arrived:  # rows that arrived earlier
+            newest = max(newest or kept[at][1], kept[at][1])
+            at += 1
+        assert flag == (newest is not None and event < newest)
+
+
 def test_redelivered_messages_are_dropped_across_batches(spark, tmp_path):
     schema = "topic string, kafka_partition int, kafka_offset long, value string"
     batches = [[0, 1, 2, 2, 70_000], [1, 4, 5, 70_000, 70_001], [3, 0, 5, 200_000], [0, 1]]
