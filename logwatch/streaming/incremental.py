@@ -9,7 +9,8 @@ Layout under the job's folder (which lives under ``spark.checkpoint.dir``)::
     checkpoint/            Spark's source offsets and commit log
     state/batch=<id>/      state after micro-batch <id>
     out/batch=<id>/        rows emitted by micro-batch <id>
-    arrived/batch=<id>/    rows that wait for earlier ones (only with ``arrival``)
+    arrived/batch=<id>/    rows of the micro-batch that wait for the end of input (only with ``arrival``)
+    waiting/batch=<id>/    rows that had their turn with the micro-batch or still wait after it (with ``hold_seconds`` too)
 
 A step judges rows in the order they arrived, but files can bring them in another one.
 With ``arrival`` set, rows wait until every row that arrived earlier must have come:
@@ -20,7 +21,8 @@ Both writes overwrite their batch folder, so when Spark replays a batch after a
 failure (it reuses the batch id), the batch is written again with the same
 content: output is exactly once per batch id, and a restart resumes from the
 last committed batch.  Every batch reads its state from files, which also cuts
-the lineage.  The last two versions of the state stay; a run removes the older ones it wrote.
+the lineage.  The last two versions of the state and of ``waiting`` stay; a run removes the
+older ones it wrote.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -37,6 +39,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logwatch.session import materialize, remove_folder
 
 Step = Callable[[DataFrame, DataFrame, int], "tuple[DataFrame, DataFrame]"]
+WAITS = "_waits"  # marks stored rows whose turn has not come
 
 
 @dataclass
@@ -88,33 +91,35 @@ class IncrementalJob:
         return (spark.read.schema(T.StructType(schema.fields + [T.StructField("batch", T.LongType())]))
                 .parquet(f"{self.work_dir}/arrived"))
 
-    def _released(self, arrived: DataFrame, batch_id: int) -> Column:
-        """The arrival time up to which rows had their turn after a batch; null: none had."""
-        if self.hold_seconds is None:
-            return F.lit(None).cast("timestamp")
-        newest = (arrived.where(F.col("batch") <= batch_id)
-                  .agg(F.max(F.unix_micros(self.arrival)).alias("m")).first().m)
-        return F.timestamp_micros(F.lit(newest).cast("long") - int(self.hold_seconds * 1_000_000))
+    def _waiting_path(self, batch_id: int) -> str:
+        return f"{self.work_dir}/waiting/batch={batch_id}"
 
     def _turn(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch; rows whose turn comes with it, those that came too late for theirs included."""
-        spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{self.work_dir}/arrived/batch={batch_id}")
-        arrived = self._arrived(spark, batch.schema)
+        """Rows whose turn comes with a batch, those that came too late for theirs included; the others are kept.
+
+        With a limit a batch reads what waited after the one before it and nothing older.  The newest
+        row itself always waits or is in the batch, so the limit needs no other record.
+        """
+        spark, at = batch.sparkSession, F.col(self.arrival)
         if self.hold_seconds is None:
-            return arrived.where(F.lit(False)).drop("batch")
-        at, before = F.col(self.arrival), self._released(arrived, batch_id - 1)
-        new = F.col("batch") == batch_id
-        waited = (F.col("batch") < batch_id) & (before.isNull() | (at > before))
-        due = (at <= self._released(arrived, batch_id)) | (new & at.isNull())
-        return arrived.where((new | waited) & due).drop("batch")
+            batch.write.mode("overwrite").parquet(f"{self.work_dir}/arrived/batch={batch_id}")
+            return spark.createDataFrame([], batch.schema)
+        pool = (batch.unionByName(self._rest(spark, batch_id - 1)) if batch_id else batch).persist()
+        try:
+            newest = pool.agg(F.max(F.unix_micros(at)).alias("m")).first().m
+            released = F.timestamp_micros(F.lit(newest).cast("long") - int(self.hold_seconds * 1_000_000))
+            (pool.withColumn(WAITS, F.coalesce(at > released, F.lit(False)))
+             .write.mode("overwrite").parquet(self._waiting_path(batch_id)))
+        finally:
+            pool.unpersist()
+        return spark.read.parquet(self._waiting_path(batch_id)).where(~F.col(WAITS)).drop(WAITS)
 
     def _rest(self, spark: SparkSession, last: int) -> DataFrame:
-        """Rows that still wait after the last batch."""
+        """Rows that still wait after a batch."""
+        if self.hold_seconds is not None:
+            return spark.read.parquet(self._waiting_path(last)).where(WAITS).drop(WAITS)
         schema = spark.read.parquet(f"{self.work_dir}/arrived/batch={last}").schema
-        arrived = self._arrived(spark, schema)
-        before = self._released(arrived, last)
-        return arrived.where((F.col("batch") <= last) & (before.isNull() | (F.col(self.arrival) > before))).drop("batch")
+        return self._arrived(spark, schema).where(F.col("batch") <= last).drop("batch")
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -136,7 +141,10 @@ class IncrementalJob:
                 batch.unpersist()
         self._versions.append(batch_id)
         while self._versions[0] < batch_id - 1:  # a replay of this batch needs the one before it
-            remove_folder(spark, self._state_path(self._versions.pop(0)))
+            old = self._versions.pop(0)
+            remove_folder(spark, self._state_path(old))
+            if self.arrival and self.hold_seconds is not None:
+                remove_folder(spark, self._waiting_path(old))
 
     def start(self, stream: DataFrame, available_now: bool = True,
               processing_time: str | None = None) -> StreamingQuery:

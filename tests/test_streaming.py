@@ -228,10 +228,34 @@ def test_rows_wait_as_long_as_the_hold_and_old_states_go(spark):
         rows = [("m", T0, start + i, T0 + dt.timedelta(seconds=start + i)) for i in range(3)]
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(folder, f"f{n}"))
         job.start(_stream(spark, folder, schema)).awaitTermination()
-    states = [d for d in os.listdir(job.work_dir.removeprefix("file:") + "/state") if d.startswith("batch=")]
-    assert sorted(states) == ["batch=4", "batch=5"]
+    for kind in ("state", "waiting"):
+        kept = [d for d in os.listdir(job.work_dir.removeprefix("file:") + f"/{kind}") if d.startswith("batch=")]
+        assert sorted(kept) == ["batch=4", "batch=5"]
     early = job.output(spark).where("is_add").count()
     assert 0 < early < 18  # emitted while the stream ran, not only at its end
     job.close(spark)
     got = sorted(r.cnt for r in job.output(spark).where("is_add").collect())
     assert got == list(range(1, 19))
+
+
+def test_every_row_has_one_turn_under_a_hold(spark):
+    """Rows without an arrival time and rows later than the hold are judged with the batch that brings them."""
+    from logwatch.session import new_work_dir
+    from logwatch.streaming.incremental import IncrementalJob
+
+    schema = "id LONG, at TIMESTAMP"
+    turns = IncrementalJob(new_work_dir(spark, "turns"), spark.createDataFrame([], "id LONG").schema,
+                           spark.createDataFrame([], "id LONG, turn LONG").schema,
+                           lambda batch, state, n: (batch.select("id", F.lit(n).cast("long").alias("turn")), state))
+    turns.arrival, turns.hold_seconds = "at", 10
+    folder = tempfile.mkdtemp(prefix="stream-in-")
+    batches = [[(1, None)], [(2, 0), (3, 5)], [(4, 100), (5, None)], [(6, 3)], [(7, 105), (8, 90)]]
+    for n, rows in enumerate(batches):
+        timed = [(i, None if s is None else T0 + dt.timedelta(seconds=s)) for i, s in rows]
+        spark.createDataFrame(timed, schema).coalesce(1).write.parquet(os.path.join(folder, f"f{n}"))
+        turns.start(_stream(spark, folder, schema)).awaitTermination()
+    got = {r.id: r.turn for r in turns.output(spark).collect()}
+    assert got == {1: 0, 2: 2, 3: 2, 5: 2, 6: 3, 8: 4}
+    turns.close(spark)
+    rows = turns.output(spark).collect()
+    assert {r.id: r.turn for r in rows} == got | {4: 5, 7: 5} and len(rows) == 8
