@@ -3,8 +3,9 @@
 * ``silent_machine_periods``: when an agent fell silent, and whether it still is.
 * ``machine_attribute_history``: which system, addresses and agent version a machine had, from when to when.
 * ``process_lineage``: every started process with its first known ancestor.
+* ``program_pair_prevalence``: which program starts which, and on how many machines.
 
-Late and repeated events change nothing: all three follow the times in the rows, not their order.
+Late and repeated events change nothing: all follow the times in the rows, not their order.
 """
 
 from __future__ import annotations
@@ -85,25 +86,33 @@ def started_processes(events: DataFrame) -> DataFrame:
             .select("Mid", "SubPid", "event_time", "row.OptPid", "row.SubFilePath"))
 
 
-def trace_lineage(starts: DataFrame, work_dir: str) -> DataFrame:
-    """Adds depth, root_pid, root_time and root_path to started processes.
+def _node(pid: str, time: str, path: str) -> Column:
+    return F.struct(F.col(pid).alias("pid"), F.col(time).alias("time"), F.col(path).alias("path"))
 
-    A process's parent is the latest earlier start of its ``OptPid`` on the machine.  Each round replaces every
-    known ancestor by that one's ancestor, so chains of any length end after the logarithm of their length in rounds.
-    """
-    def node(pid: str, time: str, path: str) -> Column:
-        return F.struct(F.col(pid).alias("pid"), F.col(time).alias("time"), F.col(path).alias("path"))
 
-    starts = materialize(starts, f"{work_dir}/starts")
+def with_parents(starts: DataFrame) -> DataFrame:
+    """Mid, SubPid, event_time, SubFilePath and ``parent`` (pid, time, path), null where none is known.
+
+    A process's parent is the latest earlier start of its ``OptPid`` on the machine.
+    """
     asked = starts.withColumn("__pid", F.col("OptPid"))
     known = starts.select("Mid", F.col("SubPid").alias("__pid"), F.col("event_time").alias("__started"), "SubPid", "SubFilePath")
-    fact = node("SubPid", "__started", "SubFilePath")
     linked = latest_before(asked.where(F.col("OptPid").isNotNull()), known, ["Mid", "__pid"], "event_time", F.col("__started"),
-                           fact, "ancestor", "__started", inclusive=False)
+                           _node("SubPid", "__started", "SubFilePath"), "parent", "__started", inclusive=False)
+    mine = ["Mid", "SubPid", "event_time", "SubFilePath"]
+    orphans = asked.where(F.col("OptPid").isNull()).select(*mine, F.lit(None).cast(linked.schema["parent"].dataType).alias("parent"))
+    return linked.select(*mine, "parent").unionByName(orphans)
+
+
+def trace_lineage(starts: DataFrame, work_dir: str) -> DataFrame:
+    """Adds depth, root_pid, root_time and root_path to started processes.
+
+    Each round replaces every known ancestor, the parent at first, by that one's ancestor, so chains of any
+    length end after the logarithm of their length in rounds.
+    """
     mine = ["Mid", "SubPid", "event_time", "SubFilePath"]
     root = F.col("ancestor").isNull()
-    traced = linked.select(*mine, "ancestor").unionByName(
-        asked.where(F.col("OptPid").isNull()).select(*mine, F.lit(None).cast(linked.schema["ancestor"].dataType).alias("ancestor")))
+    traced = with_parents(materialize(starts, f"{work_dir}/starts")).withColumnRenamed("parent", "ancestor")
     traced = materialize(traced.select(*mine, "ancestor", F.when(root, 0).otherwise(1).alias("depth"), root.alias("done")),
                          f"{work_dir}/round=0")
     number = 0
@@ -117,7 +126,7 @@ def trace_lineage(starts: DataFrame, work_dir: str) -> DataFrame:
                 .select(*mine, F.coalesce("__up", "ancestor").alias("ancestor"), (F.col("depth") + F.col("__more")).alias("depth"),
                         F.col("__up").isNull().alias("done")))
         traced = materialize(step.unionByName(traced.where("done")), f"{work_dir}/round={number}")
-    top = F.coalesce("ancestor", node("SubPid", "event_time", "SubFilePath"))
+    top = F.coalesce("ancestor", _node("SubPid", "event_time", "SubFilePath"))
     return traced.select(*mine, F.col("depth").cast("int").alias("depth"), top["pid"].alias("root_pid"),
                          top["time"].alias("root_time"), top["path"].alias("root_path"))
 
@@ -126,6 +135,34 @@ def process_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return trace_lineage(started_processes(read_table(spark, data_dir, "agent_events")), new_work_dir(spark, "process_lineage"))
 
 
+# ------------------------------------------------------------ programs and what they start
+
+def program_pairs(parents: DataFrame) -> DataFrame:
+    """parent_path, child_path, starts, machines, first_seen, child_machines of started processes with their parents.
+
+    ``child_machines`` counts the machines on which anything started the child.  Counts are summed up per machine
+    first, so a program that runs everywhere is spread over its machines.
+    """
+    path = F.col("parent.path").alias("parent_path")
+    own = (parents.groupBy(path, F.col("SubFilePath").alias("child_path"), "Mid")
+           .agg(F.count(F.lit(1)).alias("starts"), F.min("event_time").alias("first_seen")))
+    pairs = own.groupBy("parent_path", "child_path").agg(
+        F.sum("starts").alias("starts"), F.count(F.lit(1)).alias("machines"), F.min("first_seen").alias("first_seen"))
+    children = (own.select(F.col("child_path").alias("__child"), "Mid").distinct()
+                .groupBy("__child").agg(F.count(F.lit(1)).alias("child_machines")))
+    return pairs.join(children, F.col("child_path").eqNullSafe(F.col("__child"))).drop("__child")
+
+
+def program_pair_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which program starts which, on how many machines?
+
+    A common program that one machine alone starts from an unusual parent is a lead for an analyst.  A null
+    ``parent_path`` stands for parents that are unknown or have no path.
+    """
+    starts = started_processes(read_table(spark, data_dir, "agent_events"))
+    return program_pairs(with_parents(materialize(starts, f"{new_work_dir(spark, 'program_pair_prevalence')}/starts")))
+
+
 SILENT_MACHINE_PERIODS_SQL = """
 WITH heard AS (SELECT DISTINCT Mid, process_timestamp AS t FROM agent_events WHERE process_timestamp IS NOT NULL),
 gaps AS (SELECT Mid, t, lead(t) OVER (PARTITION BY Mid ORDER BY t) AS later FROM heard)
@@ -147,15 +184,18 @@ SELECT Mid, event_time AS valid_from, lead(event_time) OVER (PARTITION BY Mid OR
 FROM marked WHERE NOT same
 """
 
-PROCESS_LINEAGE_SQL = """
-WITH RECURSIVE starts AS (
+_PARENTS = """
+starts AS (
   SELECT Mid, SubPid, event_time, OptPid, SubFilePath FROM agent_events WHERE Tag = 'proc_exec' AND SubPid IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY Mid, SubPid, event_time
     ORDER BY EventId DESC NULLS LAST, OptPid DESC NULLS LAST, SubFilePath DESC NULLS LAST) = 1
 ), parents AS (
-  SELECT s.*, p.SubPid AS parent_pid, p.event_time AS parent_time
+  SELECT s.*, p.SubPid AS parent_pid, p.event_time AS parent_time, p.SubFilePath AS parent_path
   FROM starts s ASOF LEFT JOIN starts p ON s.Mid = p.Mid AND s.OptPid = p.SubPid AND s.event_time > p.event_time
-), lineage AS (
+)"""
+
+PROCESS_LINEAGE_SQL = f"""
+WITH RECURSIVE {_PARENTS}, lineage AS (
   SELECT Mid, SubPid, event_time, SubFilePath, 0 AS depth, SubPid AS root_pid, event_time AS root_time, SubFilePath AS root_path
   FROM parents WHERE parent_time IS NULL
   UNION ALL
@@ -164,3 +204,11 @@ WITH RECURSIVE starts AS (
 )
 SELECT * FROM lineage
 """
+
+PROGRAM_PAIR_PREVALENCE_SQL = f"""
+WITH {_PARENTS}, children AS (SELECT SubFilePath, count(DISTINCT Mid) AS child_machines FROM starts GROUP BY ALL)
+SELECT parent_path, p.SubFilePath AS child_path, count(*) AS starts, count(DISTINCT Mid) AS machines,
+       min(event_time) AS first_seen, any_value(child_machines) AS child_machines
+FROM parents p JOIN children c ON p.SubFilePath IS NOT DISTINCT FROM c.SubFilePath
+GROUP BY ALL
+"""

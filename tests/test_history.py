@@ -17,6 +17,7 @@ CASES = [
     (history.silent_machine_periods, history.SILENT_MACHINE_PERIODS_SQL),
     (history.machine_attribute_history, history.MACHINE_ATTRIBUTE_HISTORY_SQL),
     (history.process_lineage, history.PROCESS_LINEAGE_SQL),
+    (history.program_pair_prevalence, history.PROGRAM_PAIR_PREVALENCE_SQL),
     (reputation.lookup_requests_per_key, reputation.LOOKUP_REQUESTS_PER_KEY_SQL),
     (reputation.file_hash_prevalence, reputation.FILE_HASH_PREVALENCE_SQL),
     (reputation.revised_file_verdicts, reputation.REVISED_FILE_VERDICTS_SQL),
@@ -65,6 +66,17 @@ def test_long_lineage_and_reused_process_ids(spark, tmp_path):
     assert got == {f"/{n}": (n, "/0") for n in range(37)} | {"/new": (0, "/new"), "/child": (1, "/new")}
 
 
+def test_program_pairs_count_machines_once(spark):
+    rows = [(m, "proc_exec", pid, parent, at(t), t, path) for m, pid, parent, t, path in [
+        ("m", 1, None, 0, "/sh"), ("m", 2, 1, 1, "/vi"), ("m", 3, 1, 2, "/vi"), ("n", 1, None, 5, "/sh"), ("n", 2, 1, 6, "/vi"),
+        ("n", 1, None, 7, "/web"), ("n", 3, 1, 8, "/vi"), ("n", 4, 77, 9, "/vi"), ("o", 5, 4, 9, None)]]
+    events = spark.createDataFrame(rows + rows[:2], "Mid string, Tag string, SubPid long, OptPid long, event_time timestamp, EventId long, SubFilePath string")
+    got = {(r.parent_path, r.child_path): (r.starts, r.machines, r.first_seen, r.child_machines)
+           for r in history.program_pairs(history.with_parents(history.started_processes(events))).collect()}
+    assert got == {("/sh", "/vi"): (3, 2, at(1), 2), ("/web", "/vi"): (1, 1, at(8), 2), (None, "/vi"): (1, 1, at(9), 2),
+                   (None, "/sh"): (2, 2, at(0), 2), (None, "/web"): (1, 1, at(7), 1), (None, None): (1, 1, at(9), 1)}
+
+
 def test_answers_are_kept_between_runs(spark, tmp_path):
     def client():
         return lambda key: (200, '[{"SafeLevel": 3}]') if key != "down" else (503, "")
