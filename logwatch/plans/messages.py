@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from logwatch.operators.decode import INTEGER_TEXT, decode_envelope_lenient, decode_flat, decode_nested, parse_object
 from logwatch.schemas import FLAT_SCHEMA, NESTED_PAYLOAD_SCHEMA
-from logwatch.session import new_work_dir
+from logwatch.session import new_work_dir, remove_folder
 from logwatch.sinks.topics import publish
 from logwatch.sources.declared import open_table, parse_config
 from logwatch.sources.files import read_table
@@ -27,6 +27,7 @@ from logwatch.streaming.once import land_once
 
 MESSAGE = ("topic", "kafka_partition", "kafka_offset")
 SLICE_ROWS = 50_000_000
+MACHINE_ROWS = 500_000  # events of one machine that one task sends
 
 
 def decoded_topics(spark: SparkSession, data_dir: str, streaming: bool) -> tuple[DataFrame, DataFrame]:
@@ -106,23 +107,46 @@ def event_messages(events: DataFrame) -> DataFrame:
     return events.withColumns({"key": F.col("Mid"), "value": F.to_json(F.struct(*[field(f) for f in events.schema.fields]))})
 
 
-def replay_events(events: DataFrame, target: str, bootstrap_servers: str | None = None, slice_rows: int = SLICE_ROWS) -> None:
+def _arrival_slices(events: DataFrame, slice_rows: int, machine_rows: int) -> tuple[DataFrame, int]:
+    """Adds ``replay_slice``, which rises with arrival for each machine, and the number of slices.
+
+    A slice has about ``slice_rows`` rows at most, and about ``machine_rows`` of any machine.  Slices end at
+    the same times for all machines, but machines with more rows than that have end times of their own.
+    """
+    sizes = events.groupBy("Mid").count()
+    total, most = sizes.agg(F.coalesce(F.sum("count"), F.lit(0)), F.coalesce(F.max("count"), F.lit(0))).first()
+    count = max(1, -(-total // slice_rows), -(-most // machine_rows))
+    if count == 1:
+        return events.withColumn("replay_slice", F.lit(0)), 1
+    arrival = F.unix_micros("process_timestamp")
+    ends = F.percentile_approx(arrival, [n / count for n in range(1, count)])
+    busy = F.broadcast(sizes.where(F.col("count") > machine_rows).select("Mid"))  # at most total / machine_rows machines
+    own = events.select("Mid", "process_timestamp").join(busy, "Mid").groupBy("Mid").agg(ends.alias("own_ends"))
+    shared = F.array(*map(F.lit, events.agg(ends).first()[0] or []))
+    passed = F.filter(F.coalesce("own_ends", shared), lambda end: end < arrival)
+    return events.join(F.broadcast(own), "Mid", "left").withColumn("replay_slice", F.size(passed)).drop("own_ends"), count
+
+
+def replay_events(events: DataFrame, target: str, bootstrap_servers: str | None = None, slice_rows: int = SLICE_ROWS,
+                  machine_rows: int = MACHINE_ROWS) -> None:
     """Publish events to a topic, each machine's in order of arrival.
 
-    Slices of about ``slice_rows`` rows are sent one after another in order of arrival; within a slice a
-    machine's events are sent by one task.  The machine is the message key, so they reach one partition.
+    Slices are sent one after another in order of arrival; within a slice a machine's events are sent by
+    one task, so a busy machine is spread over slices.  The machine is the message key, so its events reach
+    one partition.
     """
-    arrival = F.col("process_timestamp")
-    count = -(-events.count() // slice_rows)
-    ends = events.agg(F.percentile_approx(F.unix_micros(arrival), [n / count for n in range(1, count)])).first()[0] if count > 1 else []
-    cuts = [None, *sorted(set(ends)), None]
-    for low, high in zip(cuts, cuts[1:]):
-        part = events
-        if low is not None:
-            part = part.where(F.unix_micros(arrival) > low)
-        if high is not None:
-            part = part.where(F.unix_micros(arrival) <= high)
-        publish(event_messages(part).repartition("Mid").sortWithinPartitions("Mid", arrival), target, bootstrap_servers)
+    def send(part: DataFrame) -> None:
+        publish(event_messages(part).repartition("Mid").sortWithinPartitions("Mid", "process_timestamp"), target, bootstrap_servers)
+
+    sliced, count = _arrival_slices(events, slice_rows, machine_rows)
+    if count == 1:
+        return send(events)
+    spark, work = events.sparkSession, new_work_dir(events.sparkSession, "replay-slices")
+    sliced.write.partitionBy("replay_slice").parquet(work)  # so that the events are read once, not once a slice
+    stored = spark.read.schema(sliced.schema).parquet(work)
+    for number in range(count):
+        send(stored.where(F.col("replay_slice") == number).select(*events.columns))
+    remove_folder(spark, work)
 
 
 def event_replay_to_topic(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

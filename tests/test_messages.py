@@ -166,3 +166,18 @@ def test_replayed_events_decode_to_the_same_rows(spark, data_dir, tmp_path):
     assert bad.count() == 0
     stamps = {c: F.date_trunc("millisecond", c) for c in ("event_time", "process_timestamp")}
     assert rows_of_spark(rows) == rows_of_spark(events.withColumns(stamps))
+
+
+def test_replay_spreads_a_busy_machine_over_slices_in_order_of_arrival(spark, monkeypatch):
+    # made-up events: one machine has most of them
+    events = spark.range(3000).select(
+        F.when(F.col("id") % 10 == 0, F.concat(F.lit("m"), F.col("id") % 70)).otherwise("busy").alias("Mid"),
+        F.timestamp_seconds(F.lit(1_772_000_000) + F.col("id") * 7919 % 3000).alias("process_timestamp"), F.col("id").alias("EventId"))
+    sent = []
+    monkeypatch.setattr(messages, "publish", lambda rows, *_: sent.append(rows.select("Mid", "process_timestamp", "EventId").collect()))
+    messages.replay_events(events, "unused", machine_rows=500)
+    assert sorted(r.EventId for rows in sent for r in rows) == list(range(3000))
+    assert max(sum(r.Mid == "busy" for r in rows) for rows in sent) <= 510
+    for machine in {r.Mid for rows in sent for r in rows}:
+        times = [r.process_timestamp for rows in sent for r in rows if r.Mid == machine]
+        assert times == sorted(times)
