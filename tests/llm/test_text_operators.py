@@ -10,6 +10,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -224,6 +225,18 @@ def test_context_trees_are_a_distribution_near_the_source(spark):
     assert chance.sum() == pytest.approx(1)
 
 
+def test_texts_are_split_and_their_codes_found_as_whole_columns():
+    texts = [b" a  B\n", None, b"", b" \t", b"\xff\xc3 Q\x1cz \x0b", "\u00c9 x\u2003y".encode()]  # made up, some not UTF-8
+    words = context_tree.split_words(pa.array(texts, pa.binary()))
+    assert words.cast(pa.list_(pa.binary())).to_pylist() == [(t or b"").lower().split() for t in texts]
+    lengths, code = context_tree.byte_codes(words)
+    assert lengths.tolist() == [5, 1, 1, 1, 8, 10] and code[:2].tolist() == [int.from_bytes(b"\n\n\n\n\na"), int.from_bytes(b"\n\n\n\na ")]
+    keys = np.unique(np.random.default_rng(3).integers(0, 2**48, 5000))
+    asked = np.concatenate([keys[::-1], keys + 1])
+    places = context_tree.Places(keys, np.arange(len(keys))).find(asked)
+    assert places.tolist() == [{k: i for i, k in enumerate(keys.tolist())}.get(k, -1) for k in asked.tolist()]
+
+
 def test_beam_widens_when_only_self_matches_are_found():
     class Narrow:
         """Finds every vector itself, and others only with a wide beam."""
