@@ -5,6 +5,7 @@ All texts, labels and pages here are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import random
 from collections import Counter
@@ -115,6 +116,25 @@ def test_items_found_exactly_where_contained(spark):
     assert decontamination.without_items(table, bench).count() == sum(t not in dirty for _, t in docs)
 
 
+def test_documents_are_read_once_to_find_odd_items(spark):
+    # made-up items: ids that repeat or are null, fewer than five words, none at all
+    items = [(1, "a b c d e f"), (1, "k l m"), (1, "k l m"), (None, "W, x; y z"), (None, None), (2, "..."), (3, "q")]
+    texts = ["a b c d e", "A-b c d e f g", "m k l m", "k l", "u v w x y z", "w x y", "w x y z z a b c d e f", "", None, "r q", "qq"]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    docs = spark.createDataFrame([(t,) for t in texts + texts], "text string").mapInArrow(counted, "text string")
+    found = decontamination.find_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert reads.value == 2 * len(texts)
+    key = lambda t: hashlib.md5(t.encode()).hexdigest()
+    want = {(1, "A-b c d e f g"), (1, "m k l m"), (None, "u v w x y z"), (None, "w x y z z a b c d e f"), (1, "w x y z z a b c d e f"), (3, "r q")}
+    assert sorted((str(r.item_id), r.text_key, r.containment) for r in found) == sorted((str(i), key(t), 1.0) for i, t in want)
+
+
 def plain_fingerprint(text: str | None) -> int:
     words = (text or "").lower().split()
     pieces = [" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []
