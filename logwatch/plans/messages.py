@@ -110,21 +110,23 @@ def event_messages(events: DataFrame) -> DataFrame:
 def _arrival_slices(events: DataFrame, slice_rows: int, machine_rows: int) -> tuple[DataFrame, int]:
     """Adds ``replay_slice``, which rises with arrival for each machine, and the number of slices.
 
-    A slice has about ``slice_rows`` rows at most, and about ``machine_rows`` of any machine.  Slices end at
-    the same times for all machines, but machines with more rows than that have end times of their own.
+    A slice has about ``slice_rows`` rows at most, and about ``machine_rows`` of any machine.  Machines with more
+    rows than that have slice ends of their own; all others share theirs.
     """
-    sizes = events.groupBy("Mid").count()
-    total, most = sizes.agg(F.coalesce(F.sum("count"), F.lit(0)), F.coalesce(F.max("count"), F.lit(0))).first()
+    rows = F.col("count")
+    busy = F.collect_list(F.when(rows > machine_rows, F.col("Mid")))  # at most total / machine_rows machines
+    total, most, busy = (events.groupBy("Mid").count()
+                         .agg(F.coalesce(F.sum(rows), F.lit(0)), F.coalesce(F.max(rows), F.lit(0)), busy).first())
     count = max(1, -(-total // slice_rows), -(-most // machine_rows))
     if count == 1:
         return events.withColumn("replay_slice", F.lit(0)), 1
     arrival = F.unix_micros("process_timestamp")
-    ends = F.percentile_approx(arrival, [n / count for n in range(1, count)])
-    busy = F.broadcast(sizes.where(F.col("count") > machine_rows).select("Mid"))  # at most total / machine_rows machines
-    own = events.select("Mid", "process_timestamp").join(busy, "Mid").groupBy("Mid").agg(ends.alias("own_ends"))
-    shared = F.array(*map(F.lit, events.agg(ends).first()[0] or []))
-    passed = F.filter(F.coalesce("own_ends", shared), lambda end: end < arrival)
-    return events.join(F.broadcast(own), "Mid", "left").withColumn("replay_slice", F.size(passed)).drop("own_ends"), count
+    owner = F.when(F.col("Mid").isin(busy), F.col("Mid"))
+    ends = (events.groupBy(owner.alias("slice_owner"))
+            .agg(F.percentile_approx(arrival, [n / count for n in range(1, count)]).alias("slice_ends")))
+    passed = F.filter(F.coalesce("slice_ends", F.array()), lambda end: end < arrival)
+    return (events.join(F.broadcast(ends), owner.eqNullSafe(F.col("slice_owner")), "left")
+            .withColumn("replay_slice", F.size(passed)).drop("slice_owner", "slice_ends")), count
 
 
 def replay_events(events: DataFrame, target: str, bootstrap_servers: str | None = None, slice_rows: int = SLICE_ROWS,

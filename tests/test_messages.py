@@ -181,3 +181,25 @@ def test_replay_spreads_a_busy_machine_over_slices_in_order_of_arrival(spark, mo
     for machine in {r.Mid for rows in sent for r in rows}:
         times = [r.process_timestamp for rows in sent for r in rows if r.Mid == machine]
         assert times == sorted(times)
+
+
+def test_replay_in_slices_reads_events_three_times(spark, monkeypatch):
+    # made-up events: one busy machine, some without a machine or a time of arrival, some of them twice
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    n = F.col("id")
+    rows = spark.range(1000).select(
+        F.when(n % 3 == 0, F.concat(F.lit("m"), n % 7)).when(n % 10 != 0, "busy").alias("Mid"),
+        F.when(n % 50 != 1, F.timestamp_seconds(1_772_000_000 + n)).alias("process_timestamp"), n.alias("EventId"))
+    events = rows.unionByName(rows.where("EventId < 200")).mapInArrow(counted, rows.schema)
+    sent = []
+    monkeypatch.setattr(messages, "publish", lambda part, *_: sent.append([r.EventId for r in part.select("EventId").collect()]))
+    messages.replay_events(events, "unused", machine_rows=300)
+    assert len(sent) > 1
+    assert sorted(i for part in sent for i in part) == sorted([*range(1000), *range(200)])
+    assert reads.value == 3 * 1200  # to count machines, to find the slices' ends, to store the slices
